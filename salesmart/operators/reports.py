@@ -48,30 +48,30 @@ def customer_types(customers: DataFrame) -> DataFrame:
     )
 
 
-def sales_with_dates(sales: DataFrame, dates: DataFrame) -> DataFrame:
-    """Fact rows inner-joined to the date dimension on ``date_key``.
-
-    Duplicate date rows would multiply sales, so the dimension is reduced to
-    one row per key first (a no-op on a clean dimension, and cheap: it is a
-    calendar).
-    """
-    d = dates.select("date_key", "sale_date", "year", "month").dropDuplicates(["date_key"])
-    return sales.join(d, "date_key", "inner")
+def _dates(dates: DataFrame) -> DataFrame:
+    return dates.select("date_key", "sale_date", F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"))
 
 
-def sales_with_types(sales: DataFrame, customers: DataFrame) -> DataFrame:
-    """Fact rows given the type of their customer key; unknown keys drop out."""
-    return sales.join(customer_types(customers), "customer_key", "inner")
+def _per_date(sales: DataFrame, by: list[str], measures: list[str]) -> DataFrame:
+    """Sales summed per ``date_key`` and ``by`` before any join (map-side)."""
+    return sales.groupBy(*by, "date_key").agg(
+        F.count(F.lit(1)).alias("sales"), *[F.sum(m).alias(m) for m in measures]
+    )
 
 
 def monthly_sales_summary(sales: DataFrame, dates: DataFrame, services: DataFrame) -> DataFrame:
-    """Per year, month and service type: sales, gallons, liters and money."""
-    svc = services.select("service_key", "service_type").dropDuplicates(["service_key"])
-    joined = sales_with_dates(sales, dates).join(svc, "service_key", "inner")
-    return joined.groupBy(
-        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "service_type"
-    ).agg(
-        F.count(F.lit(1)).alias("sales"),
+    """Per year, month and service type: sales, gallons, liters and money.
+
+    Facts are summed per (date, service key) first; only those totals are
+    joined to the two dimensions, which the promises make unique per key.
+    """
+    measures = ["quantity", "liters_used", "revenue", "cost", "profit"]
+    per = _per_date(sales, ["service_key"], measures)
+    joined = per.join(_dates(dates), "date_key", "inner").join(
+        services.select("service_key", "service_type"), "service_key", "inner"
+    )
+    return joined.groupBy("year", "month", "service_type").agg(
+        F.sum("sales").alias("sales"),
         F.sum("quantity").alias("quantity"),
         F.sum("liters_used").alias("liters"),
         F.sum("revenue").alias("revenue"),
@@ -82,11 +82,10 @@ def monthly_sales_summary(sales: DataFrame, dates: DataFrame, services: DataFram
 
 def sales_by_customer_type_month(sales: DataFrame, dates: DataFrame, customers: DataFrame) -> DataFrame:
     """Per year, month and customer type: sales, gallons, money and customers."""
-    joined = sales_with_types(sales_with_dates(sales, dates), customers)
-    return joined.groupBy(
-        F.col("year").cast("int").alias("year"), F.col("month").cast("int").alias("month"), "customer_type"
-    ).agg(
-        F.count(F.lit(1)).alias("sales"),
+    per = _per_date(sales, ["customer_key"], ["quantity", "revenue", "profit"])
+    joined = per.join(_dates(dates), "date_key", "inner").join(customer_types(customers), "customer_key", "inner")
+    return joined.groupBy("year", "month", "customer_type").agg(
+        F.sum("sales").alias("sales"),
         F.sum("quantity").alias("quantity"),
         F.sum("revenue").alias("revenue"),
         F.sum("profit").alias("profit"),
@@ -100,10 +99,11 @@ def top_customers_by_revenue(sales: DataFrame, dates: DataFrame, n: int = 10) ->
     Per-(year, key) totals are aggregated first; the ranking window then runs
     over one row per key and year, never over sales.
     """
+    per = _per_date(sales, ["customer_key"], ["revenue", "quantity"])
     per_key = (
-        sales_with_dates(sales, dates)
-        .groupBy(F.col("year").cast("int").alias("year"), "customer_key")
-        .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"), F.count(F.lit(1)).alias("sales"))
+        per.join(_dates(dates), "date_key", "inner")
+        .groupBy("year", "customer_key")
+        .agg(F.sum("revenue").alias("revenue"), F.sum("quantity").alias("quantity"), F.sum("sales").alias("sales"))
     )
     w = Window.partitionBy("year").orderBy(F.col("revenue").desc(), F.col("customer_key").asc())
     return (
@@ -114,15 +114,20 @@ def top_customers_by_revenue(sales: DataFrame, dates: DataFrame, n: int = 10) ->
 
 
 def customer_purchase_span(sales: DataFrame, dates: DataFrame) -> DataFrame:
-    """Per customer key: first and last purchase, active days, sales and totals."""
+    """Per customer key: first and last purchase, active days, sales and totals.
+
+    After summing per (key, date) there is one row per active day, so active
+    days are a plain count.
+    """
+    per = _per_date(sales, ["customer_key"], ["quantity", "revenue"])
     return (
-        sales_with_dates(sales, dates)
+        per.join(_dates(dates), "date_key", "inner")
         .groupBy("customer_key")
         .agg(
             F.min("sale_date").alias("first_date"),
             F.max("sale_date").alias("last_date"),
             F.count_distinct("sale_date").alias("purchase_days"),
-            F.count(F.lit(1)).alias("sales"),
+            F.sum("sales").alias("sales"),
             F.sum("quantity").alias("quantity"),
             F.sum("revenue").alias("revenue"),
         )
@@ -135,11 +140,12 @@ def approx_distinct_customers_weekly(sales: DataFrame, dates: DataFrame, rsd: fl
     ``rsd`` 0.01 keeps the estimate well inside a 5% error while each task
     carries a fixed-size sketch instead of the set of keys.
     """
+    per = _per_date(sales, ["customer_key"], [])
     return (
-        sales_with_dates(sales, dates)
+        per.join(_dates(dates), "date_key", "inner")
         .groupBy(week_ending_sunday(F.col("sale_date")).alias("ds"))
         .agg(
-            F.count(F.lit(1)).alias("sales"),
+            F.sum("sales").alias("sales"),
             F.approx_count_distinct("customer_key", rsd).cast("double").alias("distinct_customers"),
         )
     )
@@ -161,9 +167,14 @@ def ledger_total_mismatches(validated: DataFrame) -> DataFrame:
     )
 
 
+def utc_date(ts) -> "F.Column":
+    """The UTC calendar date of a timestamp, whatever the session time zone."""
+    return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
+
+
 def late_ledger_rows(validated: DataFrame, late_after_days: int = preset.LATE_AFTER_DAYS) -> DataFrame:
     """Per depot and delivery month, sales typed into a sheet exported late."""
-    export_day = F.to_date(F.col("exported_at"))
+    export_day = utc_date(F.col("exported_at"))
     delay = F.datediff(export_day, F.col("sale_date"))
     late = validated.withColumn("_delay", delay).filter(F.col("_delay") > late_after_days)
     return late.groupBy("depot_code", F.trunc(export_day, "month").alias("export_month")).agg(
@@ -176,9 +187,9 @@ def late_ledger_rows(validated: DataFrame, late_after_days: int = preset.LATE_AF
 def upsert_conflicts(new_fact: DataFrame, stored: DataFrame) -> DataFrame:
     """New sales whose key is already stored, and whether every stored row equals it.
 
-    The stored fact is first reduced to one row per key (a count and a
-    combined fingerprint-free equality test happens after the join on
-    per-key aggregates), so a key repeated many times in storage is one row.
+    Stored rows are first reduced to their distinct values per key and then
+    to one row per key (row count, number of distinct value sets, one of
+    them), so a key repeated many times in storage joins as one row.
     """
     cols = list(preset.FACT_COLUMNS)
     stored_rows = stored.select(*[F.col(c).cast(new_fact.schema[c].dataType).alias(c) for c in cols])
