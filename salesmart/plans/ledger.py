@@ -222,3 +222,64 @@ def customer_name_variants(spark: SparkSession, root: str) -> DataFrame:
 
     return spelling_variants(rows, "customer_name")
 
+
+
+# -- series and checks from the ledger --------------------------------------
+def ledger_daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Gallons and sales per sale date straight from the validated ledger."""
+    v = LedgerPlan.from_root(spark, root).validated
+    return v.groupBy(F.col("sale_date").alias("ds")).agg(
+        F.sum("quantity").alias("y"), F.count(F.lit(1)).alias("sales")
+    )
+
+
+def _depot_daily(validated: DataFrame) -> DataFrame:
+    return validated.groupBy("depot_code", F.col("sale_date").alias("ds")).agg(
+        F.sum("quantity").alias("y"), F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("revenue")
+    )
+
+
+def depot_daily_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Gallons, sales and revenue per depot and sale date."""
+    return _depot_daily(LedgerPlan.from_root(spark, root).validated)
+
+
+def depot_weekly(validated: DataFrame) -> DataFrame:
+    """Weekly features of every depot, each on its own gap-free calendar."""
+    from salesmart.operators.series import weekly_features
+
+    return weekly_features(_depot_daily(validated).select("depot_code", "ds", "y"), ["depot_code"])
+
+
+def depot_weekly_features(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly demand features for every depot from its ledger sheets."""
+    return depot_weekly(LedgerPlan.from_root(spark, root).validated)
+
+
+def ledger_weekly_features(spark: SparkSession, root: str) -> DataFrame:
+    """Weekly all-sales features from the ledger's own fact and date dimension."""
+    from salesmart.operators.series import daily_totals, weekly_features
+
+    p = LedgerPlan.from_root(spark, root)
+    return weekly_features(daily_totals(p.fact, p.dim_date), [])
+
+
+def ledger_total_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Per depot, validated rows whose typed totals disagree with the arithmetic."""
+    from salesmart.operators.reports import ledger_total_mismatches as mismatches
+
+    return mismatches(LedgerPlan.from_root(spark, root).validated)
+
+
+def late_ledger_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Per depot and delivery month, sales typed into a sheet exported late."""
+    from salesmart.operators.reports import late_ledger_rows as late
+
+    return late(LedgerPlan.from_root(spark, root).validated)
+
+
+def upsert_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    """Ledger sales whose transaction key is already in the stored fact."""
+    from salesmart.operators.reports import upsert_conflicts as conflicts
+
+    return conflicts(LedgerPlan.from_root(spark, root).fact, read_table(spark, root, "mart_sales"))

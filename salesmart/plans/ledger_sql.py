@@ -248,3 +248,60 @@ CUSTOMER_NAME_VARIANTS_SQL = (
     + "CAST(count(DISTINCT customer_name) AS BIGINT) AS spelling_count, count(*) AS rows "
     + f"FROM {_ACCEPTED} WHERE kept GROUP BY 1 HAVING count(DISTINCT customer_name) >= 2"
 )
+LEDGER_DAILY_DEMAND_SQL = (
+    LEDGER_CTES + "SELECT sale_date AS ds, CAST(sum(quantity) AS BIGINT) AS y, count(*) AS sales FROM validated GROUP BY 1"
+)
+_DEPOT_DAILY = (
+    "depot_daily AS (SELECT depot_code, sale_date AS ds, CAST(sum(quantity) AS BIGINT) AS y, count(*) AS sales, "
+    "CAST(sum(revenue) AS BIGINT) AS revenue FROM validated GROUP BY 1, 2)"
+)
+DEPOT_DAILY_DEMAND_SQL = LEDGER_CTES + f", {_DEPOT_DAILY} SELECT * FROM depot_daily"
+
+
+def _ledger_series_sql() -> tuple[str, str]:
+    from salesmart.plans.mart_sql import series_ctes
+
+    depot = (
+        LEDGER_CTES
+        + f", {_DEPOT_DAILY}"
+        + series_ctes("depot_daily", ["depot_code"], "depot")
+        + " SELECT * FROM depot_features"
+    )
+    ledger = (
+        LEDGER_CTES
+        + ", fact_daily AS (SELECT d.sale_date AS ds, CAST(sum(f.quantity) AS BIGINT) AS y FROM fact f "
+        + "JOIN dim_date d ON f.date_key = d.date_key GROUP BY 1)"
+        + series_ctes("fact_daily", [], "all")
+        + " SELECT * FROM all_features"
+    )
+    return depot, ledger
+
+
+DEPOT_WEEKLY_FEATURES_SQL, LEDGER_WEEKLY_FEATURES_SQL = _ledger_series_sql()
+LEDGER_TOTAL_MISMATCHES_SQL = (
+    LEDGER_CTES
+    + """SELECT depot_code, 'revenue' AS kind, count(*) AS rows, CAST(sum(revenue - quantity * unit_price) AS BIGINT) AS difference
+FROM validated WHERE revenue <> quantity * unit_price GROUP BY depot_code
+UNION ALL
+SELECT depot_code, 'profit' AS kind, count(*) AS rows, CAST(sum(profit - (revenue - cost)) AS BIGINT) AS difference
+FROM validated WHERE profit <> revenue - cost GROUP BY depot_code"""
+)
+LATE_LEDGER_ROWS_SQL = (
+    LEDGER_CTES
+    + f"""SELECT depot_code, CAST(date_trunc('month', CAST(exported_at AS DATE)) AS DATE) AS export_month,
+  count(*) AS late_rows, min(sale_date) AS oldest_sale_date,
+  CAST(max(CAST(exported_at AS DATE) - sale_date) AS INTEGER) AS max_delay_days
+FROM validated WHERE CAST(exported_at AS DATE) - sale_date > {preset.LATE_AFTER_DAYS}
+GROUP BY 1, 2"""
+)
+UPSERT_CONFLICTS_SQL = (
+    LEDGER_CTES
+    + f""", stored AS (
+  SELECT transaction_key, count(*) AS stored_rows, count(DISTINCT ({_FACT_COLS.replace("transaction_key, ", "")})) AS variants,
+    any_value(({_FACT_COLS.replace("transaction_key, ", "")})) AS one
+  FROM mart_sales GROUP BY transaction_key
+)
+SELECT f.transaction_key, s.stored_rows,
+  s.variants = 1 AND ({", ".join("CAST(f." + c + " AS " + ("BIGINT" if c == "date_key" else "VARCHAR" if c.endswith("_key") else "DOUBLE" if c == "liters_used" else "BIGINT") + ")" for c in preset.FACT_COLUMNS[1:])}) = s.one AS same_values
+FROM fact f JOIN stored s ON f.transaction_key = s.transaction_key"""
+)
