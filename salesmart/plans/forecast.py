@@ -155,3 +155,136 @@ __all__ = [
     "refresh_forecast_tables",
     "series_status",
 ]
+
+
+# -- jobs over a data folder --------------------------------------------------
+def _mart(spark: SparkSession, root: str):
+    from salesmart.plans.mart import MartPlan
+
+    return MartPlan.from_root(spark, root)
+
+
+def _segment_keys() -> list[str]:
+    from salesmart.plans.mart import SEGMENT_KEYS
+
+    return list(SEGMENT_KEYS)
+
+
+def refresh_forecast(spark: SparkSession, root: str) -> DataFrame:
+    """Stored mart to the 8-week forecast table of the all-sales series."""
+    from salesmart.session import fresh_dir
+
+    return refresh_forecast_tables(_mart(spark, root).weekly, TableStore(spark, fresh_dir(spark, "forecast")))
+
+
+def forecast_report(spark: SparkSession, root: str) -> DataFrame:
+    """The forecast report of the all-sales series, without publishing it."""
+    weekly = _mart(spark, root).weekly
+    return forecast_series(weekly, []).select(*REPORT_COLUMNS)
+
+
+def backtest_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Holdout error of the demand model on the all-sales series."""
+    return backtest_single(_mart(spark, root).weekly)
+
+
+def _published(spark: SparkSession, report: DataFrame, name: str) -> DataFrame:
+    from salesmart.session import fresh_dir
+
+    store = TableStore(spark, fresh_dir(spark, "forecast"))
+    run_id = new_run_id()
+    try:
+        written = store.write(name, report, run_id)
+        store.commit(run_id, [name])
+    except Exception:
+        store.discard(run_id)
+        raise
+    return written
+
+
+def forecast_many_series(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast and backtest every customer type and service series; one table."""
+    keys = _segment_keys()
+    return _published(spark, forecast_series(_mart(spark, root).segment_weekly, keys), "forecast_by_segment")
+
+
+def forecast_per_customer(spark: SparkSession, root: str) -> DataFrame:
+    """The many-series forecast with one series per stored customer key."""
+    return _published(spark, forecast_series(_mart(spark, root).customer_weekly, ["customer_key"]), "forecast_by_customer")
+
+
+def forecast_per_depot(spark: SparkSession, root: str) -> DataFrame:
+    """Forecast weekly gallons of every depot from its own ledger sheets."""
+    from salesmart.plans.ledger import LedgerPlan, depot_weekly
+
+    weekly = depot_weekly(LedgerPlan.from_root(spark, root).validated)
+    return _published(spark, forecast_series(weekly, ["depot_code"]), "forecast_by_depot")
+
+
+def forecast_quality_by_series(spark: SparkSession, root: str) -> DataFrame:
+    """Per segment series: model holdout error beside the naive last-week baseline."""
+    keys = _segment_keys()
+    m = _mart(spark, root)
+    report = forecast_series(m.segment_weekly, keys)
+    per_series = report.groupBy(*keys).agg(
+        F.first("status").alias("status"), F.first("mae").alias("model_mae"), F.first("mape").alias("model_mape")
+    )
+    split = m.segment_split
+    tests = split.groupBy(*keys).agg(F.count_if(F.col("split") == "test").alias("test_weeks"))
+    naive = T.holdout_errors(split, keys, F.col("lag_1")).select(
+        *keys, F.col("mae").alias("naive_mae"), F.col("mape").alias("naive_mape")
+    )
+    out = per_series.join(tests, keys, "left").join(naive, keys, "left")
+    return out.select(
+        *keys,
+        "status",
+        "test_weeks",
+        "model_mae",
+        "model_mape",
+        "naive_mae",
+        "naive_mape",
+        F.when(F.col("model_mae").isNull() | F.col("naive_mae").isNull(), F.lit(None).cast("boolean"))
+        .otherwise(F.col("model_mae") < F.col("naive_mae"))
+        .alias("beats_naive"),
+    )
+
+
+def _segment_models(spark: SparkSession, root: str):
+    keys = _segment_keys()
+    weekly = _mart(spark, root).segment_weekly
+    ok = weekly.join(series_status(weekly, keys).filter(F.col("status") == "ok").drop("status"), keys, "left_semi")
+    return keys, weekly, M.fit_models(ok, keys)
+
+
+def fit_demand_models(spark: SparkSession, root: str) -> DataFrame:
+    """One fitted model row per fittable customer type and service series."""
+    return _segment_models(spark, root)[2]
+
+
+def _segment_predictions(spark: SparkSession, root: str) -> tuple[list[str], DataFrame]:
+    keys, weekly, models = _segment_models(spark, root)
+    return keys, M.predict(models, T.future_frame(weekly, keys), keys)
+
+
+def predict_demand(spark: SparkSession, root: str) -> DataFrame:
+    """Point prediction of weekly gallons for every past and future week."""
+    keys, pred = _segment_predictions(spark, root)
+    return pred.select(*keys, "ds", "is_future", restore_target(F.col("yhat")).alias("prediction"))
+
+
+def prediction_intervals(spark: SparkSession, root: str) -> DataFrame:
+    """Lower and upper 80% bounds of weekly gallons for every predicted week."""
+    keys, pred = _segment_predictions(spark, root)
+    return pred.select(
+        *keys,
+        "ds",
+        "is_future",
+        restore_target(F.col("yhat_lower")).alias("lower"),
+        restore_target(F.col("yhat_upper")).alias("upper"),
+    )
+
+
+def trend_component(spark: SparkSession, root: str) -> DataFrame:
+    """The trend part of every prediction, on the log scale."""
+    keys, pred = _segment_predictions(spark, root)
+    return pred.select(*keys, "ds", "is_future", F.col("trend"))
