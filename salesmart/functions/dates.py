@@ -22,9 +22,10 @@ def day_month_year_date(text: Column) -> Column:
     """
     s = strip_edges(text)
     ok = s.rlike(DAY_MONTH_YEAR)
-    day = F.regexp_extract(s, DAY_MONTH_YEAR, 1).try_cast("int")
-    month = F.regexp_extract(s, DAY_MONTH_YEAR, 2).try_cast("int")
-    yy = F.regexp_extract(s, DAY_MONTH_YEAR, 3).try_cast("int")
+    parts = F.split(s, "/")
+    day = F.try_element_at(parts, F.lit(1)).try_cast("int")
+    month = F.try_element_at(parts, F.lit(2)).try_cast("int")
+    yy = F.try_element_at(parts, F.lit(3)).try_cast("int")
     year = F.when(yy <= LAST_21ST_CENTURY_YY, yy + 2000).otherwise(yy + 1900)
     first = F.make_date(year, month, F.lit(1))
     valid = ok & month.between(1, 12) & (day >= 1)

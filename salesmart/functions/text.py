@@ -14,15 +14,18 @@ WHITE_SPACE_CLASS = (
     r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
 )
 EDGE_SPACE = rf"^{WHITE_SPACE_CLASS}+|{WHITE_SPACE_CLASS}+$"
+# The same characters as a plain set, for trimming without a regex.
+WHITE_SPACE_CHARS = "\t\n\x0b\f\r \x85\xa0\u1680" + "".join(chr(c) for c in range(0x2000, 0x200B)) + "\u2028\u2029\u202f\u205f\u3000"
 
 
 def strip_edges(c: Column) -> Column:
     """Remove leading and trailing Unicode white space; inner spacing is kept.
 
-    ``trim`` only removes ASCII spaces, while typed cells also carry tabs and
-    no-break spaces.
+    ``trim`` with no character set only removes ASCII spaces, while typed
+    cells also carry tabs and no-break spaces; trimming the explicit set
+    avoids running a regex on every cell.
     """
-    return F.regexp_replace(c, EDGE_SPACE, "")
+    return F.trim(c, F.lit(WHITE_SPACE_CHARS))
 
 
 def normalize_text(c: Column) -> Column:

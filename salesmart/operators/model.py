@@ -48,8 +48,9 @@ class ModelSettings:
     yearly_order: int = 10
     yearly_period: float = 365.25
     interval_width: float = preset.INTERVAL_WIDTH
-    max_iter: int = 200
-    tol: float = 1e-10
+    max_iter: int = 100
+    tol: float = 1e-7
+    lasso_sweeps: int = 20
 
 
 DEFAULT_SETTINGS = ModelSettings()
@@ -170,7 +171,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, s: ModelSettin
         l2[:2] = sigma2 / s.trend_prior_scale**2
         l1 = np.zeros(p)
         l1[2:] = sigma2 / s.changepoint_prior_scale
-        theta = _lasso(D.T @ D, D.T @ z, l1, l2, theta)
+        theta = _lasso(D.T @ D, D.T @ z, l1, l2, theta, s.lasso_sweeps)
         g = trend_design @ theta
         B = X * g[:, None]
         lhs = B.T @ B + np.diag(sigma2 / prior_var)
@@ -243,7 +244,8 @@ def fit_models(
     """One model row per series of ``frame`` (``keys``, ``ds``, ``y``, regressors).
 
     Only the needed columns cross to Python, as Arrow batches; the grouping
-    shuffle moves weekly rows, one per series and week.
+    shuffle moves weekly rows, one per series and week, hash-partitioned by
+    series over a fixed number of partitions so fits run on every core.
     """
     from pyspark import cloudpickle
 
@@ -259,6 +261,11 @@ def fit_models(
         *[F.col(r).cast("double").alias(r) for r in regressors],
     )
     schema = T.StructType([data.schema[k] for k in group_keys] + MODEL_FIELDS)
+    # Spread series over at least every core: the weekly table is small, and
+    # adaptive coalescing would otherwise fit every series in one task.
+    spark = frame.sparkSession
+    slots = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    data = data.repartition(slots, *group_keys)
     models = data.groupBy(*group_keys).applyInPandas(_fit_group(group_keys, list(regressors), settings), schema)
     return models if keys else models.drop("_series")
 
