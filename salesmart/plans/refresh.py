@@ -6,10 +6,11 @@ manifest commit then makes every table of the run current at once. A failed
 gate or write discards the run's versions and leaves the previous tables as
 they were; rerunning is safe.
 
-The sequenced ledger, which every output is derived from, is checkpointed to
-the session's shared checkpoint folder once, so the fact, three dimensions,
-gates and counts read it instead of recomputing the ledger, and a lost
-executor recomputes from the checkpoint rather than from the raw sheets.
+The sequenced ledger, which every output is derived from, is written once as
+a scratch table in the session's shared work folder (``spark.checkpoint.dir``),
+so the fact, three dimensions, gates and counts read it instead of recomputing
+the ledger, and a lost executor recomputes from it rather than from the raw
+sheets. The small quarantine list is cached for the run.
 """
 
 from __future__ import annotations
@@ -24,7 +25,7 @@ from salesmart.operators import quality as Q
 from salesmart.operators import star as S
 from salesmart.operators.ledger import is_kept
 from salesmart.plans.ledger import LedgerPlan
-from salesmart.session import work_dir
+from salesmart.session import fresh_dir
 from salesmart.sources.store import TableStore, new_run_id
 from salesmart.sources.tables import read_table
 
@@ -35,18 +36,33 @@ MART_TABLES = {"mart_sales": "fact_sales", "mart_customers": "dim_customer", "ma
 
 
 class BuiltStar:
-    """A ledger's star schema derived from one checkpoint of its sequenced rows."""
+    """A ledger's star schema, derived from one stored copy of its sequenced rows.
+
+    The sequenced ledger is written once as a scratch Parquet table in the
+    session's shared work folder and read back: the fact, the three
+    dimensions, the gates and the counts then scan it instead of recomputing
+    the ledger, and a lost executor recomputes from it rather than from the
+    raw sheets. ``close`` removes the scratch table this object wrote.
+    """
 
     def __init__(self, plan: LedgerPlan):
-        work_dir(plan.rows.sparkSession)
+        spark = plan.rows.sparkSession
         self.plan = plan
-        self.sequenced = plan.sequenced.checkpoint(eager=True)
+        self.scratch = fresh_dir(spark, "sequenced-ledger")
+        plan.sequenced.write.parquet(self.scratch)
+        self.sequenced = spark.read.parquet(self.scratch)
         digits = plan.key_digits
         self.fact = S.build_fact_sales(self.sequenced, digits)
         self.dim_date = S.build_dim_date(self.sequenced)
         self.dim_customer = S.build_dim_customer(self.sequenced, digits)
         self.dim_service = S.build_dim_service(self.sequenced, digits)
 
+    def close(self) -> None:
+        spark = self.plan.rows.sparkSession
+        jvm = spark.sparkContext._jvm
+        path = jvm.org.apache.hadoop.fs.Path(self.scratch)
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
     def tables(self) -> dict[str, DataFrame]:
         return {
             "dim_date": self.dim_date,
@@ -56,31 +72,48 @@ class BuiltStar:
         }
 
     def stage_counts(self) -> DataFrame:
+        """Rows at each stage; the conformed, accepted and kept counts come from one pass."""
         p = self.plan
-        accepted = p.typed.join(p.rejected.select("export_id"), "export_id", "left_anti")
-        return Q.stage_counts(
-            {
-                "exports": p.exports,
-                "rejected_exports": p.rejected,
-                "raw": p.rows,
-                "conformed": p.conformed,
-                "accepted": accepted,
-                "kept": accepted.filter(is_kept(F.col("sale_date"), F.col("customer_name"))),
-                "validated": self.sequenced,
-                **self.tables(),
-            }
+        flags = p.typed.join(p.rejected.select("export_id", F.lit(True).alias("_rejected")), "export_id", "left")
+        accepted = F.col("_rejected").isNull()
+        kept = accepted & is_kept(F.col("sale_date"), F.col("customer_name"))
+        passes = flags.agg(
+            F.count(F.lit(1)).alias("conformed"), F.count_if(accepted).alias("accepted"), F.count_if(kept).alias("kept")
+        ).selectExpr("stack(3, 'conformed', conformed, 'accepted', accepted, 'kept', kept) AS (stage, rows)")
+        others = Q.stage_counts(
+            {"exports": p.exports, "rejected_exports": p.rejected, "raw": p.rows, "validated": self.sequenced, **self.tables()}
         )
+        return others.unionByName(passes)
+
+
+def gate_report(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, dim_service: DataFrame) -> DataFrame:
+    """Violation counts of every refresh gate, as one small DataFrame (one job)."""
+    nulls = Q.null_profile(fact, list(preset.FACT_COLUMNS)).agg(F.sum("nulls").alias("n"))
+    parts = {
+        "fact_rows": fact.agg(F.count(F.lit(1)).alias("n")),
+        "fact_nulls": nulls,
+        "repeated_transaction_key": Q.duplicate_keys(fact, "transaction_key").agg(F.count(F.lit(1)).alias("n")),
+        "repeated_date_key": Q.duplicate_keys(dim_date, "date_key").agg(F.count(F.lit(1)).alias("n")),
+        "missing_customer_key": Q.missing_references(fact, dim_customer, "customer_key", []).agg(F.count(F.lit(1)).alias("n")),
+        "missing_service_key": Q.missing_references(fact, dim_service, "service_key", []).agg(F.count(F.lit(1)).alias("n")),
+    }
+    out = None
+    for name, df in parts.items():
+        row = df.select(F.lit(name).alias("gate"), F.coalesce(F.col("n").cast("bigint"), F.lit(0)).alias("violations"))
+        out = row if out is None else out.unionByName(row)
+    return out
 
 
 def check_star(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, dim_service: DataFrame, unique_fact_keys: bool = True) -> None:
-    """The refresh gates; raise ``GateError`` on the first violation."""
-    Q.require_rows(fact, "the sales fact")
-    Q.require_zero(Q.null_profile(fact, list(preset.FACT_COLUMNS)), "nulls in the sales fact", "nulls")
-    if unique_fact_keys:
-        Q.require_zero(Q.duplicate_keys(fact, "transaction_key"), "repeated transaction_key")
-    Q.require_zero(Q.duplicate_keys(dim_date, "date_key"), "repeated date_key in the date dimension")
-    Q.require_zero(Q.missing_references(fact, dim_customer, "customer_key", []), "fact customer_key missing from the customer dimension")
-    Q.require_zero(Q.missing_references(fact, dim_service, "service_key", []), "fact service_key missing from the service dimension")
+    """The refresh gates; raise ``GateError`` listing every violated gate."""
+    found = {r.gate: r.violations for r in gate_report(fact, dim_date, dim_customer, dim_service).collect()}
+    failed = {g: n for g, n in found.items() if g != "fact_rows" and n}
+    if not unique_fact_keys:
+        failed.pop("repeated_transaction_key", None)
+    if not found.get("fact_rows"):
+        failed["fact_rows"] = 0
+    if failed:
+        raise Q.GateError(f"refresh gates failed: {failed}")
 
 
 def _publish(store: TableStore, run_id: str, tables: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -109,21 +142,26 @@ def refresh_mart_tables(spark: SparkSession, source_root: str, target_root: str,
     Returns the committed fact.
     """
     plan = LedgerPlan.from_root(spark, source_root)
+    plan.rejected.persist()
     _require_usable_export(plan)
     star = BuiltStar(plan)
-    check_star(star.fact, star.dim_date, star.dim_customer, star.dim_service)
-    collisions = Q.key_collisions(star.dim_customer)
-    if not collisions.isEmpty():
-        log.warning("customer keys shared by several customers: %s", [r.customer_key for r in collisions.limit(20).collect()])
-    store = TableStore(spark, target_root)
-    run_id = run_id or new_run_id()
-    tables = {
-        **star.tables(),
-        "quarantine": plan.rejected,
-        "customer_key_collisions": collisions,
-        "stage_row_counts": star.stage_counts(),
-    }
-    return _publish(store, run_id, tables)["fact_sales"]
+    try:
+        check_star(star.fact, star.dim_date, star.dim_customer, star.dim_service)
+        collisions = Q.key_collisions(star.dim_customer)
+        if not collisions.isEmpty():
+            log.warning("customer keys shared by several customers: %s", [r.customer_key for r in collisions.limit(20).collect()])
+        store = TableStore(spark, target_root)
+        run_id = run_id or new_run_id()
+        tables = {
+            **star.tables(),
+            "quarantine": plan.rejected,
+            "customer_key_collisions": collisions,
+            "stage_row_counts": star.stage_counts(),
+        }
+        return _publish(store, run_id, tables)["fact_sales"]
+    finally:
+        star.close()
+        plan.rejected.unpersist()
 
 
 def _stored(store: TableStore | None, spark: SparkSession, mart_root: str) -> dict[str, DataFrame]:
@@ -164,13 +202,14 @@ def refresh_mart_incremental_tables(
     store = TableStore(spark, target_root)
     stored = _stored(store, spark, mart_root)
     plan = LedgerPlan.from_root(spark, source_root)
+    plan.rejected.persist()
     _require_usable_export(plan)
     star = BuiltStar(plan)
-    Q.require_zero(Q.duplicate_keys(star.fact, "transaction_key"), "repeated transaction_key among new sales")
-    merged = merge_star(star.tables(), stored)
     run_id = run_id or new_run_id()
     staged = {}
     try:
+        Q.require_zero(Q.duplicate_keys(star.fact, "transaction_key"), "repeated transaction_key among new sales")
+        merged = merge_star(star.tables(), stored)
         for name in STAR_TABLES:
             staged[name] = store.write(name, merged[name], run_id)
         store.write("quarantine", plan.rejected, run_id)
@@ -179,6 +218,9 @@ def refresh_mart_incremental_tables(
     except Exception:
         store.discard(run_id)
         raise
+    finally:
+        star.close()
+        plan.rejected.unpersist()
     return staged["fact_sales"]
 
 
