@@ -53,7 +53,7 @@ class TableStore:
         """The newest committed manifest, or an empty one."""
         names = self._manifest_names()
         if not names:
-            return {"run_id": None, "tables": {}}
+            return {"run_id": None, "tables": {}, "partitioned": {}}
         stream = self._fs.open(self._Path(f"{self.root}/{COMMITS}/{names[-1]}"))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -66,21 +66,41 @@ class TableStore:
                 line = reader.readLine()
         finally:
             stream.close()
-        return json.loads("\n".join(lines))
+        manifest = json.loads("\n".join(lines))
+        manifest.setdefault("partitioned", {})
+        return manifest
 
     # -- reads -------------------------------------------------------------
     def tables(self) -> list[str]:
-        return sorted(self.manifest()["tables"])
+        m = self.manifest()
+        return sorted([*m["tables"], *m["partitioned"]])
 
     def has(self, table: str) -> bool:
-        return table in self.manifest()["tables"]
+        m = self.manifest()
+        return table in m["tables"] or table in m["partitioned"]
 
     def read(self, table: str) -> DataFrame:
         """The committed version of ``table``."""
-        tables = self.manifest()["tables"]
-        if table not in tables:
+        m = self.manifest()
+        if table in m["partitioned"]:
+            return self._read_partitioned(m["partitioned"][table])
+        if table not in m["tables"]:
             raise KeyError(f"no committed table {table!r} under {self.root}")
-        return self.spark.read.parquet(f"{self.root}/{tables[table]}")
+        return self.spark.read.parquet(f"{self.root}/{m['tables'][table]}")
+
+    def _read_partitioned(self, entry: dict) -> DataFrame:
+        from pyspark.sql.types import StructType
+
+        schema = StructType.fromJson(json.loads(entry["schema"]))
+        paths = [f"{self.root}/{rel}/{entry['column']}={value}" for value, rel in sorted(entry["partitions"].items())]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+    def partitions(self, table: str) -> dict[str, str]:
+        """Partition value to version folder of a committed partitioned table."""
+        entry = self.manifest()["partitioned"].get(table)
+        return dict(entry["partitions"]) if entry else {}
 
     # -- writes ------------------------------------------------------------
     def write(self, table: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None) -> DataFrame:
@@ -97,13 +117,46 @@ class TableStore:
         self._written.setdefault(run_id, []).append(path)
         return self.spark.read.parquet(path)
 
-    def commit(self, run_id: str, tables: list[str]) -> dict:
-        """Make the ``run_id`` versions of ``tables`` current, all at once."""
+    def write_partitions(self, table: str, df: DataFrame, column: str, run_id: str) -> list[str]:
+        """Write ``df`` as new versions of the ``column`` partitions it holds.
+
+        Returns the partition values written (read from the folder listing).
+        Commit them with ``commit(..., partitioned=...)``.
+        """
+        path = self.version_path(table, run_id)
+        df.write.mode("errorifexists").partitionBy(column).parquet(path)
+        self._written.setdefault(run_id, []).append(path)
+        prefix = f"{column}="
+        names = [st.getPath().getName() for st in self._fs.listStatus(self._Path(path))]
+        return sorted(n[len(prefix):] for n in names if n.startswith(prefix))
+
+    def commit(
+        self,
+        run_id: str,
+        tables: list[str],
+        partitioned: dict[str, tuple[str, "object", list[str], list[str]]] | None = None,
+    ) -> dict:
+        """Make the ``run_id`` versions of ``tables`` current, all at once.
+
+        ``partitioned`` maps a partitioned table to ``(column, schema,
+        written, cleared)``: partition values written in this run now point
+        at its version, and cleared values (replaced by no rows) leave the
+        table. Other partitions keep their earlier versions.
+        """
         current = self.manifest()
         merged = dict(current["tables"])
         for table in tables:
             merged[table] = f"{table}/v={run_id}"
-        manifest = {"run_id": run_id, "parent": current["run_id"], "tables": merged}
+        parts = {k: dict(v, partitions=dict(v["partitions"])) for k, v in current["partitioned"].items()}
+        for table, (column, schema, written, cleared) in (partitioned or {}).items():
+            entry = parts.setdefault(table, {"column": column, "partitions": {}})
+            entry["schema"] = schema.json()
+            entry["column"] = column
+            for value in cleared:
+                entry["partitions"].pop(value, None)
+            for value in written:
+                entry["partitions"][value] = f"{table}/v={run_id}"
+        manifest = {"run_id": run_id, "parent": current["run_id"], "tables": merged, "partitioned": parts}
         data = json.dumps(manifest, sort_keys=True).encode("utf-8")
         out = self._fs.create(self._Path(f"{self.root}/{COMMITS}/{run_id}.json"), False)
         try:

@@ -1,37 +1,55 @@
 """Structured Streaming loads of sheet rows as they land.
 
-Sheet rows arrive over time; exports (one header row per file) are a static
-table looked up by ``export_id``. Each micro-batch is handled by
-``foreachBatch`` in two idempotent steps:
-
-1. its raw rows are written to the landing table under their batch id,
-   replacing what a replayed batch wrote before;
-2. the outputs are rebuilt from every landed row and committed through a
-   ``TableStore`` as one new version.
-
-A late row, a copy arriving in a resent export, a row that shifts the
-sequence numbers of earlier sales, or a bad row that quarantines an export
-already partly loaded, can all change rows loaded earlier, so outputs are
-recomputed from the landed rows rather than appended to. The stream's
-checkpoint records which source files were processed; the landing table and
-the commit are keyed by batch id, so a run stopped at any point and started
-again from its checkpoint ends with the same tables, without loss or double
-rows.
+Sheet rows arrive over time as Parquet files; exports (one header row per
+file) are a static table looked up by ``export_id``. Each micro-batch is
+handled by ``foreachBatch``:
+
+1. its rows are conformed and typed, and the kept rows with a valid date are
+   written to the ``typed`` landing table under the batch id, partitioned by
+   sale date; per-export bad-row flags of the batch go to a small
+   ``export_flags`` table, and the (export, date) pairs to ``export_dates``.
+   Rewriting a batch's folders is idempotent, so a replayed batch lands
+   exactly once;
+2. the quarantine list is re-derived from all export flags (flags only ever
+   accumulate, so an export once quarantined stays so);
+3. the affected sale dates are those of the batch plus every date of an
+   export quarantined by this batch. Copies share their raw date text and
+   sequence numbers run within one date and customer, so the outputs of a
+   date depend only on that date's rows: the affected dates are rebuilt from
+   the landed rows of those dates (partition pruning keeps the read to
+   them) and replace just those date partitions of the output tables;
+4. one manifest commit publishes the new partitions and the quarantine list
+   together.
+
+Late rows, copies arriving in a resent export, rows that shift the sequence
+numbers of earlier sales and bad rows that quarantine an export already
+partly loaded are therefore all accounted for, and each batch costs work in
+proportion to the dates it touches, not to everything landed so far. The
+stream's checkpoint records which source files were processed; a run stopped
+at any point and started again from it ends with the same tables, without
+loss or double rows.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.plans.ledger import LedgerPlan
+from salesmart import preset
+from salesmart.operators import ledger as L
+from salesmart.operators import star as S
 from salesmart.session import fresh_dir
 from salesmart.sources.store import TableStore, new_run_id
 from salesmart.sources.tables import SCHEMAS, read_table
 
-ROW_COLUMNS = [f.name for f in SCHEMAS["sheet_rows"].fields]
+DATE_PART = "ds_part"
+# Partition values look like ``d20250701``: not a date or a number, so
+# partition discovery keeps them as strings.
+DATE_PART_FORMAT = "'d'yyyyMMdd"
+TYPED_COLUMNS = ["export_id", "row_num", "depot_code", "exported_at", *preset.FIELD_NAMES]
 
 
 def sheet_row_stream(spark: SparkSession, folder: str, pattern: str = "sheet_rows*.parquet", files_per_batch: int = 1) -> DataFrame:
@@ -44,31 +62,94 @@ def sheet_row_stream(spark: SparkSession, folder: str, pattern: str = "sheet_row
     )
 
 
+def fact_output(kept: DataFrame) -> DataFrame:
+    """Fact rows of the kept, accepted rows of some sale dates."""
+    return S.build_fact_sales(S.occurrence_index(L.validated_rows(kept)), keep=("sale_date",))
+
+
+def daily_output(kept: DataFrame) -> DataFrame:
+    """Daily gallons and sales of the kept, accepted rows of some sale dates."""
+    return L.validated_rows(kept).groupBy("sale_date").agg(F.sum("quantity").alias("y"), F.count(F.lit(1)).alias("sales"))
+
+
 class LedgerStream:
-    """A restartable ledger load: landing table, outputs and stream checkpoint under ``state_root``."""
+    """A restartable, incremental ledger load with its state under ``state_root``."""
 
     def __init__(self, spark: SparkSession, exports: DataFrame, state_root: str):
         self.spark = spark
-        self.exports = exports
         self.state_root = state_root.rstrip("/")
-        self.landing = f"{self.state_root}/landing"
+        self.conformed_exports = L.conform_headers(exports)
         self.store = TableStore(spark, f"{self.state_root}/tables")
 
-    def landed_rows(self) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS["sheet_rows"]).parquet(self.landing).select(*ROW_COLUMNS)
+    def _path(self, name: str, batch_id: int | None = None) -> str:
+        base = f"{self.state_root}/{name}"
+        return base if batch_id is None else f"{base}/batch={batch_id:012d}"
+
+    def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Write the batch's typed kept rows and per-export flags; return the affected dates."""
+        typed = L.type_rows(L.conform_rows(batch, self.conformed_exports)).filter("kept")
+        any_bad = reduce(lambda a, b: a | b, [F.col(r) for r in L.BAD_REASONS])
+        flags = typed.withColumn("_bad", any_bad).groupBy("export_id").agg(
+            *[F.max(F.col(r)).alias(r) for r in L.BAD_REASONS],
+            F.count_if(F.col("_bad")).alias("bad_rows"),
+            F.min(F.when(F.col("_bad"), F.col("row_num"))).alias("first_bad_row"),
+        )
+        good = typed.filter(F.col("t_sale_date").isNotNull()).select(
+            *TYPED_COLUMNS, F.date_format("t_sale_date", DATE_PART_FORMAT).alias(DATE_PART)
+        )
+        good.write.mode("overwrite").partitionBy(DATE_PART).parquet(self._path("typed", batch_id))
+        flags.write.mode("overwrite").parquet(self._path("export_flags", batch_id))
+        good.select("export_id", DATE_PART).distinct().write.mode("overwrite").parquet(self._path("export_dates", batch_id))
+        return self.spark.read.parquet(self._path("export_dates", batch_id)).select(DATE_PART).distinct()
+
+    def rejected(self) -> DataFrame:
+        """Quarantined exports with reasons, from the flags of every landed batch."""
+        flags = self.spark.read.parquet(self._path("export_flags"))
+        per_export = flags.groupBy("export_id").agg(
+            *[F.max(r).alias(r) for r in L.BAD_REASONS],
+            F.sum("bad_rows").alias("bad_rows"),
+            F.min("first_bad_row").alias("first_bad_row"),
+        ).filter(F.col("bad_rows") > 0)
+        reason = F.lit(None).cast("string")
+        for r in reversed(L.BAD_REASONS):
+            reason = F.when(F.col(r), F.lit(r)).otherwise(reason)
+        exports = self.conformed_exports.select("export_id", "depot_code", "accepted")
+        bad = per_export.join(exports, "export_id", "inner").select(
+            "export_id", "depot_code", reason.alias("reason"), F.col("bad_rows").cast("bigint"), "first_bad_row"
+        )
+        missing = exports.filter(~F.col("accepted")).select(
+            "export_id",
+            "depot_code",
+            F.lit("missing_header").alias("reason"),
+            F.lit(0).cast("bigint").alias("bad_rows"),
+            F.lit(None).cast("int").alias("first_bad_row"),
+        )
+        return missing.unionByName(bad)
 
-    def run(self, rows: DataFrame, outputs: dict[str, Callable[[LedgerPlan], DataFrame]]) -> None:
+    def run(self, rows: DataFrame, outputs: dict[str, Callable[[DataFrame], DataFrame]]) -> None:
         """Process every batch available now, then stop; the next run resumes."""
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            batch.select(*ROW_COLUMNS).write.mode("overwrite").parquet(f"{self.landing}/batch={batch_id:012d}")
-            plan = LedgerPlan(self.exports, self.landed_rows())
+            touched = self.land(batch.select(*[f.name for f in SCHEMAS["sheet_rows"].fields]), batch_id)
             run_id = f"{new_run_id()}-b{batch_id:012d}"
             try:
+                rejected = self.store.write("quarantine", self.rejected(), run_id)
+                before = self.store.read("quarantine") if self.store.has("quarantine") else rejected.limit(0)
+                newly = rejected.select("export_id").join(before.select("export_id"), "export_id", "left_anti")
+                export_dates = self.spark.read.parquet(self._path("export_dates"))
+                affected = touched.unionByName(
+                    export_dates.join(newly, "export_id", "left_semi").select(DATE_PART)
+                ).distinct()
+                dates = sorted(r[DATE_PART] for r in affected.collect())
+                typed = self.spark.read.parquet(self._path("typed")).filter(F.col(DATE_PART).isin(dates))
+                kept = typed.join(rejected.select("export_id"), "export_id", "left_anti")
+                updates = {}
                 for name, build in outputs.items():
-                    self.store.write(name, build(plan), run_id)
-                self.store.write("quarantine", plan.rejected, run_id)
-                self.store.commit(run_id, [*outputs, "quarantine"])
+                    out = build(kept).withColumn(DATE_PART, F.date_format("sale_date", DATE_PART_FORMAT))
+                    written = self.store.write_partitions(name, out, DATE_PART, run_id)
+                    schema = out.drop(DATE_PART).schema
+                    updates[name] = (DATE_PART, schema, written, [d for d in dates if d not in written])
+                self.store.commit(run_id, ["quarantine"], partitioned=updates)
             except Exception:
                 self.store.discard(run_id)
                 raise
@@ -82,28 +163,18 @@ class LedgerStream:
         query.awaitTermination()
 
 
-def fact_output(plan: LedgerPlan) -> DataFrame:
-    return plan.fact
-
-
-def daily_output(plan: LedgerPlan) -> DataFrame:
-    return plan.validated.groupBy(F.col("sale_date").alias("ds")).agg(
-        F.sum("quantity").alias("y"), F.count(F.lit(1)).alias("sales")
-    )
-
-
 def ingest_ledger(spark: SparkSession, exports: DataFrame, rows: DataFrame, state_root: str) -> DataFrame:
     """Stream ``rows`` into the sales fact under ``state_root``; return the fact."""
     stream = LedgerStream(spark, exports, state_root)
     stream.run(rows, {"fact_sales": fact_output})
-    return stream.store.read("fact_sales")
+    return stream.store.read("fact_sales").select(*preset.FACT_COLUMNS)
 
 
 def stream_daily_totals(spark: SparkSession, exports: DataFrame, rows: DataFrame, state_root: str) -> DataFrame:
     """Stream ``rows`` into the daily totals table under ``state_root``; return it."""
     stream = LedgerStream(spark, exports, state_root)
     stream.run(rows, {"daily_totals": daily_output})
-    return stream.store.read("daily_totals")
+    return stream.store.read("daily_totals").select(F.col("sale_date").alias("ds"), "y", "sales")
 
 
 def stream_ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
