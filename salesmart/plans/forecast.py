@@ -26,6 +26,7 @@ from salesmart.functions.numeric import restore_target, round_half_even
 from salesmart.operators import model as M
 from salesmart.operators import series as T
 from salesmart.operators.quality import GateError, require_rows
+from salesmart.session import materialize
 from salesmart.sources.store import TableStore, new_run_id
 
 MIN_WEEKS = 3
@@ -50,13 +51,13 @@ def fit_backtest_and_full(weekly_ok: DataFrame, keys: list[str], settings: M.Mod
 
     Train weeks are stacked under all weeks with a ``scope`` column, so one
     shuffle and one Arrow hand-off fit both; the result is one narrow row per
-    series and scope, persisted because both scopes are read downstream.
+    series and scope, materialized because both scopes are read downstream.
     """
     split = T.chronological_split(weekly_ok, keys)
     stacked = weekly_ok.withColumn("scope", F.lit("full")).unionByName(
         split.filter(F.col("split") == "train").drop("position", "split").withColumn("scope", F.lit("backtest"))
     )
-    return M.fit_models(stacked, [*keys, "scope"], settings=settings).persist()
+    return materialize(M.fit_models(stacked, [*keys, "scope"], settings=settings))
 
 
 def backtest_errors(weekly_ok: DataFrame, models: DataFrame, keys: list[str], settings: M.ModelSettings = M.DEFAULT_SETTINGS) -> DataFrame:
@@ -95,6 +96,7 @@ def forecast_series(weekly: DataFrame, keys: list[str], settings: M.ModelSetting
     series' ``mae`` and ``mape``. Forecast columns and errors are null unless
     the status is ``ok``.
     """
+    weekly = materialize(weekly)
     status = series_status(weekly, keys)
     ok_keys = status.filter(F.col("status") == "ok").drop("status")
     weekly_ok = weekly.join(ok_keys, list(keys), "left_semi") if keys else M.attach_per_series(
@@ -112,6 +114,7 @@ def forecast_series(weekly: DataFrame, keys: list[str], settings: M.ModelSetting
 
 def backtest_single(weekly: DataFrame, settings: M.ModelSettings = M.DEFAULT_SETTINGS) -> DataFrame:
     """One-row holdout score of the all-sales series: ``test_weeks``, ``mae``, ``mape``."""
+    weekly = materialize(weekly)
     status = series_status(weekly, []).collect()[0]["status"]
     if status != "ok":
         raise GateError(f"the weekly series cannot be fitted: {status}")
@@ -129,6 +132,7 @@ def refresh_forecast_tables(
     ``forecast_backtest`` are committed together; earlier forecasts are not
     part of the table afterwards.
     """
+    weekly = materialize(weekly)
     require_rows(weekly, "weekly series")
     status = series_status(weekly, []).collect()[0]["status"]
     if status != "ok":
@@ -147,14 +151,6 @@ def refresh_forecast_tables(
     return written
 
 
-__all__ = [
-    "REPORT_COLUMNS",
-    "backtest_single",
-    "forecast_series",
-    "preset",
-    "refresh_forecast_tables",
-    "series_status",
-]
 
 
 # -- jobs over a data folder --------------------------------------------------
@@ -225,11 +221,12 @@ def forecast_quality_by_series(spark: SparkSession, root: str) -> DataFrame:
     """Per segment series: model holdout error beside the naive last-week baseline."""
     keys = _segment_keys()
     m = _mart(spark, root)
-    report = forecast_series(m.segment_weekly, keys)
+    weekly = materialize(m.segment_weekly)
+    report = forecast_series(weekly, keys)
     per_series = report.groupBy(*keys).agg(
         F.first("status").alias("status"), F.first("mae").alias("model_mae"), F.first("mape").alias("model_mape")
     )
-    split = m.segment_split
+    split = T.chronological_split(weekly, keys)
     tests = split.groupBy(*keys).agg(F.count_if(F.col("split") == "test").alias("test_weeks"))
     naive = T.holdout_errors(split, keys, F.col("lag_1")).select(
         *keys, F.col("mae").alias("naive_mae"), F.col("mape").alias("naive_mape")
@@ -251,7 +248,7 @@ def forecast_quality_by_series(spark: SparkSession, root: str) -> DataFrame:
 
 def _segment_models(spark: SparkSession, root: str):
     keys = _segment_keys()
-    weekly = _mart(spark, root).segment_weekly
+    weekly = materialize(_mart(spark, root).segment_weekly)
     ok = weekly.join(series_status(weekly, keys).filter(F.col("status") == "ok").drop("status"), keys, "left_semi")
     return keys, weekly, M.fit_models(ok, keys)
 

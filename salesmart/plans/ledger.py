@@ -257,11 +257,19 @@ def depot_weekly_features(spark: SparkSession, root: str) -> DataFrame:
 
 
 def ledger_weekly_features(spark: SparkSession, root: str) -> DataFrame:
-    """Weekly all-sales features from the ledger's own fact and date dimension."""
-    from salesmart.operators.series import daily_totals, weekly_features
+    """Weekly all-sales features of the ledger's own star schema.
 
-    p = LedgerPlan.from_root(spark, root)
-    return weekly_features(daily_totals(p.fact, p.dim_date), [])
+    The fact has one row per validated row and its date key is a function of
+    the sale date, so joining the fact to its date dimension and summing per
+    date equals summing the validated rows per sale date; the sequence
+    numbers the fact needs for its keys play no part and are not computed.
+    """
+    from salesmart.operators.series import weekly_features
+
+    daily = LedgerPlan.from_root(spark, root).validated.groupBy(F.col("sale_date").alias("ds")).agg(
+        F.sum("quantity").alias("y")
+    )
+    return weekly_features(daily, [])
 
 
 def ledger_total_mismatches(spark: SparkSession, root: str) -> DataFrame:

@@ -5,7 +5,7 @@ from __future__ import annotations
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 DEFAULT_CONF: dict[str, str] = {
     "spark.sql.adaptive.enabled": "true",
@@ -52,3 +52,19 @@ def work_dir(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the work folder for one run's output."""
     return f"{work_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Compute ``df`` once and cut its lineage with a reliable checkpoint.
+
+    For small intermediate tables that several later steps read (a weekly
+    feature table, say): without it each reader would rescan and re-aggregate
+    the sales. The frame is persisted first so the checkpoint writes it
+    without computing it a second time.
+    """
+    work_dir(df.sparkSession)
+    df.persist()
+    try:
+        return df.checkpoint(eager=True)
+    finally:
+        df.unpersist()
