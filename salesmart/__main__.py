@@ -1,6 +1,7 @@
 """Command line: ``python -m salesmart <job> ...``; exits 1 on any failure.
 
 Jobs:
+  land-csv CSV_FOLDER SOURCE               write CSV worksheet exports as landing tables
   refresh-mart SOURCE TARGET               full refresh of the star schema
   refresh-incremental SOURCE MART TARGET   merge the ledger into the stored mart
   refresh-forecast MART TARGET             forecast the all-sales series of a mart folder
@@ -21,6 +22,7 @@ import sys
 def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="salesmart")
     sub = parser.add_subparsers(dest="job", required=True)
+    sub.add_parser("land-csv").add_argument("paths", nargs=2)
     sub.add_parser("refresh-mart").add_argument("paths", nargs=2)
     sub.add_parser("refresh-incremental").add_argument("paths", nargs=3)
     sub.add_parser("refresh-forecast").add_argument("paths", nargs=2)
@@ -35,7 +37,14 @@ def main(argv: list[str] | None = None) -> int:
         from salesmart.plans import forecast, mart, refresh
         from salesmart.sources.store import TableStore
 
-        if args.job == "refresh-mart":
+        if args.job == "land-csv":
+            from salesmart.sources.worksheets import read_worksheet_csv
+
+            exports, rows = read_worksheet_csv(spark, args.paths[0])
+            exports.write.mode("errorifexists").parquet(f"{args.paths[1]}/sheet_exports.parquet")
+            rows.write.mode("errorifexists").parquet(f"{args.paths[1]}/sheet_rows.parquet")
+            out = spark.read.parquet(f"{args.paths[1]}/sheet_rows.parquet")
+        elif args.job == "refresh-mart":
             out = refresh.refresh_mart_tables(spark, *args.paths)
         elif args.job == "refresh-incremental":
             out = refresh.refresh_mart_incremental_tables(spark, *args.paths)
