@@ -206,3 +206,42 @@ def upsert_conflicts(new_fact: DataFrame, stored: DataFrame) -> DataFrame:
         F.col("stored_rows").cast("bigint").alias("stored_rows"),
         ((F.col("_variants") == 1) & same_one).alias("same_values"),
     )
+
+
+def service_mix(validated: DataFrame) -> DataFrame:
+    """Per depot, month and service: gallons, sales and the service's share of
+    the depot's gallons that month (null when the month nets to zero).
+
+    The share window runs over one depot-month's services, after the
+    aggregation, so it holds a handful of rows whatever the ledger size.
+    """
+    per = validated.groupBy("depot_code", F.trunc("sale_date", "month").alias("month"), "service_type").agg(
+        F.sum("quantity").alias("gallons"), F.count(F.lit(1)).alias("sales")
+    )
+    total = F.sum("gallons").over(Window.partitionBy("depot_code", "month"))
+    return per.withColumn("gallon_share", F.try_divide(F.col("gallons").cast("double"), total.cast("double")))
+
+
+def monthly_retention(sales: DataFrame, dates: DataFrame) -> DataFrame:
+    """Per month: customer keys buying, how many bought for the first time,
+    and how many of the previous month's buyers bought again.
+
+    Sales collapse to one row per key and month first; the first-month and
+    previous-month lookups are joins on (key, month), never windows over a
+    key's whole history of sales.
+    """
+    active = (
+        sales.groupBy("customer_key", "date_key")
+        .agg(F.count(F.lit(1)).alias("_n"))
+        .join(dates.select("date_key", "sale_date"), "date_key", "inner")
+        .select("customer_key", F.trunc("sale_date", "month").alias("month"))
+        .distinct()
+    )
+    first = active.groupBy("customer_key").agg(F.min("month").alias("first_month"))
+    previous = active.select("customer_key", F.add_months("month", 1).alias("month"), F.lit(True).alias("_prev"))
+    flagged = active.join(first, "customer_key", "inner").join(previous, ["customer_key", "month"], "left")
+    return flagged.groupBy("month").agg(
+        F.count(F.lit(1)).alias("active_customers"),
+        F.count_if(F.col("month") == F.col("first_month")).alias("new_customers"),
+        F.count_if(F.col("_prev").isNotNull()).alias("returning_customers"),
+    )

@@ -291,3 +291,10 @@ def upsert_conflicts(spark: SparkSession, root: str) -> DataFrame:
     from salesmart.operators.reports import upsert_conflicts as conflicts
 
     return conflicts(LedgerPlan.from_root(spark, root).fact, read_table(spark, root, "mart_sales"))
+
+
+def depot_service_mix(spark: SparkSession, root: str) -> DataFrame:
+    """Per depot and month, each service's gallons, sales and share of the depot's gallons."""
+    from salesmart.operators.reports import service_mix
+
+    return service_mix(LedgerPlan.from_root(spark, root).validated)

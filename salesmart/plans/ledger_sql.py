@@ -305,3 +305,14 @@ SELECT f.transaction_key, s.stored_rows,
   s.variants = 1 AND ({", ".join("CAST(f." + c + " AS " + ("BIGINT" if c == "date_key" else "VARCHAR" if c.endswith("_key") else "DOUBLE" if c == "liters_used" else "BIGINT") + ")" for c in preset.FACT_COLUMNS[1:])}) = s.one AS same_values
 FROM fact f JOIN stored s ON f.transaction_key = s.transaction_key"""
 )
+DEPOT_SERVICE_MIX_SQL = (
+    LEDGER_CTES
+    + """, mix AS (
+  SELECT depot_code, CAST(date_trunc('month', sale_date) AS DATE) AS month, service_type,
+    CAST(sum(quantity) AS BIGINT) AS gallons, count(*) AS sales
+  FROM validated GROUP BY 1, 2, 3
+)
+SELECT *, CASE WHEN sum(gallons) OVER (PARTITION BY depot_code, month) = 0 THEN NULL
+  ELSE CAST(gallons AS DOUBLE) / sum(gallons) OVER (PARTITION BY depot_code, month) END AS gallon_share
+FROM mix"""
+)

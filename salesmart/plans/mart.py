@@ -194,3 +194,9 @@ def weekday_demand_profile(spark: SparkSession, root: str) -> DataFrame:
     return T.weekday_profile(MartPlan.from_root(spark, root).filled)
 
 
+
+
+def customer_retention_monthly(spark: SparkSession, root: str) -> DataFrame:
+    """Per month, buying customer keys, first-time buyers and repeat buyers from the month before."""
+    m = MartPlan.from_root(spark, root)
+    return R.monthly_retention(m.sales, m.dates)

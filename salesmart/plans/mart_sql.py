@@ -156,3 +156,16 @@ SELECT CAST(isodow(ds) AS INTEGER) AS weekday, strftime(min(ds), '%A') AS day_na
   avg(y) AS mean_y, sum(open) / count(*) AS open_share
 FROM all_filled GROUP BY isodow(ds)"""
 )
+CUSTOMER_RETENTION_MONTHLY_SQL = (
+    MART_CTES
+    + """, active AS (
+  SELECT DISTINCT customer_key, CAST(date_trunc('month', sale_date) AS DATE) AS month FROM joined
+), firsts AS (
+  SELECT customer_key, min(month) AS first_month FROM active GROUP BY 1
+)
+SELECT a.month, count(*) AS active_customers, count(*) FILTER (WHERE a.month = f.first_month) AS new_customers,
+  count(*) FILTER (WHERE p.customer_key IS NOT NULL) AS returning_customers
+FROM active a JOIN firsts f ON a.customer_key = f.customer_key
+LEFT JOIN active p ON p.customer_key = a.customer_key AND CAST(p.month + INTERVAL 1 MONTH AS DATE) = a.month
+GROUP BY a.month"""
+)
