@@ -4,13 +4,14 @@ small tables and on the odd copy (nulls, repeated rows and keys)."""
 import pytest
 
 import oracle
-from salesmart.plans import ledger, ledger_sql, mart, mart_sql
+from salesmart.plans import ledger, ledger_sql, mart, mart_sql, refresh, refresh_sql
+from salesmart.streaming import ingest, ingest_sql
 
 PAIRS = [
     (module, name[: -len("_SQL")].lower(), getattr(sql_module, name))
-    for module, sql_module in ((ledger, ledger_sql), (mart, mart_sql))
+    for module, sql_module in ((ledger, ledger_sql), (mart, mart_sql), (refresh, refresh_sql), (ingest, ingest_sql))
     for name in dir(sql_module)
-    if name.endswith("_SQL") and not name.startswith("_")
+    if name.endswith("_SQL") and not name.startswith("_") and hasattr(module, name[: -len("_SQL")].lower())
 ]
 
 
