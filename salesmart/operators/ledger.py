@@ -28,7 +28,7 @@ from salesmart.functions.dates import day_month_year_date
 from salesmart.functions.money import decimal_number, rupiah, whole_number
 from salesmart.functions.text import default_blank, normalize_text, strip_edges
 
-ORDER_STRUCT_FIELDS = ("exported_at", "export_id", "row_num")
+ORDER_STRUCT_FIELDS = preset.LEDGER_ORDER
 
 
 def _position_col(field: str) -> str:

@@ -16,8 +16,6 @@ from salesmart import preset
 from salesmart.functions.dates import is_weekend, week_ending_sunday
 from salesmart.functions.numeric import zero_non_finite
 
-WEEK_COLUMNS = ("y", "closed_days", "open_days", "weekend_days")
-
 
 def _series_window(keys: list[str]) -> Window:
     w = Window.partitionBy(*keys) if keys else Window.partitionBy(F.lit(0))

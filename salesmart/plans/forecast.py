@@ -21,7 +21,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart import preset
 from salesmart.functions.numeric import restore_target, round_half_even
 from salesmart.operators import model as M
 from salesmart.operators import series as T
