@@ -87,14 +87,20 @@ def header_report(conformed_exports: DataFrame) -> DataFrame:
     )
 
 
-def conform_rows(rows: DataFrame, conformed_exports: DataFrame, fields: tuple[str, ...] = preset.FIELD_NAMES) -> DataFrame:
+def conform_rows(
+    rows: DataFrame,
+    conformed_exports: DataFrame,
+    fields: tuple[str, ...] = preset.FIELD_NAMES,
+    carry: tuple[str, ...] = (),
+) -> DataFrame:
     """Ten string fields per sheet row of an accepted export, by header position.
 
     A cell beyond the end of the row, or a null cell, is the empty string.
-    Rows of exports missing a required header yield nothing here.
+    Rows of exports missing a required header yield nothing here. ``carry``
+    names further export columns to pass on to every row.
     """
     exports = conformed_exports.filter("accepted").select(
-        "export_id", "depot_code", "exported_at", *[_position_col(f) for f in fields]
+        "export_id", "depot_code", "exported_at", *carry, *[_position_col(f) for f in fields]
     )
     joined = rows.select("export_id", "row_num", "cells").join(exports, "export_id", "inner")
     return joined.select(
@@ -102,6 +108,7 @@ def conform_rows(rows: DataFrame, conformed_exports: DataFrame, fields: tuple[st
         "row_num",
         "depot_code",
         "exported_at",
+        *carry,
         *[F.coalesce(F.try_element_at("cells", F.col(_position_col(f))), F.lit("")).alias(f) for f in fields],
     )
 
@@ -192,11 +199,6 @@ def rejected_exports(conformed_exports: DataFrame, typed: DataFrame) -> DataFram
     return missing.unionByName(bad_rows)
 
 
-def accepted_kept_rows(typed: DataFrame, rejected: DataFrame) -> DataFrame:
-    """Kept rows of exports that were not quarantined."""
-    return typed.filter("kept").join(rejected.select("export_id"), "export_id", "left_anti")
-
-
 def _ledger_order() -> Column:
     return F.struct(*[F.col(c) for c in ORDER_STRUCT_FIELDS])
 

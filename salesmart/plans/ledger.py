@@ -47,9 +47,23 @@ class LedgerPlan:
     def rejected(self) -> DataFrame:
         return L.rejected_exports(self.conformed_exports, self.typed)
 
+    @cached_property
+    def accepted_exports(self) -> DataFrame:
+        """Conformed exports that were not quarantined."""
+        return self.conformed_exports.join(self.rejected.select("export_id"), "export_id", "left_anti")
+
+    @cached_property
+    def accepted(self) -> DataFrame:
+        """Typed rows of the accepted exports.
+
+        The quarantine is applied to the small exports table, so it rides on
+        the conforming join rather than costing a join over the rows.
+        """
+        return L.type_rows(L.conform_rows(self.rows, self.accepted_exports))
+
     @cached_property
     def kept(self) -> DataFrame:
-        return L.accepted_kept_rows(self.typed, self.rejected)
+        return self.accepted.filter("kept")
 
     @cached_property
     def validated(self) -> DataFrame:
@@ -195,7 +209,7 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     from salesmart.operators.quality import stage_counts
 
     p = LedgerPlan.from_root(spark, root)
-    accepted = p.typed.join(p.rejected.select("export_id"), "export_id", "left_anti")
+    accepted = p.accepted
     stages = {
         "exports": p.exports,
         "rejected_exports": p.rejected,
@@ -215,9 +229,7 @@ def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
 def customer_name_variants(spark: SparkSession, root: str) -> DataFrame:
     """Names typed in more than one way that normalise to the same name."""
     p = LedgerPlan.from_root(spark, root)
-    rows = p.conformed.join(p.rejected.select("export_id"), "export_id", "left_anti").filter(
-        L.is_kept(F.col("sale_date"), F.col("customer_name"))
-    )
+    rows = p.kept
     from salesmart.operators.reports import spelling_variants
 
     return spelling_variants(rows, "customer_name")

@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 from salesmart import preset
 from salesmart.operators import quality as Q
 from salesmart.operators import star as S
+from salesmart.operators import ledger as L
 from salesmart.operators.ledger import is_kept
 from salesmart.plans.ledger import LedgerPlan
 from salesmart.session import fresh_dir
@@ -74,7 +75,10 @@ class BuiltStar:
     def stage_counts(self) -> DataFrame:
         """Rows at each stage; the conformed, accepted and kept counts come from one pass."""
         p = self.plan
-        flags = p.typed.join(p.rejected.select("export_id", F.lit(True).alias("_rejected")), "export_id", "left")
+        flagged_exports = p.conformed_exports.join(
+            p.rejected.select("export_id", F.lit(True).alias("_rejected")), "export_id", "left"
+        )
+        flags = L.conform_rows(p.rows, flagged_exports, carry=("_rejected",))
         accepted = F.col("_rejected").isNull()
         kept = accepted & is_kept(F.col("sale_date"), F.col("customer_name"))
         passes = flags.agg(
@@ -129,8 +133,7 @@ def _publish(store: TableStore, run_id: str, tables: dict[str, DataFrame]) -> di
 
 
 def _require_usable_export(plan: LedgerPlan) -> None:
-    usable = plan.conformed_exports.filter("accepted").join(plan.rejected.select("export_id"), "export_id", "left_anti")
-    Q.require_rows(usable, "the set of loadable exports")
+    Q.require_rows(plan.accepted_exports.filter("accepted"), "the set of loadable exports")
 
 
 def refresh_mart_tables(spark: SparkSession, source_root: str, target_root: str, run_id: str | None = None) -> DataFrame:
