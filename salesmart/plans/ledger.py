@@ -16,6 +16,7 @@ from salesmart import preset
 from salesmart.operators import ledger as L
 from salesmart.operators import star as S
 from salesmart.operators.quality import null_profile
+from salesmart.session import spread_small_input
 from salesmart.sources.tables import read_table
 
 
@@ -29,7 +30,8 @@ class LedgerPlan:
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, **kwargs) -> "LedgerPlan":
-        return cls(read_table(spark, root, "sheet_exports"), read_table(spark, root, "sheet_rows"), **kwargs)
+        rows = spread_small_input(read_table(spark, root, "sheet_rows"))
+        return cls(read_table(spark, root, "sheet_exports"), rows, **kwargs)
 
     @cached_property
     def conformed_exports(self) -> DataFrame:
