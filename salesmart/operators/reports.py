@@ -7,7 +7,7 @@ passes through the driver.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from salesmart import preset
@@ -167,7 +167,7 @@ def ledger_total_mismatches(validated: DataFrame) -> DataFrame:
     )
 
 
-def utc_date(ts) -> "F.Column":
+def utc_date(ts: Column) -> Column:
     """The UTC calendar date of a timestamp, whatever the session time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(ts) / 86400).cast("int"))
 

@@ -146,3 +146,11 @@ def test_single_series_without_keys(spark):
     report = forecast_series(weekly, []).toPandas()
     assert len(report) == 68 and (report.status == "ok").all()
     assert not math.isnan(report.mae.iloc[0])
+
+
+def test_shortest_fittable_single_series(spark):
+    # Three weeks: the backtest model sees two weeks and has no changepoints.
+    weekly = spark_frame(spark, synthetic(weeks=3), "x").drop("series")
+    report = forecast_series(weekly, []).toPandas()
+    assert len(report) == 11 and (report.status == "ok").all()
+    assert report.forecast.notna().all() and report.mae.notna().all()
