@@ -45,12 +45,21 @@ class _Powers:
         return cls.up[:n], cls.down[:n]
 
 
-def word_hashes(text: str) -> np.ndarray:
-    """One hash for each word of the text, in order."""
+@lru_cache(maxsize=1)
+def _spaces() -> np.ndarray:
+    return np.array([chr(c).isspace() for c in range(0x110000)])
+
+
+def word_hashes(text: str, signs: bool = False) -> np.ndarray:
+    """One hash for each word of the text, in order; with ``signs``, also for each run of other visible characters."""
     codes = np.frombuffer(text.lower().encode("utf-32-le", "surrogatepass"), np.uint32)
-    inside = np.concatenate(([False], _word_characters()[codes], [False]))
-    edges = np.flatnonzero(inside[1:] != inside[:-1])
-    starts, ends = edges[::2], edges[1::2]
+    kind = _word_characters()[codes].astype(np.int8)
+    if signs:
+        kind += 2 * ~(_spaces()[codes] | (kind > 0))
+    kind = np.concatenate(([0], kind, [0]))
+    edges = np.flatnonzero(kind[1:] != kind[:-1])
+    inside = kind[edges[:-1] + 1] > 0
+    starts, ends = edges[:-1][inside], edges[1:][inside]
     if not len(starts):
         return np.empty(0, np.uint64)
     up, down = _Powers.get(len(codes))
