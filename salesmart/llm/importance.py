@@ -95,24 +95,24 @@ def kth_largest(values: DataFrame, column: str, k: int, few: int = 10_000) -> fl
             k -= row["count"]
 
 
-def select_documents(
-    docs: DataFrame, target_ids: DataFrame, k: int | None = None, margin: float = 5.0, seed: int = 1
-) -> tuple[Column | None, DataFrame]:
+def draw_key(spark: SparkSession, ratios: np.ndarray, seed: int = 1) -> Column:
+    """The log weight of a row's ``text``, with the Gumbel noise of its ``doc_id``."""
+    return log_weight(spark, ratios)("text") + gumbel("doc_id", seed)
+
+
+def draw_documents(docs: DataFrame, ratios: np.ndarray, k: int | None = None, margin: float = 5.0, seed: int = 1) -> tuple[float, DataFrame]:
     """Draw the ``k`` documents that look most like the target texts.
 
-    Returns a condition on ``docs`` that holds for the drawn rows, and the
-    weights (``doc_id``, ``log_weight``, ``draw``) of all rows. ``k`` defaults
+    Returns the smallest key drawn, and ``(doc_id, log_weight, draw)`` for all
+    rows; those with a ``draw`` of at least that key are drawn. ``k`` defaults
     to the number of documents with a log weight above ``-margin``, which
     rejects those e**margin times likelier to be raw than target text. Rows
     that tie for the last place are all drawn. Null and empty texts weigh 1;
-    repeated rows share one draw. Without rows the condition is None.
+    repeated rows share one draw. From no rows, none are drawn.
     """
-    weigh = log_weight(docs.sparkSession, learn_ratios(docs, target_ids))
-    drawn = weigh("text") + gumbel("doc_id", seed)
+    weigh = log_weight(docs.sparkSession, ratios)
     scored = docs.select("doc_id", weigh("text").alias("log_weight")).withColumn("draw", F.col("log_weight") + gumbel("doc_id", seed))
     scored = written(scored, "weights")
     if k is None:
         k = scored.where(F.col("log_weight") > -margin).count()
-    if not k or scored.isEmpty():
-        return None, scored
-    return drawn >= kth_largest(scored, "draw", k), scored
+    return kth_largest(scored, "draw", k) if k and not scored.isEmpty() else float("inf"), scored

@@ -14,7 +14,6 @@ token carries the end mark.
 from __future__ import annotations
 
 import json
-import os
 import re
 import unicodedata
 from collections.abc import Iterable, Iterator
@@ -187,7 +186,3 @@ def encoding_digests(docs: DataFrame, vocabulary_path: str) -> DataFrame:
 
     return map_columns(docs, ["doc_id", "text"], run, "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string")
 
-
-def default_vocabulary(name: str) -> str:
-    """A file of the folder that TOKENIZER_DIR names."""
-    return os.path.join(os.environ["TOKENIZER_DIR"], name)
