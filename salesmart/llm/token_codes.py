@@ -155,7 +155,10 @@ class ChunkEncoder:
         codes = list(map(self.known.get, chunks))
         if None in codes:
             if len(self.known) > KEPT_CHUNKS:
-                self.known.clear()
+                # Frequent runs are seen early, so the later half goes.
+                for chunk in [*self.known][KEPT_CHUNKS // 2 :]:
+                    del self.known[chunk]
+                codes = list(map(self.known.get, chunks))
             new = list({c for c, code in zip(chunks, codes) if code is None})
             for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
                 ids = found.ids
@@ -227,12 +230,13 @@ def read_token_files(files: DataFrame) -> DataFrame:
     def run(source: Iterable[tuple]) -> Iterator[tuple]:
         for path, first in source:
             doc_ids, ends, codes = read_codes(path)
-            start = 0
+            start, ids = 0, codes.slice(0, len(codes)).astype("<u4")
             for doc_id, stop in zip(doc_ids, ends.tolist()):
-                yield doc_id, first + start, stop - start, zlib.crc32(codes.slice(start, stop).astype("<u4").tobytes())
+                yield doc_id, first + start, stop - start, zlib.crc32(ids[start:stop])
                 start = stop
 
-    return map_columns(files, ["path", "first"], run, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    spread = files.repartition(max(1, files.count()))
+    return map_columns(spread, ["path", "first"], run, "doc_id long, start long, n_tokens long, ids_crc32 long")
 
 
 def token_file_index(docs: DataFrame, vocabulary_path: str) -> DataFrame:
