@@ -90,13 +90,15 @@ def hash_family(count: int, seed: int = 1) -> tuple[np.ndarray, np.ndarray]:
 
 
 def minhash(values: np.ndarray, family: tuple[np.ndarray, np.ndarray]) -> np.ndarray:
-    """The smallest permuted value under each permutation of the family."""
-    factors, offsets = family
-    least = np.full(len(factors), np.iinfo(np.uint64).max, np.uint64)
-    for at in range(0, len(values), 4096):
-        block = values[at : at + 4096]
-        least = np.minimum(least, (block[:, None] * factors + offsets).min(axis=0))
-    return least
+    """The smallest permuted value under each permutation of the family, in 32 bits."""
+    factors, offsets = (part.astype(np.uint32) for part in family)
+    short = (values >> np.uint64(32)).astype(np.uint32)
+    least = np.full(len(factors), np.iinfo(np.uint32).max, np.uint32)
+    for at in range(0, len(short), 256):
+        block = factors[:, None] * short[at : at + 256]
+        block += offsets[:, None]
+        least = np.minimum(least, block.min(axis=1))
+    return least.astype(np.uint64)
 
 
 def choose_bands(similarity: float, recall: float, most: int = 400) -> tuple[int, int]:
