@@ -4,7 +4,8 @@ Jobs:
   land-csv CSV_FOLDER SOURCE               write CSV worksheet exports as landing tables
   refresh-mart SOURCE TARGET               full refresh of the star schema
   refresh-incremental SOURCE MART TARGET   merge the ledger into the stored mart
-  refresh-forecast MART TARGET             forecast the all-sales series of a mart folder
+  refresh-forecast MART TARGET             forecast the all-sales series of a mart folder, or of
+                                           what refresh-mart published there
   scheduled SOURCE MART TARGET             merge, then forecast from the merged mart
 
 SOURCE holds sheet_exports and sheet_rows, MART the mart_* tables, TARGET the
@@ -28,11 +29,11 @@ def main(argv: list[str] | None = None) -> int:
     sub.add_parser("refresh-forecast").add_argument("paths", nargs=2)
     sub.add_parser("scheduled").add_argument("paths", nargs=3)
     args = parser.parse_args(argv)
-    logging.basicConfig(level=logging.INFO, format="%(asctime)s | %(levelname)s | %(message)s")
 
     from salesmart.session import build_session
 
     spark = build_session()
+    logging.basicConfig(level="INFO", format=f"{args.job} {spark.sparkContext.applicationId} %(levelname)s: %(message)s")
     try:
         from salesmart.plans import forecast, mart, refresh
         from salesmart.sources.store import TableStore
@@ -49,7 +50,9 @@ def main(argv: list[str] | None = None) -> int:
         elif args.job == "refresh-incremental":
             out = refresh.refresh_mart_incremental_tables(spark, *args.paths)
         elif args.job == "refresh-forecast":
-            weekly = mart.MartPlan.from_root(spark, args.paths[0]).weekly
+            published = TableStore(spark, args.paths[0])
+            plan = mart.MartPlan.from_store(published) if published.has("fact_sales") else mart.MartPlan.from_root(spark, args.paths[0])
+            weekly = plan.weekly
             out = forecast.refresh_forecast_tables(weekly, TableStore(spark, args.paths[1]))
         else:
             out = refresh.refresh_mart_and_forecast_tables(spark, *args.paths)

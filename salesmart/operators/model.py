@@ -221,12 +221,16 @@ MODEL_FIELDS = [
 def _fit_group(keys: list[str], regressors: list[str], settings: ModelSettings):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_day")
-        res = fit_series(
-            pdf["_day"].to_numpy(dtype=float),
-            pdf["y"].to_numpy(dtype=float),
-            pdf[regressors].to_numpy(dtype=float),
-            settings,
-        )
+        try:
+            res = fit_series(
+                pdf["_day"].to_numpy(dtype=float),
+                pdf["y"].to_numpy(dtype=float),
+                pdf[regressors].to_numpy(dtype=float),
+                settings,
+            )
+        except (ArithmeticError, ValueError, np.linalg.LinAlgError):
+            # No model row: this series gets null forecasts and the others go on.
+            return pd.DataFrame(columns=[*keys, *(field.name for field in MODEL_FIELDS)])
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(res)
         row["start_day"] = row.pop("start")

@@ -187,12 +187,14 @@ def late_ledger_rows(validated: DataFrame, late_after_days: int = preset.LATE_AF
 def upsert_conflicts(new_fact: DataFrame, stored: DataFrame) -> DataFrame:
     """New sales whose key is already stored, and whether every stored row equals it.
 
-    Stored rows are first reduced to their distinct values per key and then
+    Stored rows whose key is not in the ledger are left out first. The rest
+    are reduced to their distinct values per key and then
     to one row per key (row count, number of distinct value sets, one of
     them), so a key repeated many times in storage joins as one row.
     """
     cols = list(preset.FACT_COLUMNS)
-    stored_rows = stored.select(*[F.col(c).cast(new_fact.schema[c].dataType).alias(c) for c in cols])
+    wanted = stored.join(new_fact.select("transaction_key"), "transaction_key", "left_semi")
+    stored_rows = wanted.select(*[F.col(c).cast(new_fact.schema[c].dataType).alias(c) for c in cols])
     per_key = stored_rows.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
     per_tkey = per_key.groupBy("transaction_key").agg(
         F.sum("_n").alias("stored_rows"),

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import quality as Q
 from salesmart.operators import reports as R
 from salesmart.operators import series as T
+from salesmart.sources.store import TableStore
 from salesmart.sources.tables import read_table
 
 SEGMENT_KEYS = ["customer_type", "service_key"]
@@ -32,6 +33,11 @@ class MartPlan:
     def from_root(cls, spark: SparkSession, root: str) -> "MartPlan":
         return cls(*(read_table(spark, root, t) for t in ("mart_sales", "mart_customers", "mart_services", "mart_dates")))
 
+    @classmethod
+    def from_store(cls, store: TableStore) -> "MartPlan":
+        """The mart that a refresh published; fails if none was."""
+        return cls(*(store.read(t) for t in ("fact_sales", "dim_customer", "dim_service", "dim_date")))
+
     # -- all-sales series ---------------------------------------------------
     @cached_property
     def daily(self) -> DataFrame:

@@ -25,7 +25,9 @@ from salesmart.operators import quality as Q
 from salesmart.operators import star as S
 from salesmart.operators import ledger as L
 from salesmart.operators.ledger import is_kept
+from salesmart.plans import forecast
 from salesmart.plans.ledger import LedgerPlan
+from salesmart.plans.mart import MartPlan
 from salesmart.session import fresh_dir
 from salesmart.sources.store import TableStore, new_run_id
 from salesmart.sources.tables import read_table
@@ -263,3 +265,14 @@ def refresh_mart_and_forecast(spark: SparkSession, root: str) -> DataFrame:
     from salesmart.session import fresh_dir
 
     return refresh_mart_and_forecast_tables(spark, root, root, fresh_dir(spark, "mart"))
+
+
+def forecast_from_published_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Refresh the mart from the ledger, then forecast from the tables it published.
+
+    The two steps share only stored tables, as two programs would.
+    """
+    target = fresh_dir(spark, "published")
+    refresh_mart_tables(spark, root, target)
+    store = TableStore(spark, target)
+    return forecast.refresh_forecast_tables(MartPlan.from_store(store).weekly, store)

@@ -68,17 +68,3 @@ def materialize(df: DataFrame) -> DataFrame:
         return df.checkpoint(eager=True)
     finally:
         df.unpersist()
-
-
-def spread_small_input(df: DataFrame) -> DataFrame:
-    """Round-robin an input that scans into fewer partitions than there are cores.
-
-    A small table stored as one Parquet row group is read by a single task,
-    which would then parse every row and pre-aggregate alone. Large inputs
-    scan into many splits and are returned unchanged, so no shuffle is added
-    where the data is big. Only planning runs for the check, no job.
-    """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
-        return df
-    return df.repartition(slots)

@@ -2,17 +2,19 @@
 
 A Spark overwrite of a folder deletes the old files before the new ones are
 complete, so a failed job leaves an empty table. Here every write goes to a
-new version folder, ``{root}/{table}/v={run_id}``, and a commit creates one
-small manifest, ``{root}/_commits/{run_id}.json``, naming the current version
-of every table. Readers follow the newest manifest. A run that fails before
-its commit therefore leaves the previous tables in place, and all tables of
-one run become visible at once. Creating one file is atomic on HDFS and on
-object stores, which is all the commit relies on.
+new version folder, ``{root}/{table}/v={run_id}``, and a commit adds one small
+manifest, ``{root}/_commits/{number}.json``, naming the current version of every
+table. Readers follow the manifest with the highest number. A run that fails
+before its commit therefore leaves the previous tables in place, and all tables
+of one run become visible at once. A manifest is written under another name and
+then renamed, so a stopped run leaves no half manifest; if another run took the
+number first, the commit merges with that run's tables and takes the next.
 """
 
 from __future__ import annotations
 
 import json
+import re
 import time
 import uuid
 
@@ -47,13 +49,13 @@ class TableStore:
         if not self._fs.exists(path):
             return []
         names = [s.getPath().getName() for s in self._fs.listStatus(path)]
-        return sorted(n for n in names if n.endswith(".json"))
+        return sorted(n for n in names if re.fullmatch(r"\d{12}\.json", n))
 
     def manifest(self) -> dict:
         """The newest committed manifest, or an empty one."""
         names = self._manifest_names()
         if not names:
-            return {"run_id": None, "tables": {}, "partitioned": {}}
+            return {"number": 0, "run_id": None, "tables": {}, "partitioned": {}}
         stream = self._fs.open(self._Path(f"{self.root}/{COMMITS}/{names[-1]}"))
         try:
             reader = self.spark.sparkContext._jvm.java.io.BufferedReader(
@@ -143,12 +145,19 @@ class TableStore:
         at its version, and cleared values (replaced by no rows) leave the
         table. Other partitions keep their earlier versions.
         """
-        current = self.manifest()
+        while True:
+            current = self.manifest()
+            manifest = self._merged(current, run_id, tables, partitioned or {})
+            if self._publish(manifest):
+                return manifest
+
+    def _merged(self, current: dict, run_id: str, tables: list[str], partitioned: dict) -> dict:
+        """The manifest that follows ``current`` once this run's versions replace theirs."""
         merged = dict(current["tables"])
         for table in tables:
             merged[table] = f"{table}/v={run_id}"
         parts = {k: dict(v, partitions=dict(v["partitions"])) for k, v in current["partitioned"].items()}
-        for table, (column, schema, written, cleared) in (partitioned or {}).items():
+        for table, (column, schema, written, cleared) in partitioned.items():
             entry = parts.setdefault(table, {"column": column, "partitions": {}})
             entry["schema"] = schema.json()
             entry["column"] = column
@@ -156,14 +165,21 @@ class TableStore:
                 entry["partitions"].pop(value, None)
             for value in written:
                 entry["partitions"][value] = f"{table}/v={run_id}"
-        manifest = {"run_id": run_id, "parent": current["run_id"], "tables": merged, "partitioned": parts}
-        data = json.dumps(manifest, sort_keys=True).encode("utf-8")
-        out = self._fs.create(self._Path(f"{self.root}/{COMMITS}/{run_id}.json"), False)
+        return {"number": current["number"] + 1, "run_id": run_id, "parent": current["run_id"], "tables": merged, "partitioned": parts}
+
+    def _publish(self, manifest: dict) -> bool:
+        """Put a manifest under its number; False if that is taken."""
+        final = self._Path(f"{self.root}/{COMMITS}/{manifest['number']:012d}.json")
+        draft = self._Path(f"{self.root}/{COMMITS}/{uuid.uuid4().hex}.draft")
         try:
-            out.write(bytearray(data))
+            out = self._fs.create(draft, False)
+            try:
+                out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
+            finally:
+                out.close()
+            return not self._fs.exists(final) and self._fs.rename(draft, final)
         finally:
-            out.close()
-        return manifest
+            self._fs.delete(draft, False)
 
     def discard(self, run_id: str) -> None:
         """Remove the uncommitted version folders this object wrote for ``run_id``."""

@@ -22,14 +22,13 @@ from pyspark.sql import types as T
 
 from salesmart.sources.tables import SCHEMAS
 
-MAX_COLUMNS = 64
+FIRST_WIDTH = 64
 
 
 def read_worksheet_csv(
     spark: SparkSession,
     paths: str | list[str],
     worksheet: str = "Data Input",
-    max_columns: int = MAX_COLUMNS,
     encoding: str = "UTF-8",
 ) -> tuple[DataFrame, DataFrame]:
     """Read CSV worksheet exports into ``(sheet_exports, sheet_rows)``.
@@ -39,18 +38,14 @@ def read_worksheet_csv(
     file's modification time, and ``row_num`` the spreadsheet row number (the
     header is row 1). Cells beyond the last non-empty one are dropped, as a
     sheet exporter drops trailing blank cells, and wholly blank records are
-    skipped.
+    skipped. Every column that holds a cell is read, however many there are.
     """
-    schema = T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(max_columns)])
+    max_columns = FIRST_WIDTH
+    # One column more is read than is kept: a cell in it means that the files are wider.
+    while not _cells(spark, paths, max_columns + 1, encoding).where(F.col(f"c{max_columns}").isNotNull()).isEmpty():
+        max_columns *= 2
     raw = (
-        spark.read.schema(schema)
-        .option("header", False)
-        .option("multiLine", True)
-        .option("quote", "\"")
-        .option("escape", "\"")
-        .option("encoding", encoding)
-        .option("mode", "PERMISSIVE")
-        .csv(paths)
+        _cells(spark, paths, max_columns, encoding)
         .select(
             F.col("_metadata.file_path").alias("file_path"),
             F.col("_metadata.file_name").alias("file_name"),
@@ -87,5 +82,19 @@ def read_worksheet_csv(
     return _declared(exports, "sheet_exports"), _declared(rows, "sheet_rows")
 
 
+def _cells(spark: SparkSession, paths: str | list[str], width: int, encoding: str) -> DataFrame:
+    """The first ``width`` cells of every record, as columns ``c0``, ``c1`` and so on."""
+    return (
+        spark.read.schema(T.StructType([T.StructField(f"c{i}", T.StringType(), True) for i in range(width)]))
+        .option("header", False)
+        .option("multiLine", True)
+        .option("quote", "\"")
+        .option("escape", "\"")
+        .option("encoding", encoding)
+        .option("mode", "PERMISSIVE")
+        .csv(paths)
+    )
+
+
 def _declared(df: DataFrame, name: str) -> DataFrame:
     return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in SCHEMAS[name].fields])

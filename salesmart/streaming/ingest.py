@@ -21,6 +21,9 @@ handled by ``foreachBatch``:
 4. one manifest commit publishes the new partitions and the quarantine list
    together.
 
+Rows whose export has no header row yet wait beside the landing tables and are
+taken up once it is there, at the latest after the last batch of a run.
+
 Late rows, copies arriving in a resent export, rows that shift the sequence
 numbers of earlier sales and bad rows that quarantine an export already
 partly loaded are therefore all accounted for, and each batch costs work in
@@ -37,6 +40,7 @@ from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from salesmart import preset
 from salesmart.operators import ledger as L
@@ -49,6 +53,10 @@ DATE_PART = "ds_part"
 # Partition values look like ``d20250701``: not a date or a number, so
 # partition discovery keeps them as strings.
 DATE_PART_FORMAT = "'d'yyyyMMdd"
+# Landing name of rows taken up after a run's last batch. A later run lands them again under it.
+AFTER_LAST = 10**12 - 1
+# Files that each sale date's rows are spread over in a batch, at most.
+FILES_PER_DATE = 4
 TYPED_COLUMNS = ["export_id", "row_num", "depot_code", "exported_at", *preset.FIELD_NAMES]
 
 
@@ -85,8 +93,24 @@ class LedgerStream:
         base = f"{self.state_root}/{name}"
         return base if batch_id is None else f"{base}/batch={batch_id:012d}"
 
+    def waiting(self, batch_id: int) -> DataFrame:
+        """Rows that landed before their export's header row, whose header is known now and that no other batch took up."""
+        path = self.store._Path(self._path("waiting"))
+        schema = T.StructType([*SCHEMAS["sheet_rows"].fields, T.StructField("batch", T.LongType())])
+        if not self.store._fs.exists(path):
+            return self.spark.createDataFrame([], SCHEMAS["sheet_rows"])
+        rows = self.spark.read.schema(schema).parquet(self._path("waiting")).drop("batch")
+        taken = self.spark.read.schema("export_id long, batch long").parquet(self._path("taken_up")).where(F.col("batch") != batch_id)
+        known = rows.join(self.conformed_exports.select("export_id"), "export_id", "left_semi")
+        return known.join(taken.select("export_id"), "export_id", "left_anti").select(*SCHEMAS["sheet_rows"].names)
+
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """Write the batch's typed kept rows and per-export flags; return the affected dates."""
+        late = self.waiting(batch_id)
+        late.select("export_id").distinct().write.mode("overwrite").parquet(self._path("taken_up", batch_id))
+        unknown = batch.join(self.conformed_exports.select("export_id"), "export_id", "left_anti")
+        unknown.select(*SCHEMAS["sheet_rows"].names).write.mode("overwrite").parquet(self._path("waiting", batch_id))
+        batch = batch.unionByName(late)
         typed = L.type_rows(L.conform_rows(batch, self.conformed_exports)).filter("kept")
         any_bad = reduce(lambda a, b: a | b, [F.col(r) for r in L.BAD_REASONS])
         flags = typed.withColumn("_bad", any_bad).groupBy("export_id").agg(
@@ -97,7 +121,9 @@ class LedgerStream:
         good = typed.filter(F.col("t_sale_date").isNotNull()).select(
             *TYPED_COLUMNS, F.date_format("t_sale_date", DATE_PART_FORMAT).alias(DATE_PART)
         )
-        good.write.mode("overwrite").partitionBy(DATE_PART).parquet(self._path("typed", batch_id))
+        self.typed_schema = good.schema
+        spread = good.repartition(DATE_PART, F.pmod(F.xxhash64("export_id", "row_num"), F.lit(FILES_PER_DATE)))
+        spread.write.mode("overwrite").partitionBy(DATE_PART).parquet(self._path("typed", batch_id))
         flags.write.mode("overwrite").parquet(self._path("export_flags", batch_id))
         good.select("export_id", DATE_PART).distinct().write.mode("overwrite").parquet(self._path("export_dates", batch_id))
         return self.spark.read.parquet(self._path("export_dates", batch_id)).select(DATE_PART).distinct()
@@ -141,7 +167,7 @@ class LedgerStream:
                     export_dates.join(newly, "export_id", "left_semi").select(DATE_PART)
                 ).distinct()
                 dates = sorted(r[DATE_PART] for r in affected.collect())
-                typed = self.spark.read.parquet(self._path("typed")).filter(F.col(DATE_PART).isin(dates))
+                typed = self.spark.read.schema(self.typed_schema).parquet(self._path("typed")).filter(F.col(DATE_PART).isin(dates))
                 kept = typed.join(rejected.select("export_id"), "export_id", "left_anti")
                 updates = {}
                 for name, build in outputs.items():
@@ -161,6 +187,8 @@ class LedgerStream:
             .start()
         )
         query.awaitTermination()
+        if not self.waiting(AFTER_LAST).isEmpty():
+            on_batch(self.spark.createDataFrame([], SCHEMAS["sheet_rows"]), AFTER_LAST)
 
 
 def ingest_ledger(spark: SparkSession, exports: DataFrame, rows: DataFrame, state_root: str) -> DataFrame:

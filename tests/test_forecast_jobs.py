@@ -38,3 +38,37 @@ def test_single_series_backtest_and_rerun(spark):
     a = sorted(tuple(r) for r in forecast.forecast_report(spark, root).collect())
     b = sorted(tuple(r) for r in forecast.forecast_report(spark, root).collect())
     assert a == b
+
+
+def test_forecast_reads_only_the_published_mart(spark, workdir):
+    from salesmart.plans.ledger import ledger_weekly_features
+    from salesmart.plans.mart import MartPlan
+    from salesmart.plans.refresh import forecast_from_published_mart
+    from salesmart.sources.store import TableStore
+
+    with pytest.raises(KeyError):
+        MartPlan.from_store(TableStore(spark, workdir))
+    root = oracle.data_root("sf0.001")
+    report = {r.week: r for r in forecast_from_published_mart(spark, root).collect()}
+    weekly = {r.ds: r.y for r in ledger_weekly_features(spark, root).collect()}
+    assert len(report) == len(weekly) + 8
+    assert {w: r.actual for w, r in report.items() if r.actual is not None} == weekly
+
+
+def test_one_failing_fit_leaves_the_others(spark, monkeypatch):
+    import pandas as pd
+
+    from salesmart.operators import model
+
+    fit = model.fit_series
+
+    def fails_for_one(days, y, regs, settings):
+        if y[0] == 7:
+            raise ValueError("singular")
+        return fit(days, y, regs, settings)
+
+    monkeypatch.setattr(model, "fit_series", fails_for_one)
+    run = model._fit_group(["k"], ["lag_1"], model.DEFAULT_SETTINGS)
+    frames = [pd.DataFrame({"k": k, "_day": range(0, 210, 7), "y": [float(k)] * 30, "lag_1": 0.0}) for k in (7, 8)]
+    assert [len(run(f)) for f in frames] == [0, 1]
+    assert list(run(frames[0]).columns)[0] == "k"

@@ -41,3 +41,21 @@ def test_restarted_stream_matches_batch(spark, workdir):
     oracle.assert_same(fact, ledger_sql.BUILD_FACT_SALES_SQL, root)
     daily = stream_daily_totals(spark, exports, sheet_row_stream(spark, f"{workdir}/incoming"), f"{workdir}/daily")
     oracle.assert_same(daily, ledger_sql.LEDGER_DAILY_DEMAND_SQL, root)
+
+
+def test_rows_before_their_header_count_in_the_end(spark, workdir):
+    import os
+
+    root = oracle.data_root("sf0.001")
+    os.makedirs(f"{workdir}/incoming")
+    parts = split_rows(spark, root, workdir, 2)
+    exports = read_table(spark, root, "sheet_exports")
+    state = f"{workdir}/state"
+    land(spark, parts[0], workdir, "a")
+    # No header row is known yet, so the first batch lands nothing.
+    first = ingest_ledger(spark, exports.limit(0), sheet_row_stream(spark, f"{workdir}/incoming"), state)
+    assert first.isEmpty()
+    land(spark, parts[1], workdir, "b")
+    ingest_ledger(spark, exports.where("export_id % 2 = 0"), sheet_row_stream(spark, f"{workdir}/incoming"), state)
+    fact = ingest_ledger(spark, exports, sheet_row_stream(spark, f"{workdir}/incoming"), state)
+    oracle.assert_same(fact, ledger_sql.BUILD_FACT_SALES_SQL, root)

@@ -36,3 +36,12 @@ def test_csv_exports_round_trip(spark, workdir):
     plan = LedgerPlan(exports, rows)
     # The second file repeats the first row, a copy across exports.
     assert plan.fact.count() == 6
+
+
+def test_wide_export_keeps_every_column(spark, workdir):
+    os.makedirs(f"{workdir}/in")
+    extra = [f"Catatan {i}" for i in range(140)]
+    write_csv(f"{workdir}/in/dp00003_2026-01.csv", extra + HEADERS, [["x"] * 140 + r for r in ROWS])
+    exports, rows = read_worksheet_csv(spark, f"{workdir}/in")
+    assert exports.first().headers == extra + HEADERS
+    assert LedgerPlan(exports, rows).fact.count() == 6
