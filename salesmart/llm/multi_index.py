@@ -138,7 +138,8 @@ def nearest_neighbours(
     Vectors that are null, zero, of another length than most, or that hold a
     null or non-finite component take no part, nor do rows without an id. Of
     equal vectors only the ``count + 1`` smallest ids are compared, as no
-    other can be among the nearest. Repeated rows count once.
+    other can be among the nearest. Repeated rows
+    count once, and so do queries that repeat an id.
     """
     usual = vectors.where("size(embedding) > 0").groupBy(F.size("embedding").alias("n")).count().orderBy(F.desc("count"), "n").first()
     schema = "query_id long, rank int, vec_id long, score double"
@@ -169,7 +170,7 @@ def nearest_neighbours(
     index = written(index, "multi-index")
     for row in index.groupBy("cell").count().collect():
         made.held[row["cell"]] = row["count"]
-    asked = queries.where(sound).select("vec_id", "embedding")
+    asked = queries.where(sound).select("vec_id", "embedding").dropDuplicates(["vec_id"])
     trial = [tuple(r) for r in asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(trials).collect()]
     visit = _needed_visits(index, made, trial, count, recall)
 
