@@ -30,7 +30,7 @@ SPACE = r"\t-\r \x85\xa0  -     　"
 WORD = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+"
 END = "</w>"
 NEVER = 1 << 60
-KEPT_WORDS = 600_000
+KEPT_WORDS = 300_000
 
 
 def byte_characters() -> str:
@@ -104,7 +104,7 @@ class PrefixEncoder:
     def _fit(self, left: str, right: str) -> bool:
         key = left, right
         if key not in self.fits:
-            if len(self.fits) > 4 * KEPT_WORDS:
+            if len(self.fits) > 2 * KEPT_WORDS:
                 self.fits.clear()
             self.fits[key] = self._meeting(left, right) is None
         return self.fits[key]
@@ -131,7 +131,9 @@ class PrefixEncoder:
         entry = b"".join(self.ids[t].to_bytes(4, "little") for t in tokens), " ".join(tokens).replace("\t", END)
         if len(chunk) <= 64:
             if len(self.known) >= KEPT_WORDS:
-                self.known.clear()
+                # Frequent words are seen early, so the later half goes.
+                for word in [*self.known][KEPT_WORDS // 2 :]:
+                    del self.known[word]
             self.known[chunk] = entry
         return entry
 
