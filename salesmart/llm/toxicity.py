@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import map_columns
+from salesmart.llm.files import written
 from salesmart.llm.shingles import mix
 
 BUCKETS = 1 << 20
@@ -54,12 +55,14 @@ def _log_ratios(labelled: DataFrame, least_z: float) -> tuple[np.ndarray, int, i
         for text, toxic in source:
             sums[int(toxic > 0), np.unique(features(text))] += 1
             texts[int(toxic > 0)] += 1
-        yield -1, *texts
-        for at in np.flatnonzero(sums.any(axis=0)).tolist():
-            yield at, int(sums[0, at]), int(sums[1, at])
-
-    sums = map_columns(labelled, ["text", "toxic"], run, "bucket int, other long, toxic long").groupBy("bucket")
-    sums = sums.agg(F.sum("other").alias("a"), F.sum("toxic").alias("b"))
+        yield [-1], *([n] for n in texts)
+        seen = np.flatnonzero(sums.any(axis=0))
+        for part in np.array_split(seen, len(seen) // 50_000 + 1):
+            yield part.tolist(), *sums[:, part].tolist()
+
+    parts = map_columns(labelled, ["text", "toxic"], run, "bucket array<int>, other array<int>, toxic array<int>")
+    sums = parts.selectExpr("inline(arrays_zip(bucket, other, toxic))").groupBy("bucket")
+    sums = written(sums.agg(F.sum("other").alias("a"), F.sum("toxic").alias("b")), "n-gram-counts")
     totals = sums.where("bucket = -1").first()
     ratios = np.zeros(BUCKETS)
     if totals is None or not totals["a"] or not totals["b"]:
