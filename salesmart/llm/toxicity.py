@@ -11,6 +11,8 @@ from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -23,7 +25,7 @@ LENGTHS = (4, 6, 8)
 
 
 def features(text: str) -> np.ndarray:
-    """The buckets of the text's distinct character n-grams, in lower case, with white space as one blank."""
+    """The bucket of each character n-gram of the text, in lower case, with white space as one blank."""
     codes = np.frombuffer(f" {' '.join(text.lower().split())} ".encode("utf-32-le", "surrogatepass"), np.uint32).astype(np.uint64)
     found = []
     for n in LENGTHS:
@@ -53,7 +55,8 @@ def _log_ratios(labelled: DataFrame, least_z: float) -> tuple[np.ndarray, int, i
         sums = np.zeros((2, BUCKETS), np.int32)
         texts = [0, 0]
         for text, toxic in source:
-            sums[int(toxic > 0), np.unique(features(text))] += 1
+            # An n-gram that a text repeats is indexed twice but counts once.
+            sums[int(toxic > 0), features(text)] += 1
             texts[int(toxic > 0)] += 1
         yield [-1], *([n] for n in texts)
         seen = np.flatnonzero(sums.any(axis=0))
@@ -75,25 +78,16 @@ def _log_ratios(labelled: DataFrame, least_z: float) -> tuple[np.ndarray, int, i
     return ratios, totals["a"], totals["b"]
 
 
-def _fit(rows: list[np.ndarray], toxic: np.ndarray, ratios: np.ndarray, penalty: float, steps: int = 600) -> ToxicityModel:
-    """Logistic regression on the scaled features, by gradient steps of adapted length (Adam)."""
-    used, column = np.unique(np.concatenate([*rows, np.zeros(0, np.int64)]), return_inverse=True)
-    row = np.repeat(np.arange(len(rows)), [len(r) for r in rows])
-    scale = ratios[used]
-    value = scale[column]
-    rate = np.clip(toxic.mean(), 1e-6, 1 - 1e-6)
-    point = np.append(np.zeros(len(used)), np.log(rate / (1 - rate)))
-    mean, square = np.zeros_like(point), np.zeros_like(point)
-    for step in range(1, steps + 1):
-        odds = np.bincount(row, value * point[:-1][column], len(rows)) + point[-1]
-        off = (1 / (1 + np.exp(-np.clip(odds, -500, 500))) - toxic) / len(rows)
-        slope = np.append(np.bincount(column, value * off[row], len(used)) + penalty * point[:-1], off.sum())
-        mean = 0.9 * mean + 0.1 * slope
-        square = 0.99 * square + 0.01 * slope**2
-        point -= 0.05 * (1 - step / (steps + 1)) * (mean / (1 - 0.9**step)) / (np.sqrt(square / (1 - 0.99**step)) + 1e-9)
+def _fit(rows: DataFrame, ratios: np.ndarray, penalty: float) -> ToxicityModel:
+    """Logistic regression on the scaled features; ``rows`` has ``toxic`` and the places of its n-grams among the telling ones."""
+    telling = np.flatnonzero(ratios)
+    scale = rows.sparkSession.sparkContext.broadcast(ratios[telling])
+    vector = F.udf(lambda found: Vectors.sparse(len(scale.value), found, scale.value[found]), VectorUDT())
+    regression = LogisticRegression(labelCol="toxic", regParam=penalty, standardization=False, maxIter=100)
+    fitted = regression.fit(rows.select("toxic", vector("found").alias("features")))
     weights = np.zeros(len(ratios))
-    weights[used] = point[:-1] * scale
-    return ToxicityModel(weights, float(point[-1]))
+    weights[telling] = fitted.coefficients.toArray() * ratios[telling]
+    return ToxicityModel(weights, fitted.intercept)
 
 
 def learn_toxicity(
@@ -101,28 +95,32 @@ def learn_toxicity(
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` with a ``toxic`` label (0 or 1) in ``labels``.
 
-    The log-count ratios cover all labelled texts. The regression is fitted by
-    the driver on the few telling features of about ``sample`` labelled texts,
-    chosen by a hash of their id. Rows with a null id, text or label are left
-    out. If only one class is labelled, or none, every text gets its rate.
+    The log-count ratios cover all labelled texts. The regression is fitted on
+    the few telling features of about ``sample`` labelled texts, chosen by a
+    hash of their id. Rows with a null id, text or label are left out. If only
+    one class is labelled, or none, every text gets its rate; if no n-gram
+    tells the classes apart, every text gets the share of toxic ones.
     """
     known = labels.where("toxic is not null").select("doc_id", "toxic")
     texts = docs.where("text is not null").select("doc_id", "text")
     ratios, others, toxics = _log_ratios(texts.join(known, "doc_id"), least_z)
     if not others or not toxics:
         return ToxicityModel(ratios, 10.0 if toxics else -10.0)
+    if not ratios.any():
+        return ToxicityModel(ratios, float(np.log(toxics / others)))
     share = min(1.0, sample / (others + toxics))
     chosen = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < share * (1 << 20))
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def run(source: Iterable[tuple]) -> Iterator[tuple]:
-        for doc_id, text, toxic in source:
+        place = np.cumsum(shared.value != 0) - 1
+        for text, toxic in source:
             found = features(text)
-            yield doc_id, int(toxic > 0), np.unique(found[shared.value[found] != 0]).tolist()
+            yield int(toxic > 0), place[np.unique(found[shared.value[found] != 0])].tolist()
 
-    picked = map_columns(chosen.join(known, "doc_id"), ["doc_id", "text", "toxic"], run, "doc_id long, toxic int, found array<int>")
-    rows = sorted(picked.collect())
-    return _fit([np.array(r["found"], np.int64) for r in rows], np.array([r["toxic"] for r in rows], float), ratios, penalty)
+    picked = map_columns(chosen.join(known, "doc_id"), ["text", "toxic"], run, "toxic int, found array<int>")
+    # The sample is small, and each step of the fit runs one task for each partition.
+    return _fit(written(picked, "toxicity-features").coalesce(docs.sparkSession.sparkContext.defaultParallelism), ratios, penalty)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
