@@ -41,10 +41,10 @@ def learn_ratios(docs: DataFrame, target_ids: DataFrame, count: int = BUCKETS, s
     def run(source: Iterable[tuple]) -> Iterator[tuple]:
         sums = np.zeros((2, count), np.int64)
         for text, target in source:
-            found = np.bincount(buckets(text, count), minlength=count)
-            sums[0] += found
+            found = buckets(text, count)
+            np.add.at(sums[0], found, 1)
             if target:
-                sums[1] += found
+                np.add.at(sums[1], found, 1)
         for at in np.flatnonzero(sums[0]).tolist():
             yield at, int(sums[0, at]), int(sums[1, at])
 
