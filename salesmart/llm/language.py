@@ -81,7 +81,7 @@ def trigrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(codes[:-2] << 42 | codes[1:-1] << 21 | codes[2:], return_counts=True)
 
 
-def learn_prototypes(labelled: DataFrame, dimensions: int = 1024) -> dict[str, np.ndarray]:
+def learn_prototypes(labelled: DataFrame, dimensions: int = 512) -> dict[str, np.ndarray]:
     """One prototype for each language of ``labelled`` (``text``, ``lang``).
 
     Each task adds up its own texts; only one vector for each language reaches
