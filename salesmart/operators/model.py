@@ -6,7 +6,10 @@ Statistician 72(1), 2018), on log demand ``ln(1 + y)``:
     z(t) = g(t) * (1 + x(t) . beta) + noise,   g(t) = m + k t + sum_j delta_j (t - s_j)+
 
 with a piecewise-linear trend (changepoints ``s_j``), multiplicative yearly
-Fourier seasonality and multiplicative regressors. ``z`` is the logged target
+Fourier seasonality and multiplicative regressors. Two regressors enter on the
+target's own log scale: last week's demand, and the open days times the series'
+mean demand for an open day. A series seldom open can so be forecast for a
+full week without its few open days being extrapolated exponentially. ``z`` is the logged target
 divided by its largest absolute value and ``t`` runs from 0 to 1 over the
 fitted weeks. The fit is the posterior mode under the usual priors (normal on
 ``k``, ``m`` and ``beta``, Laplace on ``delta``, half-normal on the noise),
@@ -163,6 +166,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, s: ModelSettin
             + sigma2 / (2 * s.sigma_prior_scale**2)
         )
 
+    converged = False
     last = objective(theta, beta, sigma2)
     for _ in range(s.max_iter):
         mult = 1 + X @ beta
@@ -181,6 +185,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, s: ModelSettin
         sigma2 = max((math.sqrt(n * n + 16 * rss) - n) / 8, MIN_SIGMA**2)
         now = objective(theta, beta, sigma2)
         if abs(last - now) <= s.tol * max(1.0, abs(last)):
+            converged = True
             break
         last = now
     deltas = theta[2:]
@@ -198,6 +203,7 @@ def fit_series(days: np.ndarray, y: np.ndarray, regs: np.ndarray, s: ModelSettin
         "beta": [float(b) for b in beta],
         "reg_mean": reg_mean,
         "reg_std": reg_std,
+        "converged": converged,
     }
 
 
@@ -215,17 +221,43 @@ MODEL_FIELDS = [
     T.StructField("beta", T.ArrayType(T.DoubleType())),
     T.StructField("reg_mean", T.ArrayType(T.DoubleType())),
     T.StructField("reg_std", T.ArrayType(T.DoubleType())),
+    T.StructField("converged", T.BooleanType()),
+    T.StructField("open_day_demand", T.DoubleType()),
 ]
 
 
+def _open_day_demand(pdf: pd.DataFrame) -> float:
+    """Mean demand of an open day over the fitted weeks; 0 if there was none."""
+    opened = pdf["open_days"].sum() if "open_days" in pdf else 0
+    return max(float(pdf["y"].sum() / opened), 0.0) if opened > 0 else 0.0
+
+
+def _on_log_scale(pdf: pd.DataFrame, regressors: list[str], open_day_demand: float) -> np.ndarray:
+    """The regressor columns as the model takes them; ``_regressor`` is the same as a column."""
+    values = pdf[regressors].astype(float)
+    if "open_days" in values:
+        values["open_days"] = np.log1p(open_day_demand * values["open_days"])
+    if "lag_1" in values:
+        values["lag_1"] = np.log1p(values["lag_1"])
+    return values.to_numpy()
+
+
+def _regressor(name: str) -> Column:
+    value = F.col(name).cast("double")
+    if name == "open_days":
+        return F.log1p(F.col("open_day_demand") * value)
+    return F.log1p(value) if name == "lag_1" else value
+
+
 def _fit_group(keys: list[str], regressors: list[str], settings: ModelSettings):
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_day")
+        open_day_demand = _open_day_demand(pdf)
         try:
             res = fit_series(
                 pdf["_day"].to_numpy(dtype=float),
                 pdf["y"].to_numpy(dtype=float),
-                pdf[regressors].to_numpy(dtype=float),
+                _on_log_scale(pdf, regressors, open_day_demand),
                 settings,
             )
         except (ArithmeticError, ValueError, np.linalg.LinAlgError):
@@ -234,6 +266,7 @@ def _fit_group(keys: list[str], regressors: list[str], settings: ModelSettings):
         row = {k: pdf[k].iloc[0] for k in keys}
         row.update(res)
         row["start_day"] = row.pop("start")
+        row["open_day_demand"] = open_day_demand
         return pd.DataFrame([row])
 
     return fit
@@ -300,7 +333,7 @@ def _components(settings: ModelSettings, regressors: tuple[str, ...]) -> dict[st
     regs = F.lit(0.0)
     base = 2 * settings.yearly_order
     for j, r in enumerate(regressors):
-        regs = regs + F.col("beta")[base + j] * (F.col(r).cast("double") - F.col("reg_mean")[j]) / F.col("reg_std")[j]
+        regs = regs + F.col("beta")[base + j] * (_regressor(r) - F.col("reg_mean")[j]) / F.col("reg_std")[j]
     mult = 1 + seasonal + regs
     horizon = F.greatest(t - 1, F.lit(0.0))
     trend_var = 2 * F.size("changepoints") * F.col("delta_scale") ** 2 * horizon**3 / 3

@@ -72,3 +72,27 @@ def test_one_failing_fit_leaves_the_others(spark, monkeypatch):
     frames = [pd.DataFrame({"k": k, "_day": range(0, 210, 7), "y": [float(k)] * 30, "lag_1": 0.0}) for k in (7, 8)]
     assert [len(run(f)) for f in frames] == [0, 1]
     assert list(run(frames[0]).columns)[0] == "k"
+
+
+def test_model_queries_agree_with_the_report(spark):
+    root = oracle.data_root("sf0.001")
+    keys = ["customer_type", "service_key"]
+    week = [*keys, "ds"]
+    points = forecast.predict_demand(spark, root).toPandas()
+    bounds = forecast.prediction_intervals(spark, root).toPandas()
+    trend = forecast.trend_component(spark, root).toPandas()
+    report = forecast.forecast_many_series(spark, root).toPandas()
+    assert len(points) and not points.duplicated(week).any()
+    assert (points.groupby(keys)["is_future"].sum() == 8).all()
+    both = points.merge(bounds, on=week).merge(trend, on=week)
+    assert len(both) == len(points) == len(bounds) == len(trend)
+    assert ((both.lower <= both.prediction) & (both.prediction <= both.upper)).all()
+    assert both.trend.notna().all()
+    same = points.merge(report[report.status == "ok"], left_on=week, right_on=[*keys, "week"])
+    assert len(same) == len(points)
+    assert (same.prediction - same.forecast).abs().max() <= 0.01
+
+    quality = forecast.forecast_quality_by_series(spark, root).toPandas()
+    scores = report.groupby(keys)["mae"].first().reset_index().merge(quality, on=keys)
+    assert len(scores) == len(quality) == len(report.groupby(keys))
+    assert (scores["mae"].fillna(-1) == scores["model_mae"].fillna(-1)).all()

@@ -108,7 +108,9 @@ def test_column_scoring_matches_numpy(spark):
     scored = M.predict(models, frame, ["series"]).orderBy("ds").toPandas()
     row = models.first().asDict()
     row["start"] = row["start_day"]
-    yhat, trend = predict_np(row, pdf)
+    assert row["open_day_demand"] == pytest.approx(pdf["y"].sum() / pdf["open_days"].sum())
+    logged = pdf.assign(open_days=np.log1p(row["open_day_demand"] * pdf["open_days"]), lag_1=np.log1p(pdf["lag_1"]))
+    yhat, trend = predict_np(row, logged)
     assert np.allclose(scored["yhat"], yhat, atol=1e-9)
     assert np.allclose(scored["trend"], trend, atol=1e-9)
 
@@ -154,3 +156,24 @@ def test_shortest_fittable_single_series(spark):
     report = forecast_series(weekly, []).toPandas()
     assert len(report) == 11 and (report.status == "ok").all()
     assert report.forecast.notna().all() and report.mae.notna().all()
+
+
+def test_seldom_open_series_is_forecast_near_its_daily_rate(spark):
+    # Ten gallons on every open day, and at most two open days a week.
+    pdf = synthetic(weeks=150)
+    rng = np.random.default_rng(3)
+    pdf["open_days"] = rng.choice([0, 1, 2], 150, p=[0.6, 0.3, 0.1])
+    pdf["closed_days"] = 7 - pdf["open_days"]
+    pdf["y"] = 10.0 * pdf["open_days"]
+    pdf["lag_1"] = pdf["y"].shift(fill_value=0.0)
+    report = forecast_series(spark_frame(spark, pdf, "seldom"), ["series"]).toPandas()
+    future = report[report.actual.isna()]
+    assert len(future) == 8
+    assert future.forecast.between(35, 140).all()
+
+
+def test_a_fit_stopped_early_says_so():
+    df = synthetic(weeks=60)
+    args = days(df), df["y"].to_numpy(), regs(df)
+    assert not M.fit_series(*args, M.ModelSettings(max_iter=1))["converged"]
+    assert M.fit_series(*args, M.ModelSettings(tol=1e-3))["converged"]
