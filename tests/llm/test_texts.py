@@ -212,3 +212,12 @@ def test_toxicity_on_held_out_texts(spark):
     assert all(0 <= s <= 1 for s in scored.values()) and len(scored) == len(rows) + len(ODD)
     nothing = toxicity.learn_toxicity(docs.limit(0), labels)
     assert toxicity.score_toxicity(docs, nothing).where("score > 0.01").count() == 0
+
+
+def test_toxicity_without_telling_texts_is_the_rate_of_toxic_ones(spark):
+    docs = spark.createDataFrame([(i, "the same words") for i in range(8)] + [(8, ""), (9, None)], "doc_id long, text string")
+    labels = spark.createDataFrame([(i, int(i < 2)) for i in range(8)], "doc_id long, toxic int")
+    scores = [r.score for r in toxicity.score_toxicity(docs, toxicity.learn_toxicity(docs, labels)).collect()]
+    assert len(scores) == 10 and all(abs(s - 0.25) < 1e-9 for s in scores)
+    only_toxic = toxicity.learn_toxicity(docs, labels.where("toxic = 1"))
+    assert all(r.score > 0.99 for r in toxicity.score_toxicity(docs, only_toxic).collect())
