@@ -4,7 +4,10 @@ Patterns find addresses, card and phone numbers. A word can reveal them too: if
 it hardly occurs without one of them, a reader who knows the word knows the
 address. Its disclosure is measured over the whole corpus as the mutual
 information of word and value against the information of the value itself, and
-words above a threshold are removed with it (Sanchez and Batet, 2016).
+words above a threshold are removed with it (Sanchez and Batet, 2016). Most
+values occur once, which tells nothing of the words around them, so values are
+also measured together: all of a kind, and all of a mail host, network, card
+issuer or block of phone numbers.
 
 All steps are column functions.
 """
@@ -106,15 +109,8 @@ def _words(lines: DataFrame, line: str = "line") -> DataFrame:
     return lines.withColumn("term", F.explode(words))
 
 
-def disclosing_terms(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
-    """``(term, disclosure)``: words that reveal a protected value of the corpus.
-
-    Words and values are counted by the distinct lines that hold them, so that
-    copies of a document don't count again. ``disclosure`` is the largest
-    mutual information of the word with a value, as a share of the value's own
-    information: 1 if the word never occurs without it. At least ``support``
-    different lines must hold both.
-    """
+def _single_value_terms(docs: DataFrame, support: int) -> DataFrame:
+    """``(term, disclosure)`` of words and single values, counted by the distinct lines that hold them."""
     counted = F.xxhash64("line")
     suspect = _lines(docs).where(F.col("line").rlike("@|[0-9][ .-]?[0-9]")).select("line").distinct()
     private = find_values(suspect, "line").where(F.size("base") > 0)
@@ -138,10 +134,73 @@ def disclosing_terms(docs: DataFrame, threshold: float = 0.9, support: int = 3)
         .where(F.col("n_value") < total)
         .groupBy("term")
         .agg(F.max(shared / F.log(F.lit(float(total)) / F.col("n_value"))).alias("disclosure"))
-        .where(F.col("disclosure") >= threshold)
     )
 
 
+def _groups(span: Column) -> Column:
+    """What a value has in common with others: its kind, and its mail host, network, card issuer or block of phone numbers."""
+    kind, digits = span["kind"], _digits(span["value"])
+    block = (
+        F.when(kind == "email", F.substring_index(F.lower(span["value"]), "@", -1))
+        .when(kind == "ip", F.substring_index(span["value"], ".", 3))
+        .when(kind == "card", F.substring(digits, 1, 6))
+        .otherwise(F.substring(digits, F.lit(1), F.length(digits) - 4))
+    )
+    return F.array(kind, F.concat_ws(":", kind, block))
+
+
+def _value_group_terms(docs: DataFrame, support: int) -> DataFrame:
+    """``(term, disclosure)`` of words and groups of values, counted by the distinct texts that hold them.
+
+    At least ``support`` texts with different values of the group must hold
+    the word, so near copies of one text are no evidence.
+    """
+    texts = docs.where("text is not null").select(F.xxhash64("text").alias("key"), "text")
+    repeated = written(texts.groupBy("key").agg(F.count("*").alias("copies")).where("copies > 1"), "repeated-texts")
+    total = texts.count() - (repeated.agg(F.sum(F.col("copies") - 1)).first()[0] or 0)
+    bare = F.col("text")
+    for pattern in PATTERNS.values():
+        bare = F.regexp_replace(bare, pattern, " ")
+    private = find_values(texts.where(F.col("text").rlike("@|[0-9][ .-]?[0-9]"))).where(F.size("base") > 0)
+    held = written(private.select("key", bare.alias("text"), "base").dropDuplicates(["key"]), "private-texts")
+    member = F.transform("base", lambda s: F.transform(_groups(s), lambda g: F.struct(g.alias("group"), F.lower(s["value"]).alias("value"))))
+    members = held.select("key", F.inline(F.flatten(member))).groupBy("key", "group").agg(F.hash(F.sort_array(F.collect_set("value"))).alias("values"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("n_group")).where(F.col("n_group") >= support)
+    both = (
+        _words(held.select("key", "text"), "text")
+        .join(members.join(sizes, "group"), "key")
+        .groupBy("group", "n_group", "term", "values")
+        .agg(F.count("*").alias("n"))
+        .groupBy("group", "n_group", "term")
+        .agg(F.sum("n").alias("n_both"), F.count("*").alias("different"))
+        .where(F.col("different") >= support)
+    )
+    # Each of n equal texts counts as one nth.
+    weighed = texts.join(repeated, "key", "left").select("text", (1 / F.coalesce("copies", F.lit(1))).alias("weight"))
+    counts = _words(weighed, "text").groupBy("term").agg(F.sum("weight").alias("n_term"))
+    shared = F.log(F.col("n_both") * float(total) / (F.greatest("n_term", "n_both") * F.col("n_group")))
+    return (
+        both.join(counts, "term")
+        .where(F.col("n_group") < total)
+        .groupBy("term")
+        .agg(F.max(shared / F.log(F.lit(float(total)) / F.col("n_group"))).alias("disclosure"))
+    )
+
+
+def disclosing_terms(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
+    """``(term, disclosure)``: words that reveal protected values of the corpus.
+
+    ``disclosure`` is the largest mutual information of the word with a value,
+    or with a group of values (see the module), as a share of the value's or
+    group's own information: 1 if the word never occurs without it. Copies of
+    a document don't count again. At least ``support`` different lines must
+    hold the word and the value, or as many texts the word and different
+    values of the group.
+    """
+    found = _single_value_terms(docs, support).unionByName(_value_group_terms(docs, support))
+    return found.groupBy("term").agg(F.max("disclosure").alias("disclosure")).where(F.col("disclosure") >= threshold)
+
+
 def find_private_spans(docs: DataFrame, threshold: float = 0.9, support: int = 3) -> DataFrame:
     """``docs`` with ``base`` (see find_values) and ``spans``: the same and the occurrences of disclosing words.
 

@@ -116,6 +116,16 @@ def test_disclosing_words_are_removed_with_the_value(spark):
     assert all(clean[i] == t for i, t in plain)
 
 
+def test_words_that_accompany_values_which_never_recur(spark):
+    # Names, addresses and numbers are made up for the test.
+    mails = [(i, f"{sentence(i, 8)}\nglimmerfax {sentence(-i, 3)}\nwrite to user{i}@host{i}.example") for i in range(1, 6)]
+    calls = [(10 + i, f"{sentence(10 + i, 8)} ask brindlewick on +1 (555) 010-{1000 + i}") for i in range(4)]
+    copies = [(20 + i, f"{sentence(20, 30)} snorklehat\n{sentence(30 + i, 2)}\nonly@copies.example") for i in range(5)]
+    plain = [(100 + i, f"{sentence(50 + i, 20)}\nplease write to {sentence(90 + i, 9)} or ask") for i in range(80)]
+    docs = documents(spark, [*mails, *calls, *copies, *plain, *ODD])
+    assert {r.term for r in disclosure.disclosing_terms(docs).collect()} == {"glimmerfax", "brindlewick"}
+
+
 def test_prefix_encoding_matches_the_library(spark, vocabulary_dir):
     from tokenizers import Tokenizer
 
