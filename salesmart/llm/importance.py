@@ -17,9 +17,12 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.batches import map_columns
 from salesmart.llm.files import written
+from salesmart.llm.jaccard_join import likely_copies
 from salesmart.llm.shingles import mix, word_hashes
 
 BUCKETS = 1 << 16
+# Shares of a text are counted in whole parts, so that sums don't depend on their order.
+PARTS = 1 << 20
 
 
 def buckets(text: str, count: int = BUCKETS) -> np.ndarray:
@@ -29,46 +32,69 @@ def buckets(text: str, count: int = BUCKETS) -> np.ndarray:
     return (np.concatenate((one, two)) % np.uint64(count)).astype(np.int64)
 
 
+def _shares(docs: DataFrame, target_ids: DataFrame) -> DataFrame:
+    """``(doc_id, raw, target)``: the parts of one text that each distinct text counts as.
+
+    Near copies share one raw text, and those of them that are targets share
+    one target text.
+    """
+    targets = target_ids.select("doc_id", F.lit(True).alias("target")).distinct()
+    known = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
+    first = known.join(targets, "doc_id", "left").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"), F.max("target").alias("target"))
+    first = written(first.groupBy("doc_id").agg(F.max("target").alias("target")), "distinct-texts")
+    copies = likely_copies(docs.where("doc_id is not null"), first).withColumnRenamed("id", "doc_id")
+    members = written(first.join(copies, "doc_id"), "copies")
+    sizes = written(members.groupBy("component").agg(F.count("*").alias("texts"), F.count("target").alias("targets")), "copy-counts")
+    counts = members.join(sizes, "component").select("doc_id", "texts", "targets")
+    part = lambda n: F.round(PARTS / F.coalesce(n, F.lit(1))).cast("long")
+    return first.join(counts, "doc_id", "left").select(
+        "doc_id", part("texts").alias("raw"), F.when(F.col("target"), part("targets")).otherwise(0).alias("target")
+    )
+
+
 def learn_ratios(docs: DataFrame, target_ids: DataFrame, count: int = BUCKETS, smoothing: float = 2.0, discount: float = 3.0) -> np.ndarray:
     """The log ratio of target to raw frequency of each bucket, over all documents.
 
     ``target_ids`` names the target documents in its ``doc_id``. Equal texts
-    count once, as target if one of them is. Rare buckets are drawn towards a
+    count once, as target if one of them is, and so do near copies: else a
+    group of copies with few targets would speak against itself. Rare buckets are drawn towards a
     ratio of 1, and the first ``discount`` raw counts of a bucket don't speak
     against it: they may all be of one unlabelled text. The driver receives one pair of sums for each bucket.
     """
 
     def run(source: Iterable[tuple]) -> Iterator[tuple]:
         sums = np.zeros((2, count), np.int64)
-        for text, target in source:
+        for text, raw, target in source:
             found = buckets(text, count)
-            np.add.at(sums[0], found, 1)
+            np.add.at(sums[0], found, raw)
             if target:
-                np.add.at(sums[1], found, 1)
+                np.add.at(sums[1], found, target)
         for at in np.flatnonzero(sums[0]).tolist():
             yield at, int(sums[0, at]), int(sums[1, at])
 
-    targets = target_ids.select("doc_id", F.lit(True).alias("target")).distinct()
-    known = docs.where("doc_id is not null and text is not null").select("doc_id", F.xxhash64("text").alias("a"), F.hash("text").alias("b"))
-    first = known.join(targets, "doc_id", "left").groupBy("a", "b").agg(F.min("doc_id").alias("doc_id"), F.max("target").alias("target"))
-    texts = docs.select("doc_id", "text").where("text is not null").join(first.select("doc_id", "target"), "doc_id")
-    sums = map_columns(texts, ["text", "target"], run, "bucket int, raw long, target long").groupBy("bucket")
+    texts = docs.select("doc_id", "text").where("text is not null").join(_shares(docs, target_ids), "doc_id")
+    sums = map_columns(texts, ["text", "raw", "target"], run, "bucket int, raw long, target long").groupBy("bucket")
     raw, target = np.zeros((2, count))
     for row in sums.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).collect():
-        raw[row["bucket"]], target[row["bucket"]] = row["raw"], row["target"]
+        raw[row["bucket"]], target[row["bucket"]] = row["raw"] / PARTS, row["target"] / PARTS
     if not target.any():
         return np.zeros(count)
     return np.log((target + smoothing) / (np.maximum(raw - discount, 0) * (target.sum() / raw.sum()) + smoothing))
 
 
-def log_weight(spark: SparkSession, ratios: np.ndarray) -> Callable[[str], Column]:
-    """A column function of a text: the log of p(target) / p(raw). A null or empty text has 0."""
+def log_weight(spark: SparkSession, ratios: np.ndarray, most: int = 400) -> Callable[[str], Column]:
+    """A column function of a text: the log of p(target) / p(raw). A null or empty text has 0.
+
+    A text of more than ``most`` n-grams weighs as much as an average stretch
+    of it with that many, so a slight tendency doesn't add up with its length.
+    """
     shared = spark.sparkContext.broadcast(ratios)
 
     @F.pandas_udf("double")
     def weigh(texts: pd.Series) -> pd.Series:
         table = shared.value
-        return pd.Series([float(table[buckets(t or "", len(table))].sum()) for t in texts], dtype="float64")
+        found = (table[buckets(t or "", len(table))] for t in texts)
+        return pd.Series([float(f.sum()) * min(1.0, most / max(len(f), 1)) for f in found], dtype="float64")
 
     return weigh
 

@@ -23,14 +23,14 @@ from salesmart.llm.shingles import choose_bands, hash_family, minhash, mix, shin
 BLOCK = 1024
 
 
-def _signatures(docs: DataFrame, size: int, bands: int, rows: int) -> DataFrame:
+def _signatures(docs: DataFrame, size: int, bands: int, rows: int, signs: bool = False) -> DataFrame:
     """Per document, a 128-bit name of its shingle set and one hash for each band."""
     family = hash_family(bands * rows)
     order = np.arange(bands, dtype=np.uint64)
 
     def run(source: Iterable[tuple]) -> Iterator[tuple]:
         for doc_id, text in source:
-            found = np.unique(shingles(text, size))
+            found = np.unique(shingles(text, size, signs))
             if not len(found):
                 yield doc_id, None, None, None
                 continue
@@ -99,6 +99,20 @@ def _compare(group: pd.DataFrame, size: int, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": ids, "links": linked @ copies, "root": root})
 
 
+def likely_copies(docs: DataFrame, ids: DataFrame, similarity: float = 0.8, size: int = 5, recall: float = 0.95) -> DataFrame:
+    """``(id, component)``: the groups of two and more likely near copies among the documents of ``ids``.
+
+    Groups are those that a few MinHash bands propose; no texts are compared,
+    so this is cheaper than near_duplicates and less exact. Runs of signs count
+    as words. ``component`` is the smallest id of the group.
+    """
+    bands, rows = choose_bands(similarity, recall, 64)
+    signed = written(_signatures(docs, size, bands, rows, signs=True).where("bands is not null").select("doc_id", "bands"), "copy-signatures")
+    entries = signed.join(ids.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
+    shared = entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
+    return connected_components(entries.join(shared, "band").select("doc_id", "hub"), "doc_id", "hub")
+
+
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, recall: float = 0.999) -> DataFrame:
     """``(doc_id, class_id, links)``, one row per document.
 

@@ -67,13 +67,13 @@ def word_hashes(text: str, signs: bool = False) -> np.ndarray:
     return mix((sums[ends] - sums[starts]) * down[starts])
 
 
-def shingles(text: str | None, size: int = 5) -> np.ndarray:
-    """The hashes of all runs of ``size`` words, in text order.
+def shingles(text: str | None, size: int = 5, signs: bool = False) -> np.ndarray:
+    """The hashes of all runs of ``size`` words, in text order; with ``signs``, runs of signs are words too.
 
     A text of fewer words has one shingle, all its words; a text without
     words has none.
     """
-    words = word_hashes(text or "")
+    words = word_hashes(text or "", signs)
     if not len(words):
         return words
     size = min(size, len(words))

@@ -204,6 +204,22 @@ def test_quality_draw(spark):
     assert importance.draw_documents(docs.limit(0), ratios)[1].count() == 0
 
 
+def test_clean_near_copies_without_labels_are_kept(spark):
+    draw = random.Random(8)
+    good = [(i, words(draw, ["the", "water", "is", "clean", "today"])) for i in range(60)]
+    copies = [(200 + i, f"{sentence(7, 300)} end{i}") for i in range(12)]
+    docs = documents(spark, [*good, *copies])
+    last, scored = importance.draw_documents(docs, importance.learn_ratios(docs, docs.where("doc_id < 60")))
+    assert scored.where("doc_id >= 200 and log_weight > -5").count() == len(copies)
+
+
+def test_weight_does_not_add_up_with_length(spark):
+    weigh = importance.log_weight(spark, np.full(importance.BUCKETS, -0.01))
+    docs = documents(spark, [(1, sentence(1, 50)), (2, sentence(2, 5000)), (3, None)])
+    weights = {r.doc_id: r.w for r in docs.select("doc_id", weigh("text").alias("w")).collect()}
+    assert weights == pytest.approx({1: -0.99, 2: -4.0, 3: 0.0})
+
+
 @pytest.mark.parametrize("k", [1, 17, 5000, 9999])
 def test_kth_largest(spark, k):
     values = spark.range(10000).select((F.pmod(F.col("id") * 7919, F.lit(10007)) / 7).alias("v"))
