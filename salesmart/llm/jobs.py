@@ -11,7 +11,20 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import containment, disclosure, importance, jaccard_join, language, multi_index, prefix_bpe, token_codes, toxicity
+from salesmart.llm import (
+    containment,
+    disclosure,
+    importance,
+    infill,
+    jaccard_join,
+    language,
+    multi_index,
+    prefix_bpe,
+    sharding,
+    token_alignment,
+    token_codes,
+    toxicity,
+)
 
 TOXIC_FROM = 0.3
 
@@ -79,3 +92,19 @@ def document_toxicity(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(
         "doc_id", language.held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted")
     )
+
+
+def token_alignments(spark: SparkSession, root: str) -> DataFrame:
+    """How the tokens of two tokenizers correspond in every document."""
+    files = vocabulary("byte_bpe_50k.json"), vocabulary("piece_bpe_32k.model")
+    return token_alignment.alignment_report(_read(spark, root, "documents"), *files)
+
+
+def infill_documents(spark: SparkSession, root: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, and restored again."""
+    return infill.infill_digests(_read(spark, root, "documents"))
+
+
+def document_shards(spark: SparkSession, root: str) -> DataFrame:
+    """All documents written into eight shards of nearly equal bytes."""
+    return sharding.shard_contents(_read(spark, root, "documents"))
