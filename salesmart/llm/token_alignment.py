@@ -25,36 +25,40 @@ from salesmart.llm.files import written
 from salesmart.llm.prefix_bpe import SPACE, byte_characters, read_vocabulary
 
 
-def common_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+def common_ends(a: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """How many tokens of each side come before each common end, ends being given in ascending order.
 
-    Both lists must close with the same end.
+    Both arrays must close with the same end.
     """
-    i = j = 0
-    cuts_a, cuts_b = [], []
-    size_a = len(a)
-    while i < size_a:
+    whole_a, whole_b = a.astype(np.int64).tobytes(), b.astype(np.int64).tobytes()
+    a, b = a.tolist(), b.tolist()
+    size, i, j = len(a), 0, 0
+    firsts, shifts, lengths = [], [], []
+    while i < size:
         while a[i] != b[j]:
             if a[i] < b[j]:
                 i += 1
             else:
                 j += 1
         # One pair of ends agrees; see how far this shift between the indexes holds.
-        first, shift, step = i, j - i, 1
+        first, shift = i, j - i
         i += 1
-        if i < size_a and a[i] == b[i + shift]:
-            while i < size_a and a[i : i + step] == b[i + shift : i + shift + step]:
-                i += step
-                step *= 2
-            while step > 1:
+        if i < size and a[i] == b[i + shift]:
+            at, other, end, step = 8 * i, 8 * (i + shift), 8 * size, 32
+            while at < end and whole_a[at : at + step] == whole_b[other : other + step]:
+                at, other, step = at + step, other + step, 2 * step
+            while step > 8:
                 step //= 2
-                if i < size_a and a[i : i + step] == b[i + shift : i + shift + step]:
-                    i += step
-            i = min(i, size_a)
+                if at < end and whole_a[at : at + step] == whole_b[other : other + step]:
+                    at, other = at + step, other + step
+            i = min(at, end) // 8
         j = i + shift
-        cuts_a += range(first + 1, i + 1)
-        cuts_b += range(first + shift + 1, j + 1)
-    return cuts_a, cuts_b
+        firsts.append(first)
+        shifts.append(shift)
+        lengths.append(i - first)
+    lengths = np.array(lengths, np.int64)
+    cuts = np.arange(1, lengths.sum() + 1) + np.repeat(firsts - np.cumsum(lengths) + lengths, lengths)
+    return cuts, cuts + np.repeat(np.array(shifts, np.int64), lengths)
 
 
 # How the byte-level tokenizer splits a text before it merges bytes.
@@ -162,7 +166,7 @@ def align_documents(docs: DataFrame, files: tuple[str, bytes], pairs: np.ndarray
                 yield doc_id, 0, 0, 0, "", b""
                 continue
             a, b = ids
-            cuts_a, cuts_b = map(np.array, common_ends(np.cumsum(tokens.sizes_a[a]).tolist(), np.cumsum(tokens.sizes_b[b]).tolist()))
+            cuts_a, cuts_b = common_ends(np.cumsum(tokens.sizes_a[a]), np.cumsum(tokens.sizes_b[b]))
             links = np.searchsorted(pairs, a[cuts_a - 1] << 32 | b[cuts_b - 1])
             yield doc_id, len(a), len(b), len(cuts_a), tokens.group_text(a, b, cuts_a, cuts_b), links.astype("<u4").tobytes()
 
