@@ -27,6 +27,7 @@ from salesmart import preset
 from salesmart.functions.dates import day_month_year_date
 from salesmart.functions.money import decimal_number, rupiah, whole_number
 from salesmart.functions.text import default_blank, normalize_text, strip_edges
+from salesmart.operators.skew import join_own_groups
 
 ORDER_STRUCT_FIELDS = preset.LEDGER_ORDER
 
@@ -236,18 +237,16 @@ def validated_rows(kept: DataFrame, fields: tuple[str, ...] = preset.FIELD_NAMES
 def copy_rows(kept: DataFrame, fields: tuple[str, ...] = preset.FIELD_NAMES) -> DataFrame:
     """Rows dropped as copies, each with the ``export_id``/``row_num`` it copies.
 
-    Only groups with more than one member are joined back to the rows, and the
-    group table holds one row per group, so a hot group of copies is handled
-    by the join's skew splitting rather than by one task.
+    Only groups with more than one member are joined back to the rows. A large
+    group of copies is spread over tasks (see ``join_own_groups``).
     """
     groups = (
         kept.groupBy(*fields)
         .agg(F.min(_ledger_order()).alias("_first"), F.count(F.lit(1)).alias("_members"))
         .filter(F.col("_members") > 1)
-        .drop("_members")
     )
     members = kept.select("export_id", "row_num", *fields)
-    joined = members.join(groups, list(fields), "inner")
+    joined = join_own_groups(members, groups, list(fields), "_first", "_members", ["export_id", "row_num"])
     return joined.filter(
         (F.col("export_id") != F.col("_first.export_id")) | (F.col("row_num") != F.col("_first.row_num"))
     ).select(

@@ -16,6 +16,9 @@ fitted weeks. The fit is the posterior mode under the usual priors (normal on
 found by alternating a lasso step for the trend, a ridge step for ``beta``
 and a closed-form noise step.
 
+A week with ``y <= -1`` has no log: it takes no part in the fit but is
+predicted like any other, and as last week's demand it counts as 0.
+
 ``fit_models`` runs one fit per series with ``groupBy(keys).applyInPandas``:
 a series is one row per week, so every group is small whatever the size of
 the ledger, and series fit in parallel across tasks. It returns one model row
@@ -26,7 +29,7 @@ plain column expressions over a join of the frame with the model table.
 from __future__ import annotations
 
 import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pandas as pd
@@ -238,7 +241,7 @@ def _on_log_scale(pdf: pd.DataFrame, regressors: list[str], open_day_demand: flo
     if "open_days" in values:
         values["open_days"] = np.log1p(open_day_demand * values["open_days"])
     if "lag_1" in values:
-        values["lag_1"] = np.log1p(values["lag_1"])
+        values["lag_1"] = np.log1p(values["lag_1"].clip(lower=0))
     return values.to_numpy()
 
 
@@ -246,20 +249,25 @@ def _regressor(name: str) -> Column:
     value = F.col(name).cast("double")
     if name == "open_days":
         return F.log1p(F.col("open_day_demand") * value)
-    return F.log1p(value) if name == "lag_1" else value
+    return F.log1p(F.greatest(value, F.lit(0.0))) if name == "lag_1" else value
 
 
 def _fit_group(keys: list[str], regressors: list[str], settings: ModelSettings):
+    own = [k for k in keys if k in ModelSettings.__dataclass_fields__]
+
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("_day")
         open_day_demand = _open_day_demand(pdf)
+        chosen = replace(settings, **{k: pdf[k].iloc[0] for k in own})
         try:
             res = fit_series(
                 pdf["_day"].to_numpy(dtype=float),
                 pdf["y"].to_numpy(dtype=float),
                 _on_log_scale(pdf, regressors, open_day_demand),
-                settings,
+                chosen,
             )
+            if not np.isfinite([res["m"], res["k"], res["sigma"], *res["deltas"], *res["beta"]]).all():
+                raise ArithmeticError("the fit has no finite solution")
         except (ArithmeticError, ValueError, np.linalg.LinAlgError):
             # No model row: this series gets null forecasts and the others go on.
             return pd.DataFrame(columns=[*keys, *(field.name for field in MODEL_FIELDS)])
@@ -282,7 +290,10 @@ def fit_models(
 
     Only the needed columns cross to Python, as Arrow batches; the grouping
     shuffle moves weekly rows, one per series and week, hash-partitioned by
-    series over a fixed number of partitions so fits run on every core.
+    series over a fixed number of partitions so fits run on every core. A key
+    named like a field of ``ModelSettings`` sets that field for its series, so
+    one pass can fit a series with many settings. A series whose fit fails has
+    no row.
     """
     from pyspark import cloudpickle
 
@@ -296,7 +307,7 @@ def fit_models(
         F.datediff(F.col("ds"), F.lit("1970-01-01").cast("date")).cast("double").alias("_day"),
         F.col("y").cast("double").alias("y"),
         *[F.col(r).cast("double").alias(r) for r in regressors],
-    )
+    ).filter("y > -1")
     schema = T.StructType([data.schema[k] for k in group_keys] + MODEL_FIELDS)
     # Spread series over at least every core: the weekly table is small, and
     # adaptive coalescing would otherwise fit every series in one task.
@@ -310,32 +321,41 @@ def fit_models(
 # -- scoring (JVM column expressions) ----------------------------------------
 
 
-def _components(settings: ModelSettings, regressors: tuple[str, ...]) -> dict[str, Column]:
-    day = F.datediff(F.col("ds"), F.lit("1970-01-01").cast("date")).cast("double")
-    t = (day - F.col("start_day")) / F.col("span_days")
-    trend = (
-        F.col("m")
-        + F.col("k") * t
-        + F.aggregate(
-            F.arrays_zip("changepoints", "deltas"),
-            F.lit(0.0),
-            lambda acc, c: acc + c["deltas"] * F.greatest(t - c["changepoints"], F.lit(0.0)),
-        )
+def _time() -> Column:
+    """A week's place on the model's time axis, 0 to 1 over the fitted weeks."""
+    return (F.datediff(F.col("ds"), F.lit("1970-01-01").cast("date")).cast("double") - F.col("start_day")) / F.col("span_days")
+
+
+def _trend() -> Column:
+    bends = F.aggregate(
+        F.arrays_zip("changepoints", "deltas"),
+        F.lit(0.0),
+        lambda acc, c: acc + c["deltas"] * F.greatest(_time() - c["changepoints"], F.lit(0.0)),
     )
-    seasonal = F.lit(0.0)
+    return F.col("m") + F.col("k") * _time() + bends
+
+
+def effects(settings: ModelSettings = DEFAULT_SETTINGS, regressors: tuple[str, ...] = preset.REGRESSORS) -> dict[str, Column]:
+    """The shares by which the yearly season (``yearly``) and each regressor raise or lower the trend."""
+    day = F.datediff(F.col("ds"), F.lit("1970-01-01").cast("date")).cast("double")
+    yearly = F.lit(0.0)
     for i in range(1, settings.yearly_order + 1):
         angle = F.lit(2.0 * math.pi * i / settings.yearly_period) * day
-        seasonal = (
-            seasonal
-            + F.col("beta")[2 * i - 2] * F.sin(angle)
-            + F.col("beta")[2 * i - 1] * F.cos(angle)
-        )
-    regs = F.lit(0.0)
+        yearly = yearly + F.col("beta")[2 * i - 2] * F.sin(angle) + F.col("beta")[2 * i - 1] * F.cos(angle)
     base = 2 * settings.yearly_order
-    for j, r in enumerate(regressors):
-        regs = regs + F.col("beta")[base + j] * (_regressor(r) - F.col("reg_mean")[j]) / F.col("reg_std")[j]
-    mult = 1 + seasonal + regs
-    horizon = F.greatest(t - 1, F.lit(0.0))
+    return {"yearly": yearly} | {
+        r: F.col("beta")[base + j] * (_regressor(r) - F.col("reg_mean")[j]) / F.col("reg_std")[j] for j, r in enumerate(regressors)
+    }
+
+
+def _components(settings: ModelSettings, regressors: tuple[str, ...]) -> dict[str, Column]:
+    parts = effects(settings, regressors)
+    regs = F.lit(0.0)
+    for r in regressors:
+        regs = regs + parts[r]
+    trend = _trend()
+    mult = 1 + parts["yearly"] + regs
+    horizon = F.greatest(_time() - 1, F.lit(0.0))
     trend_var = 2 * F.size("changepoints") * F.col("delta_scale") ** 2 * horizon**3 / 3
     spread = F.col("scale") * F.sqrt(F.col("sigma") ** 2 + mult**2 * trend_var)
     z = _normal_quantile(0.5 + settings.interval_width / 2)
@@ -379,12 +399,18 @@ def predict(
     regressors: tuple[str, ...] = preset.REGRESSORS,
     settings: ModelSettings = DEFAULT_SETTINGS,
     how: str = "inner",
+    with_effects: bool = False,
 ) -> DataFrame:
     """Add ``yhat``, ``yhat_lower``, ``yhat_upper`` and ``trend`` (log scale).
 
+    ``with_effects`` also adds the ``effects`` on the trend, as ``effect_<name>``.
+
     Rows meet their series' model through ``attach_per_series``; with
     ``how='left'`` rows of series without a model keep null predictions.
     """
     model_cols = [f.name for f in MODEL_FIELDS]
     joined = attach_per_series(frame, models, keys, how)
-    return joined.withColumns(_components(settings, regressors)).drop(*model_cols)
+    added = _components(settings, regressors)
+    if with_effects:
+        added |= {f"effect_{name}": value for name, value in effects(settings, regressors).items()}
+    return joined.withColumns(added).drop(*model_cols)

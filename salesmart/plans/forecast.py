@@ -4,7 +4,9 @@
 features with series ``keys`` it
 
 1. flags each series: ``too_short`` under 3 weeks, ``bad_target`` when some
-   week has ``y <= -1`` (no log exists), else ``ok``;
+   week has ``y <= -1`` (no log exists), ``unfit`` when the fit found no
+   solution, else ``ok``; with ``skip_unusable`` weeks without a log are left
+   out of the fit, still predicted, and don't flag the series;
 2. fits two models per ok series in one Python pass, one on the first 80% of
    weeks (the backtest) and one on all weeks (the forecast);
 3. scores the backtest on the held-out weeks (their real regressors, so the
@@ -32,17 +34,14 @@ MIN_WEEKS = 3
 REPORT_COLUMNS = ("week", "forecast", "forecast_lower", "forecast_upper", "trend", "actual")
 
 
-def series_status(weekly: DataFrame, keys: list[str]) -> DataFrame:
-    """One row per series: its weeks and whether it can be fitted."""
-    return weekly.groupBy(*keys).agg(
-        F.count(F.lit(1)).alias("weeks"), F.max((F.col("y") <= -1).cast("int")).alias("_bad")
-    ).select(
-        *keys,
-        F.when(F.col("weeks") < MIN_WEEKS, F.lit("too_short"))
-        .when(F.col("_bad") == 1, F.lit("bad_target"))
-        .otherwise(F.lit("ok"))
-        .alias("status"),
-    )
+def series_status(weekly: DataFrame, keys: list[str], skip_unusable: bool = False) -> DataFrame:
+    """One row per series: whether its weeks allow a fit."""
+    usable = F.count_if(F.col("y") > -1)
+    counted = weekly.groupBy(*keys).agg(F.count(F.lit(1)).alias("_weeks"), usable.alias("_usable"))
+    enough = F.col("_usable" if skip_unusable else "_weeks") >= MIN_WEEKS
+    whole = F.lit(skip_unusable) | (F.col("_usable") == F.col("_weeks"))
+    status = F.when(~enough, F.lit("too_short")).when(~whole, F.lit("bad_target")).otherwise(F.lit("ok"))
+    return counted.select(*keys, status.alias("status"))
 
 
 def fit_backtest_and_full(weekly_ok: DataFrame, keys: list[str], settings: M.ModelSettings = M.DEFAULT_SETTINGS) -> DataFrame:
@@ -87,7 +86,9 @@ def shape_report(pred: DataFrame, keys: list[str]) -> DataFrame:
     )
 
 
-def forecast_series(weekly: DataFrame, keys: list[str], settings: M.ModelSettings = M.DEFAULT_SETTINGS) -> DataFrame:
+def forecast_series(
+    weekly: DataFrame, keys: list[str], settings: M.ModelSettings = M.DEFAULT_SETTINGS, skip_unusable: bool = False
+) -> DataFrame:
     """Forecast report of every series with status and backtest errors.
 
     One row per series and week (history plus 8 future weeks): ``week``,
@@ -96,12 +97,10 @@ def forecast_series(weekly: DataFrame, keys: list[str], settings: M.ModelSetting
     the status is ``ok``.
     """
     weekly = materialize(weekly)
-    status = series_status(weekly, keys)
-    ok_keys = status.filter(F.col("status") == "ok").drop("status")
-    weekly_ok = weekly.join(ok_keys, list(keys), "left_semi") if keys else M.attach_per_series(
-        weekly, status.filter(F.col("status") == "ok"), keys
-    ).drop("status")
+    status = series_status(weekly, keys, skip_unusable)
+    weekly_ok = _fittable(weekly, status, keys)
     models = fit_backtest_and_full(weekly_ok, keys, settings)
+    status, models = _fitted(status, models, keys)
     errors = backtest_errors(weekly_ok, models, keys, settings).select(*keys, "mae", "mape")
     report = shape_report(forecast_frame(weekly, models, keys, settings), keys)
     with_status = M.attach_per_series(report, status, keys, "left")
@@ -111,13 +110,39 @@ def forecast_series(weekly: DataFrame, keys: list[str], settings: M.ModelSetting
     )
 
 
+def _fittable(weekly: DataFrame, status: DataFrame, keys: list[str]) -> DataFrame:
+    """The weeks of the series with status ``ok``."""
+    ok = status.filter(F.col("status") == "ok")
+    return weekly.join(ok.drop("status"), list(keys), "left_semi") if keys else M.attach_per_series(weekly, ok, keys).drop("status")
+
+
+def _fitted(status: DataFrame, models: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+    """Flag series that lack one of their two models as ``unfit``, and drop the other model."""
+    whole = models.groupBy(*keys).agg((F.count(F.lit(1)) == 2).alias("_whole"))
+    flagged = M.attach_per_series(status, whole, keys, "left")
+    fitted = F.coalesce(F.col("_whole"), F.lit(False))
+    status = flagged.select(*keys, F.when((F.col("status") == "ok") & ~fitted, F.lit("unfit")).otherwise(F.col("status")).alias("status"))
+    return status, M.attach_per_series(models, whole.filter("_whole"), keys).drop("_whole")
+
+
+def _require_fittable(weekly: DataFrame) -> None:
+    """Fail if the all-sales series is too short; weeks without a log are left out of its fit."""
+    status = series_status(weekly, [], skip_unusable=True).collect()[0]["status"]
+    if status != "ok":
+        raise GateError(f"the weekly series cannot be fitted: {status}")
+
+
+def _require_models(models: DataFrame) -> None:
+    if models.count() != 2:
+        raise GateError("the fit of the weekly series found no solution")
+
+
 def backtest_single(weekly: DataFrame, settings: M.ModelSettings = M.DEFAULT_SETTINGS) -> DataFrame:
     """One-row holdout score of the all-sales series: ``test_weeks``, ``mae``, ``mape``."""
     weekly = materialize(weekly)
-    status = series_status(weekly, []).collect()[0]["status"]
-    if status != "ok":
-        raise GateError(f"the weekly series cannot be fitted: {status}")
+    _require_fittable(weekly)
     models = fit_backtest_and_full(weekly, [], settings)
+    _require_models(models)
     return backtest_errors(weekly, models, [], settings)
 
 
@@ -133,10 +158,9 @@ def refresh_forecast_tables(
     """
     weekly = materialize(weekly)
     require_rows(weekly, "weekly series")
-    status = series_status(weekly, []).collect()[0]["status"]
-    if status != "ok":
-        raise GateError(f"the weekly series cannot be fitted: {status}")
+    _require_fittable(weekly)
     models = fit_backtest_and_full(weekly, [], settings)
+    _require_models(models)
     errors = backtest_errors(weekly, models, [], settings)
     report = shape_report(forecast_frame(weekly, models, [], settings), []).select(*REPORT_COLUMNS)
     run_id = run_id or new_run_id()
@@ -150,8 +174,6 @@ def refresh_forecast_tables(
     return written
 
 
-
-
 # -- jobs over a data folder --------------------------------------------------
 def _mart(spark: SparkSession, root: str):
     from salesmart.plans.mart import MartPlan
@@ -175,7 +197,7 @@ def refresh_forecast(spark: SparkSession, root: str) -> DataFrame:
 def forecast_report(spark: SparkSession, root: str) -> DataFrame:
     """The forecast report of the all-sales series, without publishing it."""
     weekly = _mart(spark, root).weekly
-    return forecast_series(weekly, []).select(*REPORT_COLUMNS)
+    return forecast_series(weekly, [], skip_unusable=True).select(*REPORT_COLUMNS)
 
 
 def backtest_demand(spark: SparkSession, root: str) -> DataFrame:

@@ -13,6 +13,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart import preset
+from salesmart.operators import customers as C
+from salesmart.operators import deliveries as D
 from salesmart.operators import ledger as L
 from salesmart.operators import star as S
 from salesmart.operators.quality import null_profile
@@ -22,10 +24,12 @@ from salesmart.sources.tables import read_table
 class LedgerPlan:
     """The stages of one mart refresh over landing tables, built lazily."""
 
-    def __init__(self, exports: DataFrame, rows: DataFrame, key_digits: int = preset.KEY_HEX_DIGITS):
+    def __init__(self, exports: DataFrame, rows: DataFrame, key_digits: int = preset.KEY_HEX_DIGITS, latest_only: bool = False):
+        """``latest_only`` loads just the last accepted delivery of each worksheet month."""
         self.exports = exports
         self.rows = rows
         self.key_digits = key_digits
+        self.latest_only = latest_only
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, **kwargs) -> "LedgerPlan":
@@ -49,8 +53,9 @@ class LedgerPlan:
 
     @cached_property
     def accepted_exports(self) -> DataFrame:
-        """Conformed exports that were not quarantined."""
-        return self.conformed_exports.join(self.rejected.select("export_id"), "export_id", "left_anti")
+        """Conformed exports that are to be loaded: those that were not quarantined."""
+        accepted = self.conformed_exports.join(self.rejected.select("export_id"), "export_id", "left_anti")
+        return D.latest_deliveries(accepted) if self.latest_only else accepted
 
     @cached_property
     def accepted(self) -> DataFrame:
@@ -310,3 +315,24 @@ def depot_service_mix(spark: SparkSession, root: str) -> DataFrame:
     from salesmart.operators.reports import service_mix
 
     return service_mix(LedgerPlan.from_root(spark, root).validated)
+
+
+def resent_export_changes(spark: SparkSession, root: str) -> DataFrame:
+    """What changed when a worksheet month was delivered again, as typed rows with their copies before and after."""
+    p = LedgerPlan.from_root(spark, root)
+    return D.delivery_changes(p.rows, p.conformed_exports)
+
+
+def customers_split_by_blank_type(spark: SparkSession, root: str) -> DataFrame:
+    """Customers that became two because their type was sometimes left blank."""
+    return C.split_by_blank_type(LedgerPlan.from_root(spark, root).validated)
+
+
+def misdated_sales(spark: SparkSession, root: str) -> DataFrame:
+    """Sales whose year was probably mistyped, with the likely date."""
+    return C.misdated_sales(LedgerPlan.from_root(spark, root).validated)
+
+
+def possible_duplicate_customers(spark: SparkSession, root: str) -> DataFrame:
+    """Pairs of customer names one typing slip apart that bought at the same depot."""
+    return C.similar_names(LedgerPlan.from_root(spark, root).validated)

@@ -316,3 +316,44 @@ SELECT *, CASE WHEN sum(gallons) OVER (PARTITION BY depot_code, month) = 0 THEN
   ELSE CAST(gallons AS DOUBLE) / sum(gallons) OVER (PARTITION BY depot_code, month) END AS gallon_share
 FROM mix"""
 )
+_SHEET = r"depot_code, regexp_replace(file_name, '_v2\.csv$', '.csv')"
+RESENT_EXPORT_CHANGES_SQL = (
+    LEDGER_CTES
+    + f""", deliveries AS (
+  SELECT export_id, lag(export_id) OVER (PARTITION BY {_SHEET} ORDER BY exported_at, export_id) AS previous_export_id
+  FROM sheet_exports WHERE export_id IN (SELECT export_id FROM header_report WHERE accepted)
+), roles AS (
+  SELECT d.*, {_RAW}, 0 AS before, 1 AS after FROM deliveries d JOIN conformed c ON c.export_id = d.export_id
+  WHERE previous_export_id IS NOT NULL
+  UNION ALL
+  SELECT d.*, {_RAW}, 1, 0 FROM deliveries d JOIN conformed c ON c.export_id = d.previous_export_id
+)
+SELECT export_id, previous_export_id, {_RAW}, CAST(sum(before) AS BIGINT) AS copies_before, CAST(sum(after) AS BIGINT) AS copies_after
+FROM roles GROUP BY ALL HAVING sum(before) <> sum(after)"""
+)
+CUSTOMERS_SPLIT_BY_BLANK_TYPE_SQL = (
+    LEDGER_CTES
+    + f""", split AS (
+  SELECT customer_name, count(*) FILTER (WHERE customer_type = {_q(preset.UNKNOWN_TYPE)}) AS unknown_sales,
+    CAST(sum(quantity) FILTER (WHERE customer_type = {_q(preset.UNKNOWN_TYPE)}) AS BIGINT) AS unknown_quantity,
+    CAST(sum(revenue) FILTER (WHERE customer_type = {_q(preset.UNKNOWN_TYPE)}) AS BIGINT) AS unknown_revenue,
+    list_sort(list(DISTINCT customer_type) FILTER (WHERE customer_type <> {_q(preset.UNKNOWN_TYPE)})) AS known_types
+  FROM validated GROUP BY customer_name
+)
+SELECT customer_name,
+  {_q(preset.CUSTOMER_KEY_PREFIX)} || substr(md5(customer_name || '_' || {_q(preset.UNKNOWN_TYPE)}), 1, {preset.KEY_HEX_DIGITS}) AS unknown_key,
+  unknown_sales, unknown_quantity, unknown_revenue, known_types,
+  CASE WHEN len(known_types) = 1
+    THEN {_q(preset.CUSTOMER_KEY_PREFIX)} || substr(md5(customer_name || '_' || known_types[1]), 1, {preset.KEY_HEX_DIGITS}) END AS likely_key
+FROM split WHERE unknown_sales > 0 AND len(known_types) > 0"""
+)
+MISDATED_SALES_SQL = (
+    LEDGER_CTES
+    + """, candidates AS (
+  SELECT v.*, (SELECT max(d) FROM (SELECT CAST(try_strptime(
+      CAST(year(v.exported_at) + 1 - k AS VARCHAR) || strftime(v.sale_date, '-%m-%d'), '%Y-%m-%d') AS DATE) AS d FROM range(10) t(k))
+    WHERE d <= CAST(v.exported_at AS DATE) + 1) AS likely_date
+  FROM validated v
+)
+SELECT export_id, row_num, depot_code, sale_date, likely_date, quantity FROM candidates WHERE sale_date <> likely_date"""
+)

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from salesmart.operators import quality as Q
 from salesmart.operators import reports as R
 from salesmart.operators import series as T
+from salesmart.operators.customers import refill_calendar
 from salesmart.sources.store import TableStore
 from salesmart.sources.tables import read_table
 
@@ -206,3 +207,9 @@ def customer_retention_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Per month, buying customer keys, first-time buyers and repeat buyers from the month before."""
     m = MartPlan.from_root(spark, root)
     return R.monthly_retention(m.sales, m.dates)
+
+
+def customers_due_for_refill(spark: SparkSession, root: str) -> DataFrame:
+    """When each customer is due to buy again, judged by the usual time between purchases."""
+    m = MartPlan.from_root(spark, root)
+    return refill_calendar(m.sales, m.dates, m.customers)

@@ -169,3 +169,20 @@ FROM active a JOIN firsts f ON a.customer_key = f.customer_key
 LEFT JOIN active p ON p.customer_key = a.customer_key AND CAST(p.month + INTERVAL 1 MONTH AS DATE) = a.month
 GROUP BY a.month"""
 )
+CUSTOMERS_DUE_FOR_REFILL_SQL = (
+    MART_CTES
+    + """, days AS (
+  SELECT DISTINCT customer_key, sale_date FROM joined WHERE quantity > 0
+), gaps AS (
+  SELECT *, sale_date - lag(sale_date) OVER (PARTITION BY customer_key ORDER BY sale_date) AS gap FROM days
+), rhythm AS (
+  SELECT customer_key, count(*) AS purchase_days, CAST(median(gap) AS DOUBLE) AS typical_gap_days, max(sale_date) AS last_date
+  FROM gaps GROUP BY customer_key HAVING count(*) > 1
+), named AS (
+  SELECT customer_key, list_sort(list(DISTINCT customer_name)) AS customer_names FROM mart_customers GROUP BY customer_key
+)
+SELECT r.customer_key, coalesce(customer_names, []) AS customer_names, purchase_days, typical_gap_days, last_date,
+  last_date + CAST(ceil(typical_gap_days) AS INTEGER) AS due_date,
+  CAST((SELECT max(sale_date) FROM joined) - (last_date + CAST(ceil(typical_gap_days) AS INTEGER)) AS INTEGER) AS days_overdue
+FROM rhythm r LEFT JOIN named n ON r.customer_key = n.customer_key"""
+)

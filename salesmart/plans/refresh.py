@@ -78,10 +78,10 @@ class BuiltStar:
         """Rows at each stage; the conformed, accepted and kept counts come from one pass."""
         p = self.plan
         flagged_exports = p.conformed_exports.join(
-            p.rejected.select("export_id", F.lit(True).alias("_rejected")), "export_id", "left"
+            p.accepted_exports.select("export_id", F.lit(True).alias("_loaded")), "export_id", "left"
         )
-        flags = L.conform_rows(p.rows, flagged_exports, carry=("_rejected",))
-        accepted = F.col("_rejected").isNull()
+        flags = L.conform_rows(p.rows, flagged_exports, carry=("_loaded",))
+        accepted = F.col("_loaded").isNotNull()
         kept = accepted & is_kept(F.col("sale_date"), F.col("customer_name"))
         passes = flags.agg(
             F.count(F.lit(1)).alias("conformed"), F.count_if(accepted).alias("accepted"), F.count_if(kept).alias("kept")
@@ -138,15 +138,20 @@ def _require_usable_export(plan: LedgerPlan) -> None:
     Q.require_rows(plan.accepted_exports.filter("accepted"), "the set of loadable exports")
 
 
-def refresh_mart_tables(spark: SparkSession, source_root: str, target_root: str, run_id: str | None = None) -> DataFrame:
+def refresh_mart_tables(
+    spark: SparkSession, source_root: str, target_root: str, run_id: str | None = None, latest_only: bool = False
+) -> DataFrame:
     """Full refresh: ledger exports to a gated star schema, replacing the four tables.
 
+    With ``latest_only``, a worksheet month delivered again replaces its earlier
+    delivery: sales that were corrected count once, and those struck are gone.
+
     Rejected exports go to ``quarantine`` with their reasons, stage counts to
     ``stage_row_counts`` and key collisions (reported, not fatal) to
     ``customer_key_collisions``; all are committed with the star schema.
     Returns the committed fact.
     """
-    plan = LedgerPlan.from_root(spark, source_root)
+    plan = LedgerPlan.from_root(spark, source_root, latest_only=latest_only)
     plan.rejected.persist()
     _require_usable_export(plan)
     star = BuiltStar(plan)
@@ -276,3 +281,8 @@ def forecast_from_published_mart(spark: SparkSession, root: str) -> DataFrame:
     refresh_mart_tables(spark, root, target)
     store = TableStore(spark, target)
     return forecast.refresh_forecast_tables(MartPlan.from_store(store).weekly, store)
+
+
+def apply_resent_exports(spark: SparkSession, root: str) -> DataFrame:
+    """The mart after all deliveries, each having replaced the earlier one of its worksheet month."""
+    return refresh_mart_tables(spark, root, fresh_dir(spark, "mart"), latest_only=True)

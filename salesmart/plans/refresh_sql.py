@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from salesmart import preset
-from salesmart.plans.ledger_sql import BUILD_FACT_SALES_SQL, LEDGER_CTES
+from salesmart.plans.ledger_sql import _SHEET, BUILD_FACT_SALES_SQL, LEDGER_CTES
 
 _STORED = ", ".join(preset.FACT_COLUMNS)
 
@@ -18,3 +18,8 @@ REFRESH_MART_INCREMENTAL_SQL = (
 UNION ALL
 SELECT {_STORED} FROM mart_sales WHERE transaction_key NOT IN (SELECT transaction_key FROM fact)"""
 )
+
+# The ledger's fact, if it held only the latest accepted delivery of each worksheet month.
+_REPLACED = f"""SELECT export_id FROM sheet_exports WHERE export_id NOT IN (SELECT export_id FROM rejected)
+  QUALIFY row_number() OVER (PARTITION BY {_SHEET} ORDER BY exported_at DESC, export_id DESC) > 1"""
+APPLY_RESENT_EXPORTS_SQL = BUILD_FACT_SALES_SQL.replace("SELECT * FROM bad WHERE", f"SELECT * FROM bad WHERE export_id NOT IN ({_REPLACED}) AND")

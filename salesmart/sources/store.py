@@ -6,21 +6,26 @@ new version folder, ``{root}/{table}/v={run_id}``, and a commit adds one small
 manifest, ``{root}/_commits/{number}.json``, naming the current version of every
 table. Readers follow the manifest with the highest number. A run that fails
 before its commit therefore leaves the previous tables in place, and all tables
-of one run become visible at once. A manifest is written under another name and
-then renamed, so a stopped run leaves no half manifest; if another run took the
-number first, the commit merges with that run's tables and takes the next.
+of one run become visible at once. A manifest appears whole and never replaces
+another: local folders and HDFS get a finished file renamed or linked into place,
+object stores create it only if its name is free. If another run took the number
+first, the commit merges with that run's tables and takes the next.
 """
 
 from __future__ import annotations
 
 import json
+import os
 import re
 import time
 import uuid
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, SparkSession
 
 COMMITS = "_commits"
+# File systems whose rename fails if the target exists.
+RENAME_KEEPS = {"hdfs", "viewfs", "abfs", "abfss"}
 
 
 def new_run_id() -> str:
@@ -28,6 +33,15 @@ def new_run_id() -> str:
     return time.strftime("%Y%m%dT%H%M%S", time.gmtime()) + f"{time.time_ns() % 10**9:09d}-{uuid.uuid4().hex[:8]}"
 
 
+def _link(source: str, target: str) -> bool:
+    """Give a local file a second name; False if that is taken."""
+    try:
+        os.link(source, target)
+        return True
+    except FileExistsError:
+        return False
+
+
 class TableStore:
     """Tables published under ``root`` through manifest commits."""
 
@@ -171,16 +185,37 @@ class TableStore:
         """Put a manifest under its number; False if that is taken."""
         final = self._Path(f"{self.root}/{COMMITS}/{manifest['number']:012d}.json")
         draft = self._Path(f"{self.root}/{COMMITS}/{uuid.uuid4().hex}.draft")
+        content = bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8"))
+        if self._fs.getScheme() not in RENAME_KEEPS | {"file"}:
+            return self._create_if_absent(final, content)
         try:
             out = self._fs.create(draft, False)
             try:
-                out.write(bytearray(json.dumps(manifest, sort_keys=True).encode("utf-8")))
+                out.write(content)
             finally:
                 out.close()
-            return not self._fs.exists(final) and self._fs.rename(draft, final)
+            if self._fs.getScheme() == "file":
+                return _link(draft.toUri().getPath(), final.toUri().getPath())
+            return self._fs.rename(draft, final)
         finally:
             self._fs.delete(draft, False)
 
+    def _create_if_absent(self, path, content: bytearray) -> bool:
+        """Create a file on an object store, which shows it whole when it is closed or not at all."""
+        if self._fs.exists(path):
+            return False
+        try:
+            out = self._fs.createFile(path).recursive().overwrite(False).opt("fs.option.create.conditional.overwrite", True).build()
+            try:
+                out.write(content)
+            finally:
+                out.close()
+            return True
+        except Py4JJavaError:
+            if self._fs.exists(path):
+                return False
+            raise
+
     def discard(self, run_id: str) -> None:
         """Remove the uncommitted version folders this object wrote for ``run_id``."""
         for path in self._written.pop(run_id, []):

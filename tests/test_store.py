@@ -1,5 +1,7 @@
 """Commits survive stopped writers, parallel runs and any run id."""
 
+import json
+
 import pytest
 
 from salesmart.sources.store import COMMITS, TableStore
@@ -57,3 +59,19 @@ def test_failed_manifest_write_keeps_the_previous_tables(spark, workdir, monkeyp
     with pytest.raises(OSError):
         store.commit("r2", ["t"])
     assert values(TableStore(spark, workdir)) == [0]
+
+
+@pytest.mark.parametrize("object_store", [False, True])
+def test_commits_at_once_lose_no_table(spark, workdir, monkeypatch, object_store):
+    from concurrent.futures import ThreadPoolExecutor
+
+    stores = [TableStore(spark, workdir) for _ in range(8)]
+    if object_store:
+        monkeypatch.setattr(TableStore, "_publish", lambda self, m: self._create_if_absent(self._Path(f"{self.root}/_commits/{m['number']:012d}.json"), bytearray(json.dumps(m).encode())))
+        # Local files have no conditional creation, so these commits follow each other.
+        stores = stores[:1] * 8
+    with ThreadPoolExecutor(1 if object_store else 8) as pool:
+        list(pool.map(lambda i: stores[i].commit(f"run{i}", [f"table{i}"]), range(8)))
+    manifest = stores[0].manifest()
+    assert manifest["number"] == 8 and manifest["tables"] == {f"table{i}": f"table{i}/v=run{i}" for i in range(8)}
+    assert not stores[0]._create_if_absent(stores[0]._Path(f"{workdir}/_commits/000000000008.json"), bytearray(b"{}"))
