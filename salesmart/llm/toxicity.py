@@ -44,11 +44,10 @@ class ToxicityModel:
     offset: float
 
 
-def _log_ratios(labelled: DataFrame, least_z: float) -> tuple[np.ndarray, int, int]:
+def _log_ratios(labelled: DataFrame, most: int) -> tuple[np.ndarray, int, int]:
     """The log-count ratio of each bucket over all labelled texts, and the numbers of other and toxic texts.
 
-    Buckets whose ratio is within ``least_z`` standard errors of 0 get 0: they
-    tell nothing.
+    The ``most`` buckets whose ratio is the most standard errors from 0 keep it; the others get 0.
     """
 
     def run(source: Iterable[tuple]) -> Iterator[tuple]:
@@ -72,8 +71,10 @@ def _log_ratios(labelled: DataFrame, least_z: float) -> tuple[np.ndarray, int, i
         return ratios, *((totals["a"], totals["b"]) if totals else (0, 0))
     ratio = F.log((F.col("b") + 1) / (totals["b"] + 2)) - F.log((F.col("a") + 1) / (totals["a"] + 2))
     error = F.sqrt(1 / (F.col("b") + 1) + 1 / (F.col("a") + 1))
-    telling = sums.where("bucket >= 0").select("bucket", ratio.alias("ratio")).where(F.abs(ratio) > least_z * error)
-    for row in telling.collect():
+    ranked = sums.where("bucket >= 0").select("bucket", ratio.alias("ratio"), (F.abs(ratio) / error).alias("z"), "a", "b")
+    # What stands in the same share of both classes tells nothing.
+    ranked = ranked.where(F.col("b") * totals["a"] != F.col("a") * totals["b"])
+    for row in ranked.orderBy(F.desc("z"), "bucket").limit(most).collect():
         ratios[row["bucket"]] = row["ratio"]
     return ratios, totals["a"], totals["b"]
 
@@ -91,25 +92,27 @@ def _fit(rows: DataFrame, ratios: np.ndarray, penalty: float) -> ToxicityModel:
 
 
 def learn_toxicity(
-    docs: DataFrame, labels: DataFrame, sample: int = 20_000, least_z: float = 4.0, penalty: float = 1e-4
+    docs: DataFrame, labels: DataFrame, sample: int = 20_000, most: int = 4096, penalty: float = 1e-4
 ) -> ToxicityModel:
     """Learn from the texts of ``docs`` with a ``toxic`` label (0 or 1) in ``labels``.
 
     The log-count ratios cover all labelled texts. The regression is fitted on
-    the few telling features of about ``sample`` labelled texts, chosen by a
-    hash of their id. Rows with a null id, text or label are left out. If only
+    the ``most`` telling features of about ``sample`` labelled texts, chosen by
+    a hash of their id. A doc_id labelled twice counts twice. Rows with a null id, text or label are left out. If only
     one class is labelled, or none, every text gets its rate; if no n-gram
     tells the classes apart, every text gets the share of toxic ones.
     """
     known = labels.where("toxic is not null").select("doc_id", "toxic")
     texts = docs.where("text is not null").select("doc_id", "text")
-    ratios, others, toxics = _log_ratios(texts.join(known, "doc_id"), least_z)
+    # Read back in large parts, so that few tasks each send a count for every bucket.
+    labelled = written(texts.join(known, "doc_id"), "labelled-texts")
+    ratios, others, toxics = _log_ratios(labelled, most)
     if not others or not toxics:
         return ToxicityModel(ratios, 10.0 if toxics else -10.0)
     if not ratios.any():
         return ToxicityModel(ratios, float(np.log(toxics / others)))
     share = min(1.0, sample / (others + toxics))
-    chosen = texts.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < share * (1 << 20))
+    chosen = labelled.where(F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(1 << 20)) < share * (1 << 20))
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
 
     def run(source: Iterable[tuple]) -> Iterator[tuple]:
@@ -118,7 +121,7 @@ def learn_toxicity(
             found = features(text)
             yield int(toxic > 0), place[np.unique(found[shared.value[found] != 0])].tolist()
 
-    picked = map_columns(chosen.join(known, "doc_id"), ["text", "toxic"], run, "toxic int, found array<int>")
+    picked = map_columns(chosen, ["text", "toxic"], run, "toxic int, found array<int>")
     # The sample is small, and each step of the fit runs one task for each partition.
     return _fit(written(picked, "toxicity-features").coalesce(docs.sparkSession.sparkContext.defaultParallelism), ratios, penalty)
 
