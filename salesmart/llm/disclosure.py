@@ -211,7 +211,8 @@ def find_private_spans(docs: DataFrame, threshold: float = 0.9, support: int = 3
     terms = written(disclosing_terms(docs, threshold, support), "terms")
     found = _words(_lines(docs)).join(terms.select("term"), "term")
     held = found.groupBy("doc_id").agg(F.concat_ws("|", F.sort_array(F.collect_set("term"))).alias("_terms"))
-    marked = find_values(docs.join(held, "doc_id", "left"))
+    # Stored first, so that the planner knows its size: few documents hold such words.
+    marked = find_values(docs.join(written(held, "term-documents"), "doc_id", "left"))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.col("_terms"), F.lit(r")(?!\p{L})"))
     added = F.when(F.col("_terms").isNotNull(), _spans(F.coalesce("text", F.lit("")), pattern, "term", len(PATTERNS)))
     free = F.filter(
