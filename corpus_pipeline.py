@@ -7,12 +7,12 @@ no more than its current stage.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.containment import find_items
 from salesmart.llm.disclosure import find_private_spans, redact
-from salesmart.llm.importance import draw_documents, draw_key, learn_ratios
+from salesmart.llm.importance import draw_documents, learn_ratios
 from salesmart.llm.jaccard_join import near_duplicates
 from salesmart.llm.jobs import vocabulary
 from salesmart.llm.prefix_bpe import encode_documents
@@ -20,27 +20,40 @@ from salesmart.session import fresh_dir
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents drawn for their likeness to texts labelled good."""
+    """Keep the documents drawn for their likeness to texts labelled good; null and empty texts are neutral."""
     good = spark.read.parquet(f"{sf_dir}/labels.parquet").where("quality = 1")
     ratios = learn_ratios(docs, good)
-    last, _ = draw_documents(docs, ratios)
-    return docs.where(draw_key(spark, ratios) >= last)
+    last, scored = draw_documents(docs, ratios, whole=True)
+    return scored.where(F.col("draw") >= last).select("row.*")
+
+
+def _row_key() -> Column:
+    """Names a row by its id and text, as ids may be null or shared by different texts."""
+    return F.xxhash64("doc_id", "text")
+
+
+def _without(docs: DataFrame, keys: DataFrame) -> DataFrame:
+    """The documents whose row key isn't among ``keys``."""
+    named = docs.select(_row_key().alias("key"), F.struct(*docs.columns).alias("row"))
+    return named.join(keys.toDF("key"), "key", "left_anti")
 
 
 def keep_one_of_each_class(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate class, and all without an id."""
-    classes = near_duplicates(docs)
-    kept = docs.join(classes.where("doc_id <> class_id").select("doc_id").distinct(), "doc_id", "left_anti")
-    repeated = docs.where("doc_id is not null").groupBy("doc_id").count().where("count > 1")
-    if repeated.isEmpty():
-        return kept.select(docs.columns)
-    return kept.where("doc_id is not null").dropDuplicates(["doc_id"]).unionByName(kept.where("doc_id is null")).select(docs.columns)
+    """Keep one document of each near-duplicate class, and one of each repeated row.
+
+    Documents without a word have no near duplicates and stay.
+    """
+    classes = near_duplicates(docs.select(_row_key().alias("doc_id"), "text"))
+    kept = _without(docs, classes.where("doc_id <> class_id").select("doc_id").distinct())
+    if not classes.groupBy("doc_id").count().where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["key"])
+    return kept.select("row.*")
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop documents that contain a benchmark item."""
-    found = find_items(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
-    return docs.join(found.select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """Drop documents that contain a benchmark item; those with a null text contain none."""
+    found = find_items(docs.select(_row_key().alias("doc_id"), "text"), spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    return _without(docs, found.select("doc_id").distinct()).select("row.*")
 
 
 def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

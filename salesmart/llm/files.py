@@ -8,10 +8,12 @@ repeated task is never read.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 import pyarrow as pa
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import fresh_dir
 
@@ -37,6 +39,18 @@ def open_random(uri: str) -> pa.NativeFile:
     return system.open_input_file(path)
 
 
+@contextmanager
+def small_batches(spark: SparkSession, size: int = 1 << 20) -> Iterator[None]:
+    """Hand rows to Python in batches of about 1 MB, so that long texts don't fill a worker's memory."""
+    name = "spark.sql.execution.arrow.maxBytesPerBatch"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(size))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
 def written(df: DataFrame, purpose: str) -> DataFrame:
     """``df`` computed once into a new table of the shared work folder, and read back.
 
@@ -44,5 +58,6 @@ def written(df: DataFrame, purpose: str) -> DataFrame:
     the step it worked on.
     """
     path = fresh_dir(df.sparkSession, purpose)
-    df.write.parquet(path)
+    with small_batches(df.sparkSession):
+        df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)

@@ -83,10 +83,11 @@ def learn_ratios(docs: DataFrame, target_ids: DataFrame, count: int = BUCKETS, s
 
 
 def log_weight(spark: SparkSession, ratios: np.ndarray, most: int = 400) -> Callable[[str], Column]:
-    """A column function of a text: the log of p(target) / p(raw). A null or empty text has 0.
+    """A column function of a text: the log of p(target) / p(raw), damped by length. A null or empty text has 0.
 
-    A text of more than ``most`` n-grams weighs as much as an average stretch
-    of it with that many, so a slight tendency doesn't add up with its length.
+    The sum over a text's n-grams is taken as if ``most`` neutral ones stood
+    beside them and then scaled to ``most``, so it approaches a limit set by the
+    text's average and a slight tendency doesn't add up with its length.
     """
     shared = spark.sparkContext.broadcast(ratios)
 
@@ -94,7 +95,7 @@ def log_weight(spark: SparkSession, ratios: np.ndarray, most: int = 400) -> Call
     def weigh(texts: pd.Series) -> pd.Series:
         table = shared.value
         found = (table[buckets(t or "", len(table))] for t in texts)
-        return pd.Series([float(f.sum()) * min(1.0, most / max(len(f), 1)) for f in found], dtype="float64")
+        return pd.Series([float(f.sum()) * most / (most + len(f)) for f in found], dtype="float64")
 
     return weigh
 
@@ -121,23 +122,22 @@ def kth_largest(values: DataFrame, column: str, k: int, few: int = 10_000) -> fl
             k -= row["count"]
 
 
-def draw_key(spark: SparkSession, ratios: np.ndarray, seed: int = 1) -> Column:
-    """The log weight of a row's ``text``, with the Gumbel noise of its ``doc_id``."""
-    return log_weight(spark, ratios)("text") + gumbel("doc_id", seed)
-
-
-def draw_documents(docs: DataFrame, ratios: np.ndarray, k: int | None = None, margin: float = 5.0, seed: int = 1) -> tuple[float, DataFrame]:
+def draw_documents(
+    docs: DataFrame, ratios: np.ndarray, k: int | None = None, margin: float = 5.0, seed: int = 1, whole: bool = False
+) -> tuple[float, DataFrame]:
     """Draw the ``k`` documents that look most like the target texts.
 
     Returns the smallest key drawn, and ``(doc_id, log_weight, draw)`` for all
     rows; those with a ``draw`` of at least that key are drawn. ``k`` defaults
     to the number of documents with a log weight above ``-margin``, which
     rejects those e**margin times likelier to be raw than target text. Rows
-    that tie for the last place are all drawn. Null and empty texts weigh 1;
+    that tie for the last place are all drawn. With ``whole``, the column
+    ``row`` holds each document as it was. Null and empty texts weigh 1;
     repeated rows share one draw. From no rows, none are drawn.
     """
     weigh = log_weight(docs.sparkSession, ratios)
-    scored = docs.select("doc_id", weigh("text").alias("log_weight")).withColumn("draw", F.col("log_weight") + gumbel("doc_id", seed))
+    row = [F.struct(*docs.columns).alias("row")] if whole else []
+    scored = docs.select("doc_id", weigh("text").alias("log_weight"), *row).withColumn("draw", F.col("log_weight") + gumbel("doc_id", seed))
     scored = written(scored, "weights")
     if k is None:
         k = scored.where(F.col("log_weight") > -margin).count()

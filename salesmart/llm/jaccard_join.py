@@ -20,11 +20,13 @@ from salesmart.llm.components import connected_components
 from salesmart.llm.files import written
 from salesmart.llm.shingles import choose_bands, hash_family, minhash, mix, shingles
 
+# The most documents, and about the most shingles, on each side of a comparison.
 BLOCK = 1024
+BLOCK_SHINGLES = 1 << 20
 
 
 def _signatures(docs: DataFrame, size: int, bands: int, rows: int, signs: bool = False) -> DataFrame:
-    """Per document, a 128-bit name of its shingle set and one hash for each band."""
+    """Per document, a 128-bit name and the size of its shingle set, and one hash for each band."""
     family = hash_family(bands * rows)
     order = np.arange(bands, dtype=np.uint64)
 
@@ -32,13 +34,13 @@ def _signatures(docs: DataFrame, size: int, bands: int, rows: int, signs: bool =
         for doc_id, text in source:
             found = np.unique(shingles(text, size, signs))
             if not len(found):
-                yield doc_id, None, None, None
+                yield doc_id, None, None, 0, None
                 continue
             name = [int(mix(found + np.uint64(i)).sum(dtype=np.uint64).view(np.int64)) for i in (1, 2)]
             band = mix(_fold(minhash(found, family).reshape(bands, rows)) + order)
-            yield doc_id, *name, band.view(np.int64).tolist()
+            yield doc_id, *name, len(found), band.view(np.int64).tolist()
 
-    return map_columns(docs, ["doc_id", "text"], run, "doc_id long, set_a long, set_b long, bands array<long>")
+    return map_columns(docs, ["doc_id", "text"], run, "doc_id long, set_a long, set_b long, shingles long, bands array<long>")
 
 
 def _fold(rows: np.ndarray) -> np.ndarray:
@@ -132,8 +134,9 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
     signed = written(_signatures(docs, size, bands, rows), "signatures")
     named = signed.where("doc_id is not null and set_a is not null")
     # One document stands for all with an equal shingle set.
-    classes = written(named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies")), "classes")
+    classes = written(named.groupBy("set_a", "set_b").agg(F.min("doc_id").alias("rep"), F.count("*").alias("copies"), F.max("shingles").alias("shingles")), "classes")
     first = classes.select(F.col("rep").alias("doc_id"), "set_a", "set_b", "copies")
+    lengths = classes.select(F.col("rep").alias("id"), "shingles").dropDuplicates(["id"])
     entries = (
         named.join(first, ["doc_id", "set_a", "set_b"])
         .dropDuplicates(["doc_id", "set_a", "set_b"])
@@ -143,7 +146,8 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
     proposed = connected_components(entries.join(shared, "band").select("doc_id", "hub"), "doc_id", "hub")
     proposed = written(proposed, "proposed")
 
-    sizes = proposed.groupBy("component").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("shingles") / BLOCK_SHINGLES)).cast("int")
+    sizes = proposed.join(lengths, "id").groupBy("component").agg(blocks.alias("blocks"))
     members = (
         proposed.join(sizes, "component")
         .join(first.withColumnRenamed("doc_id", "id"), "id")

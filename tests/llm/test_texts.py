@@ -200,7 +200,8 @@ def test_quality_draw(spark):
     assert kept >= {i for i, _ in good} and not kept & {i for i, _ in junk}
     last, scored = importance.draw_documents(docs, ratios, k=7)
     assert scored.where(F.col("draw") >= last).count() == 7
-    assert docs.where(importance.draw_key(spark, ratios) >= last).count() == 7
+    last, scored = importance.draw_documents(docs, ratios, k=7, whole=True)
+    assert scored.where(F.col("draw") >= last).select("row.*").intersect(docs).count() == 7
     assert importance.draw_documents(docs.limit(0), ratios)[1].count() == 0
 
 
@@ -217,7 +218,7 @@ def test_weight_does_not_add_up_with_length(spark):
     weigh = importance.log_weight(spark, np.full(importance.BUCKETS, -0.01))
     docs = documents(spark, [(1, sentence(1, 50)), (2, sentence(2, 5000)), (3, None)])
     weights = {r.doc_id: r.w for r in docs.select("doc_id", weigh("text").alias("w")).collect()}
-    assert weights == pytest.approx({1: -0.99, 2: -4.0, 3: 0.0})
+    assert weights == pytest.approx({1: -0.99 * 400 / 499, 2: -99.99 * 400 / 10399, 3: 0.0})
 
 
 @pytest.mark.parametrize("k", [1, 17, 5000, 9999])
