@@ -62,6 +62,8 @@ def _log_ratios(labelled: DataFrame, most: int) -> tuple[np.ndarray, int, int]:
         for part in np.array_split(seen, len(seen) // 50_000 + 1):
             yield part.tolist(), *sums[:, part].tolist()
 
+    # Each task sends a count for nearly every bucket, so there is one task for each core.
+    labelled = labelled.coalesce(labelled.sparkSession.sparkContext.defaultParallelism)
     parts = map_columns(labelled, ["text", "toxic"], run, "bucket array<int>, other array<int>, toxic array<int>")
     sums = parts.selectExpr("inline(arrays_zip(bucket, other, toxic))").groupBy("bucket")
     sums = written(sums.agg(F.sum("other").alias("a"), F.sum("toxic").alias("b")), "n-gram-counts")
@@ -104,7 +106,6 @@ def learn_toxicity(
     """
     known = labels.where("toxic is not null").select("doc_id", "toxic")
     texts = docs.where("text is not null").select("doc_id", "text")
-    # Read back in large parts, so that few tasks each send a count for every bucket.
     labelled = written(texts.join(known, "doc_id"), "labelled-texts")
     ratios, others, toxics = _log_ratios(labelled, most)
     if not others or not toxics:
