@@ -117,7 +117,7 @@ def explain_forecast(weekly: DataFrame, keys: list[str], settings: M.ModelSettin
     weekly = materialize(weekly)
     status = forecast.series_status(weekly, keys)
     ok = weekly.join(status.filter("status = 'ok'").select(*keys), keys, "left_semi")
-    status, models = forecast._fitted(status, forecast.fit_backtest_and_full(ok, keys, settings), keys)
+    status, models = forecast.flag_unfit(status, forecast.fit_backtest_and_full(ok, keys, settings), keys)
     full = models.filter("scope = 'full'").drop("scope")
     parts = M.predict(full, T.future_frame(weekly, keys), keys, settings=settings, how="left", with_effects=True)
     names = {"closed_days": "closed_effect", "open_days": "open_effect", "weekend_days": "weekend_effect", "lag_1": "lag_effect"}

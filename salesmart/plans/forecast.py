@@ -100,7 +100,7 @@ def forecast_series(
     status = series_status(weekly, keys, skip_unusable)
     weekly_ok = _fittable(weekly, status, keys)
     models = fit_backtest_and_full(weekly_ok, keys, settings)
-    status, models = _fitted(status, models, keys)
+    status, models = flag_unfit(status, models, keys)
     errors = backtest_errors(weekly_ok, models, keys, settings).select(*keys, "mae", "mape")
     report = shape_report(forecast_frame(weekly, models, keys, settings), keys)
     with_status = M.attach_per_series(report, status, keys, "left")
@@ -116,7 +116,7 @@ def _fittable(weekly: DataFrame, status: DataFrame, keys: list[str]) -> DataFram
     return weekly.join(ok.drop("status"), list(keys), "left_semi") if keys else M.attach_per_series(weekly, ok, keys).drop("status")
 
 
-def _fitted(status: DataFrame, models: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
+def flag_unfit(status: DataFrame, models: DataFrame, keys: list[str]) -> tuple[DataFrame, DataFrame]:
     """Flag series that lack one of their two models as ``unfit``, and drop the other model."""
     whole = models.groupBy(*keys).agg((F.count(F.lit(1)) == 2).alias("_whole"))
     flagged = M.attach_per_series(status, whole, keys, "left")
