@@ -172,7 +172,8 @@ def nearest_neighbours(
         made.held[row["cell"]] = row["count"]
     asked = queries.where(sound).select("vec_id", "embedding").dropDuplicates(["vec_id"])
     trial = [tuple(r) for r in asked.orderBy(F.xxhash64("vec_id"), "vec_id").limit(trials).collect()]
-    visit = _needed_visits(index, made, trial, count, recall)
+    # At least enough for a full list beside the query itself.
+    visit = max(count + 1, _needed_visits(index, made, trial, count, recall))
 
     # Bins join neighbouring cells up to PART vectors; a larger cell is dealt over several parts.
     bins = np.cumsum(made.held) // PART

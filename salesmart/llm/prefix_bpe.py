@@ -6,16 +6,15 @@ there, a compatibility test of neighbouring tokens picks the right one, and the
 encoding is read backwards along the entries. The work grows with the length
 of the word, however long it is.
 
-Reads the vocabulary files of tokenizers with word ends: text is normalised to
-NFC, white space is collapsed, letters are lower case, and each word's last
-token carries the end mark.
+Reads the vocabulary files of tokenizers with word ends: each word's last token
+carries the end mark. Normalising a text and cutting it into words is left to
+the tokenizers library, as each version of Unicode has other letters.
 """
 
 from __future__ import annotations
 
 import json
 import re
-import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from hashlib import sha256
@@ -23,11 +22,11 @@ from hashlib import sha256
 import ahocorasick
 import regex
 from pyspark.sql import DataFrame
+from tokenizers import Tokenizer
 
 from salesmart.llm.batches import map_columns
 
 SPACE = r"\t-\r \x85\xa0  -     　"
-WORD = rf"'s|'t|'re|'ve|'m|'ll|'d|\p{{L}}+|\p{{N}}|[^{SPACE}\p{{L}}\p{{N}}]+"
 END = "</w>"
 NEVER = 1 << 60
 KEPT_WORDS = 300_000
@@ -68,8 +67,8 @@ class PrefixEncoder:
             if token not in self.parts or self._meeting(*self.parts[token]) == self.parts[token]:
                 self.automaton.add_word(token, token)
         self.automaton.make_automaton()
-        self.bytes = dict(enumerate(byte_characters()))
-        self.word = regex.compile(WORD)
+        bare = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}))
+        self.normalise, self.words = bare.normalizer.normalize_str, bare.pre_tokenizer.pre_tokenize_str
         self.chunk = re.compile(f"[^{SPACE}]+")
         self.split = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")") if self.special else None
         self.known: dict[str, tuple[bytes, str]] = {}
@@ -110,8 +109,8 @@ class PrefixEncoder:
         return self.fits[key]
 
     def encode_word(self, word: str) -> list[str]:
-        """The tokens of one word."""
-        text = "".join(map(self.bytes.__getitem__, word.encode("utf-8"))) + "\t"
+        """The tokens of one word, whose bytes are given as printable characters."""
+        text = word + "\t"
         last: list[str | None] = [None] * (len(text) + 1)
         for end, token in self.automaton.iter(text):
             start = end + 1 - len(token)
@@ -125,9 +124,7 @@ class PrefixEncoder:
 
     def _entry(self, chunk: str) -> tuple[bytes, str]:
         """The ids and tokens of a run of characters without white space."""
-        # A capital sigma has the same lower case wherever it stands.
-        plain = unicodedata.normalize("NFC", chunk).replace("Σ", "σ").lower()
-        tokens = [t for word in self.word.findall(plain) for t in self.encode_word(word)]
+        tokens = [t for word, _ in self.words(self.normalise(chunk)) for t in self.encode_word(word)]
         entry = b"".join(self.ids[t].to_bytes(4, "little") for t in tokens), " ".join(tokens).replace("\t", END)
         if len(chunk) <= 64:
             if len(self.known) >= KEPT_WORDS:

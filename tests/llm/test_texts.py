@@ -134,6 +134,9 @@ def test_prefix_encoding_matches_the_library(spark, vocabulary_dir):
     draw = random.Random(1)
     letters = "aabbccdeeeilmnorstthyz'é ñßΣσςİı0123  \n\t\x1c\x85 $%_-\U0001f600한글漢字"
     texts = ["".join(draw.choice(letters) for _ in range(draw.randint(0, 30))) for _ in range(3000)]
+    planes = [0x800, 0x3000, 0xD800, 0x20000, 0x110000]
+    anywhere = [[draw.randrange(draw.choice(planes)) for _ in range(30)] for _ in range(3000)]
+    texts += ["".join(chr(c) for c in codes if not 0xD800 <= c < 0xE000) for codes in anywhere]
     texts += ["a<|endoftext|>b", "ab" * 20000, "It's THE end."]
     rows = prefix_bpe.encode_documents(documents(spark, [*enumerate(texts, 1000), *ODD]), path).collect()
     assert len(rows) == len(texts) + len(ODD)
