@@ -20,12 +20,12 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     links = written(ends.where("big > small").distinct(), "links")
     before = _state(links)
     while True:
-        both = links.unionByName(links.select(F.col("big").alias("small"), F.col("small").alias("big")))
-        least = both.groupBy("big").agg(F.min("small").alias("n")).select(F.col("big").alias("id"), F.least("big", "n").alias("root"))
-        large = _to_root(both.select(F.col("big").alias("id"), F.col("small").alias("other")).where("other > id"), least)
-        least = large.groupBy("big").agg(F.min("small").alias("root")).withColumnRenamed("big", "id")
-        small = _to_root(large.select(F.col("big").alias("id"), F.col("small").alias("other")), least)
-        links = written(small.unionByName(least.select(F.col("id").alias("big"), F.col("root").alias("small"))).distinct(), "links")
+        # Stored, so that Spark sees its size and can split the links of an id that has very many.
+        least = written(links.groupBy(F.col("big").alias("small")).agg(F.min("small").alias("root")), "roots")
+        large = links.join(least, "small", "left").select("big", F.coalesce("root", "small").alias("small")).distinct()
+        least = large.groupBy("big").agg(F.min("small").alias("root"))
+        small = large.join(least, "big").where("small > root").select(F.col("small").alias("big"), F.col("root").alias("small"))
+        links = written(small.unionByName(least.withColumnRenamed("root", "small")).distinct(), "links")
         state = _state(links)
         if state == before:
             break
@@ -35,11 +35,6 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
     )
 
 
-def _to_root(pairs: DataFrame, roots: DataFrame) -> DataFrame:
-    """Link the other end of each pair to the root of its id."""
-    return pairs.join(roots, "id").select(F.col("other").alias("big"), F.col("root").alias("small")).where("big > small").distinct()
-
-
 def _state(links: DataFrame) -> tuple:
     """A count and checksum that tell whether a round changed the links."""
     return tuple(links.agg(F.count("*"), F.sum(F.xxhash64("big", "small").cast("decimal(38,0)"))).first())

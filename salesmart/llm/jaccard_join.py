@@ -101,6 +101,14 @@ def _compare(group: pd.DataFrame, size: int, similarity: float) -> pd.DataFrame:
     return pd.DataFrame({"doc_id": ids, "links": linked @ copies, "root": root})
 
 
+def _proposed(entries: DataFrame) -> DataFrame:
+    """``(id, component)``: documents joined by chains of equal band hashes."""
+    shared = entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
+    # Stored, so that Spark can split the join where one band holds very many documents.
+    linked = entries.join(written(shared, "bands"), "band").select("doc_id", "hub")
+    return connected_components(linked, "doc_id", "hub")
+
+
 def likely_copies(docs: DataFrame, ids: DataFrame, similarity: float = 0.8, size: int = 5, recall: float = 0.95) -> DataFrame:
     """``(id, component)``: the groups of two and more likely near copies among the documents of ``ids``.
 
@@ -111,8 +119,7 @@ def likely_copies(docs: DataFrame, ids: DataFrame, similarity: float = 0.8, size
     bands, rows = choose_bands(similarity, recall, 64)
     signed = written(_signatures(docs, size, bands, rows, signs=True).where("bands is not null").select("doc_id", "bands"), "copy-signatures")
     entries = signed.join(ids.select("doc_id"), "doc_id", "left_semi").select("doc_id", F.explode("bands").alias("band"))
-    shared = entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    return connected_components(entries.join(shared, "band").select("doc_id", "hub"), "doc_id", "hub")
+    return _proposed(entries)
 
 
 def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, recall: float = 0.999) -> DataFrame:
@@ -142,12 +149,10 @@ def near_duplicates(docs: DataFrame, similarity: float = 0.8, size: int = 5, rec
         .dropDuplicates(["doc_id", "set_a", "set_b"])
         .select("doc_id", F.explode("bands").alias("band"))
     )
-    shared = entries.groupBy("band").agg(F.min("doc_id").alias("hub"), F.max("doc_id").alias("last")).where("hub < last")
-    proposed = connected_components(entries.join(shared, "band").select("doc_id", "hub"), "doc_id", "hub")
-    proposed = written(proposed, "proposed")
+    proposed = written(_proposed(entries), "proposed")
 
     blocks = F.ceil(F.greatest(F.count("*") / BLOCK, F.sum("shingles") / BLOCK_SHINGLES)).cast("int")
-    sizes = proposed.join(lengths, "id").groupBy("component").agg(blocks.alias("blocks"))
+    sizes = written(proposed.join(lengths, "id").groupBy("component").agg(blocks.alias("blocks")), "blocks")
     members = (
         proposed.join(sizes, "component")
         .join(first.withColumnRenamed("doc_id", "id"), "id")

@@ -39,8 +39,10 @@ def page_captures(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     html = F.coalesce("html", F.lit(""))
     digests = pages.select("page_id", F.sha1(html.cast("binary")).alias("digest"), F.octet_length(html).alias("size"))
     shared = digests.where(F.col("size") >= least_bytes).groupBy("digest").agg(F.max("page_id").alias("refers_to"), F.count("*").alias("n"))
+    # Stored, so that Spark can split the join where very many pages are equal.
+    shared = written(shared.where("n > 1").drop("n"), "payloads")
     repeats = (
-        digests.join(shared.where("n > 1"), "digest")
+        digests.join(shared, "digest")
         .where("not page_id <=> refers_to")
         .select(F.coalesce("page_id", F.lit(-1)).alias("key"), "digest", "refers_to")
         .distinct()
@@ -117,8 +119,8 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
     """Rewrite every archive of ``path`` into ``folder``; returns ``(source, path, index, records, whole)``.
 
     ``index`` is a file of one JSON line for each record: offset, length,
-    record id, type and target. An archive that breaks off is kept up to its
-    last whole record and has ``whole`` false. An empty archive gives an empty
+    record id, type and target. An archive that breaks off, or holds anything but
+    records, is kept up to its last sound record and has ``whole`` false. An empty archive gives an empty
     one. A task works on one archive at a time and holds one compressed record.
     """
 
@@ -141,13 +143,21 @@ def normalise_archives(archives: DataFrame, folder: str) -> DataFrame:
                         index.write(json.dumps(entry).encode() + b"\n")
                         offset += len(member)
                         records += 1
-                except (EOFError, zlib.error, gzip.BadGzipFile):
+                except (EOFError, ValueError, zlib.error, gzip.BadGzipFile):
                     whole = False
             yield archive, path, f"{path}.idx", records, whole
 
     return written(map_columns(archives, ["path"], run, "source string, path string, index string, records long, whole boolean"), "archives")
 
 
+def require_whole(archives: DataFrame) -> DataFrame:
+    """The normalised archives, or an error that names some of those that are not whole."""
+    broken = [r["source"] for r in archives.where("not whole").select("source").limit(5).collect()]
+    if broken:
+        raise ValueError(f"records were lost with archives that are not whole: {', '.join(broken)}")
+    return archives
+
+
 def read_member(file: BinaryIO, offset: int, length: int) -> tuple[dict[str, str], bytes]:
     """One record, read at its offset: its header fields and its content."""
     import io

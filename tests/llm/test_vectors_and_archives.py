@@ -4,6 +4,7 @@ import gzip
 import hashlib
 
 import numpy as np
+import pytest
 
 from salesmart.llm import multi_index, warc
 
@@ -38,7 +39,7 @@ def test_archive_round_trip(spark, workdir):
     assert refers == {1: 2, 2: None, 3: 4, 4: None, 5: None}
     data = b"".join(warc.format_record(r.page_id, r.url, r.html.encode(), r.refers_to) for r in captures)
     packed = gzip.compress(data)
-    names = {"whole": packed, "cut": packed[: len(packed) // 2], "empty": gzip.compress(b"")}
+    names = {"whole": packed, "cut": packed[: len(packed) // 2], "empty": gzip.compress(b""), "junk": gzip.compress(data + b"no record\r\n")}
     for name, content in names.items():
         with open(f"{workdir}/{name}.gz", "wb") as file:
             file.write(content)
@@ -46,6 +47,14 @@ def test_archive_round_trip(spark, workdir):
     done = {r.source.rpartition("/")[2]: r for r in warc.normalise_archives(archives, f"{workdir}/out").collect()}
     assert (done["whole.gz"].records, done["whole.gz"].whole) == (5, True)
     assert done["cut.gz"].records < 5 and not done["cut.gz"].whole and done["empty.gz"].records == 0
+    assert done["junk.gz"].records == 5 and not done["junk.gz"].whole
+    for name, sound in {"whole.gz": True, "cut.gz": False, "junk.gz": False}.items():
+        made = spark.createDataFrame([done[name]])
+        if sound:
+            assert warc.require_whole(made).count() == 1
+        else:
+            with pytest.raises(ValueError, match=name):
+                warc.require_whole(made)
     back = {r.page_id: r for r in warc.read_pages(spark.createDataFrame([done["whole.gz"]])).collect()}
     for page_id, _, html in pages:
         payload, row = (html or "").encode(), back[page_id]
