@@ -52,16 +52,19 @@ def series_bounds(daily: DataFrame, keys: list[str]) -> DataFrame:
     ).withColumn("span_days", (F.datediff("last_ds", "first_ds") + 1).cast("int"))
 
 
-def fill_daily(daily: DataFrame, keys: list[str]) -> DataFrame:
+def fill_daily(daily: DataFrame, keys: list[str], spans: DataFrame | None = None) -> DataFrame:
     """Every calendar day from each series' first to last ``ds``, zero-filled.
 
+    ``spans`` gives other first and last days (``_lo``, ``_hi``) for each series.
+
     Adds ``closed`` (y = 0), ``open`` (y > 0; a negative day is neither) and
     ``weekend`` (Saturday or Sunday). Each series gets its own spine, built
     from its bounds by ``sequence``; the spine and the totals meet in an
     equi-join on ``keys`` and ``ds``.
     """
-    bounds = daily.groupBy(*keys).agg(F.min("ds").alias("_lo"), F.max("ds").alias("_hi"))
-    spine = bounds.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("ds"))
+    if spans is None:
+        spans = daily.groupBy(*keys).agg(F.min("ds").alias("_lo"), F.max("ds").alias("_hi"))
+    spine = spans.select(*keys, F.explode(F.sequence("_lo", "_hi", F.expr("INTERVAL 1 DAY"))).alias("ds"))
     filled = spine.join(daily.select(*keys, "ds", "y"), [*keys, "ds"], "left")
     y = F.coalesce(F.col("y").cast("double"), F.lit(0.0))
     return filled.select(

@@ -250,7 +250,8 @@ def ledger_daily_demand(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _depot_daily(validated: DataFrame) -> DataFrame:
+def depot_daily(validated: DataFrame) -> DataFrame:
+    """Gallons, sales and revenue of every depot and sale date."""
     return validated.groupBy("depot_code", F.col("sale_date").alias("ds")).agg(
         F.sum("quantity").alias("y"), F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("revenue")
     )
@@ -258,14 +259,14 @@ def _depot_daily(validated: DataFrame) -> DataFrame:
 
 def depot_daily_demand(spark: SparkSession, root: str) -> DataFrame:
     """Gallons, sales and revenue per depot and sale date."""
-    return _depot_daily(LedgerPlan.from_root(spark, root).validated)
+    return depot_daily(LedgerPlan.from_root(spark, root).validated)
 
 
 def depot_weekly(validated: DataFrame) -> DataFrame:
     """Weekly features of every depot, each on its own gap-free calendar."""
     from salesmart.operators.series import weekly_features
 
-    return weekly_features(_depot_daily(validated).select("depot_code", "ds", "y"), ["depot_code"])
+    return weekly_features(depot_daily(validated).select("depot_code", "ds", "y"), ["depot_code"])
 
 
 def depot_weekly_features(spark: SparkSession, root: str) -> DataFrame:
