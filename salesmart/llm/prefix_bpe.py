@@ -7,8 +7,8 @@ encoding is read backwards along the entries. The work grows with the length
 of the word, however long it is.
 
 Reads the vocabulary files of tokenizers with word ends: each word's last token
-carries the end mark. Normalising a text and cutting it into words is left to
-the tokenizers library, as each version of Unicode has other letters.
+carries the end mark. Beyond Latin letters, normalising a text and cutting it into
+words is left to the tokenizers library, as each version of Unicode has other letters.
 """
 
 from __future__ import annotations
@@ -27,6 +27,9 @@ from tokenizers import Tokenizer
 from salesmart.llm.batches import map_columns
 
 SPACE = r"\t-\r \x85\xa0  -     　"
+# Letters before the combining marks are composed and the same in all versions of Unicode.
+SETTLED = "\u0300"
+WORD = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\p{L}\p{N}]+"
 END = "</w>"
 NEVER = 1 << 60
 KEPT_WORDS = 300_000
@@ -67,6 +70,8 @@ class PrefixEncoder:
             if token not in self.parts or self._meeting(*self.parts[token]) == self.parts[token]:
                 self.automaton.add_word(token, token)
         self.automaton.make_automaton()
+        self.byte_names = byte_characters()
+        self.latin_words = regex.compile(WORD).findall
         bare = Tokenizer.from_str(json.dumps({**spec, "added_tokens": [], "model": {**model, "vocab": {}, "merges": []}}))
         self.normalise, self.words = bare.normalizer.normalize_str, bare.pre_tokenizer.pre_tokenize_str
         self.chunk = re.compile(f"[^{SPACE}]+")
@@ -124,7 +129,11 @@ class PrefixEncoder:
 
     def _entry(self, chunk: str) -> tuple[bytes, str]:
         """The ids and tokens of a run of characters without white space."""
-        tokens = [t for word, _ in self.words(self.normalise(chunk)) for t in self.encode_word(word)]
+        if max(chunk) < SETTLED:
+            words = [w.encode().decode("latin-1").translate(self.byte_names) for w in self.latin_words(chunk.lower())]
+        else:
+            words = [word for word, _ in self.words(self.normalise(chunk))]
+        tokens = [t for word in words for t in self.encode_word(word)]
         entry = b"".join(self.ids[t].to_bytes(4, "little") for t in tokens), " ".join(tokens).replace("\t", END)
         if len(chunk) <= 64:
             if len(self.known) >= KEPT_WORDS:
