@@ -31,6 +31,7 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 WORD = r"\p{L}{4,}"
+SPAN_BLOCK = 256
 
 
 def _digits(value: Column) -> Column:
@@ -60,11 +61,16 @@ def _valid(kind: str, value: Column) -> Column:
 
 
 def _spans(text: Column, pattern: Column | str, kind: str, order: int) -> Column:
-    """All matches with their places, from the lengths of the matches and of the text between them."""
+    """All matches with their places, from the lengths of the matches and of the text between them.
+
+    Adding a span copies those before it, so spans are placed in blocks of ``SPAN_BLOCK``
+    first, and whole blocks are then moved to where they start.
+    """
     pattern = F.lit(pattern) if isinstance(pattern, str) else pattern
     found = F.regexp_extract_all(text, pattern, F.lit(0))
     pairs = F.arrays_zip(found.alias("value"), F.transform(F.split(text, pattern, -1), lambda gap: F.length(gap)).alias("gap"))
-    empty = F.expr("cast(array() as array<struct<start:int,kind_order:int,end:int,kind:string,value:string>>)")
+    span_type = "struct<start:int,kind_order:int,end:int,kind:string,value:string>"
+    empty, no_blocks = F.expr(f"cast(array() as array<{span_type}>)"), F.expr(f"cast(array() as array<array<{span_type}>>)")
 
     def step(state: Column, pair: Column) -> Column:
         start = state["at"] + pair["gap"]
@@ -74,10 +80,23 @@ def _spans(text: Column, pattern: Column | str, kind: str, order: int) -> Column
         )
         return F.struct(end.alias("at"), F.concat(state["spans"], F.array(span)).alias("spans"))
 
-    # The text after the last match pairs with no value.
+    def block(matched: Column, number: Column) -> Column:
+        start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
+        return F.aggregate(F.slice(matched, number * SPAN_BLOCK + 1, F.lit(SPAN_BLOCK)), start, step)
+
+    def move(state: Column, block: Column) -> Column:
+        moved = F.transform(
+            block["spans"], lambda s: s.withField("start", s["start"] + state["at"]).withField("end", s["end"] + state["at"])
+        )
+        return F.struct((state["at"] + block["at"]).alias("at"), F.concat(state["blocks"], F.array(moved)).alias("blocks"))
+
+    def place(matched: Column) -> Column:
+        blocks = F.transform(F.sequence(F.lit(0), F.floor((F.size(matched) - 1) / SPAN_BLOCK).cast("int")), lambda i: block(matched, i))
+        return F.flatten(F.aggregate(blocks, F.struct(F.lit(0).alias("at"), no_blocks.alias("blocks")), move)["blocks"])
+
+    # The text after the last match pairs with no value. As the one item of an array, the matches are found only once.
     matched = F.filter(pairs, lambda pair: pair["value"].isNotNull())
-    start = F.struct(F.lit(0).alias("at"), empty.alias("spans"))
-    return F.when(F.size(found) > 0, F.aggregate(matched, start, step)["spans"]).otherwise(empty)
+    return F.when(F.size(found) > 0, F.transform(F.array(matched), place)[0]).otherwise(empty)
 
 
 def _only_valid(kind: str) -> Column:

@@ -97,6 +97,8 @@ def test_private_values_match_the_plain_patterns(spark):
     parts = ["a@b.com", "_c@d.co", "@", "1", "12", ".", "1.2.3.4", "255.256.1.1", "001.2.3.4", " ", "-", "+", "x", "\U0001f600", "é", "\n"]
     parts += ["4111 1111 1111 1111", "4111111111111111", "+1 (555) 123-4567", "(", "378282246310005", "5"]
     texts = [(i, "".join(draw.choice(parts) for _ in range(draw.randint(0, 14)))) for i in range(3000)] + ODD
+    # Texts with about as many matches as a block of spans holds, and with many blocks.
+    texts += [(5000 + n, "1.2.3.4 \U0001f600 +1 (555) 123-4567 x " * n) for n in (255, 256, 257, 512, 20_000)]
     found = disclosure.find_values(documents(spark, texts)).select("text", disclosure.describe(F.col("base")).alias("base")).collect()
     assert len(found) == len(texts)
     assert [r for r in found if r.base != private(r.text)] == []
