@@ -61,12 +61,11 @@ TYPED_COLUMNS = ["export_id", "row_num", "depot_code", "exported_at", *preset.FI
 
 
 def sheet_row_stream(spark: SparkSession, folder: str, pattern: str = "sheet_rows*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Sheet rows as a stream of the Parquet files landing in ``folder``."""
+    """Sheet rows as a stream of what lands in ``folder`` under ``pattern``: Parquet files, or folders of them."""
     return (
         spark.readStream.schema(SCHEMAS["sheet_rows"])
-        .option("pathGlobFilter", pattern)
         .option("maxFilesPerTrigger", files_per_batch)
-        .parquet(folder)
+        .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 
 

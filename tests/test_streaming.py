@@ -1,6 +1,7 @@
 """A stream of landing files, stopped and restarted, ends equal to the batch fact."""
 
 import oracle
+from ledger_fixture import ledger_frames
 from salesmart.plans import ledger_sql
 from salesmart.sources.tables import read_table
 from salesmart.streaming.ingest import ingest_ledger, sheet_row_stream, stream_daily_totals
@@ -59,3 +60,10 @@ def test_rows_before_their_header_count_in_the_end(spark, workdir):
     ingest_ledger(spark, exports.where("export_id % 2 = 0"), sheet_row_stream(spark, f"{workdir}/incoming"), state)
     fact = ingest_ledger(spark, exports, sheet_row_stream(spark, f"{workdir}/incoming"), state)
     oracle.assert_same(fact, ledger_sql.BUILD_FACT_SALES_SQL, root)
+
+
+def test_stream_reads_a_table_that_is_a_folder_of_files(spark, workdir):
+    exports, rows = ledger_frames(spark)
+    rows.repartition(2, "row_num").write.parquet(f"{workdir}/incoming/sheet_rows.parquet")
+    fact = ingest_ledger(spark, exports, sheet_row_stream(spark, f"{workdir}/incoming"), f"{workdir}/state")
+    assert fact.count() == 6
