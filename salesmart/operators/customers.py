@@ -39,17 +39,19 @@ def misdated_sales(validated: DataFrame) -> DataFrame:
     """Sales dated after their export, or a year or more before it, with the date that was probably meant.
 
     That is the latest date of the same day and month up to one day after the
-    export (local clocks may be ahead of UTC). 29 February only exists in leap
-    years, which are at most eight years apart.
+    export (local clocks may be ahead of UTC). 29 February only exists in leap years.
     """
     exported = F.date_from_unix_date(F.floor(F.unix_seconds("exported_at") / 86400).cast("int"))
     latest = F.date_add(exported, 1)
     sold = F.col("sale_date")
-    same_day = F.transform(F.sequence(F.lit(0), F.lit(8)), lambda back: F.add_months(sold, 12 * (F.year(latest) - back - F.year(sold))))
-    likely = F.array_max(F.filter(same_day, lambda d: (d <= latest) & (F.day(d) == F.day(sold))))
-    return validated.withColumn("likely_date", likely).filter("sale_date <> likely_date").select(
-        "export_id", "row_num", "depot_code", "sale_date", "likely_date", "quantity"
-    )
+    month_day = lambda d: F.month(d) * 100 + F.day(d)
+    year = F.year(latest) - (month_day(sold) > month_day(latest)).cast("int")
+    fourth = year - year % 4
+    leap = F.when((fourth % 100 == 0) & (fourth % 400 != 0), fourth - 4).otherwise(fourth)
+    likely = F.make_date(F.when(month_day(sold) == 229, leap).otherwise(year), F.month(sold), F.day(sold))
+    # Exploding none or one date, rather than filtering, keeps Spark from parsing the date anew for each of its uses.
+    found = F.explode(F.when(sold != likely, F.array(likely))).alias("likely_date")
+    return validated.select("export_id", "row_num", "depot_code", "sale_date", found, "quantity")
 
 
 def _one_slip(a: Column, b: Column) -> Column:

@@ -51,6 +51,12 @@ def test_likely_dates(spark):
     assert found == {i: likely for i, (_, likely) in enumerate(sales) if likely}
 
 
+def test_misdated_sales_parse_no_date_again(spark):
+    validated = LedgerPlan(*ledger_frames(spark)).validated
+    patterns = [df._jdf.queryExecution().optimizedPlan().toString().count("RLIKE(sale_date") for df in (validated, customers.misdated_sales(validated))]
+    assert patterns[0] == patterns[1] > 0
+
+
 def test_corrected_row_replaces_the_old_one(spark, workdir):
     exports, rows = ledger_frames(spark)
     first = exports.limit(1).withColumns({"file_name": F.lit("a_2026-01_x.csv"), "depot_code": F.lit("d")})
