@@ -6,18 +6,19 @@ handled by ``foreachBatch``:
 
 1. its rows are conformed and typed, and the kept rows with a valid date are
    written to the ``typed`` landing table under the batch id, partitioned by
-   sale date; per-export bad-row flags of the batch go to a small
-   ``export_flags`` table, and the (export, date) pairs to ``export_dates``.
+   sale month; per-export bad-row flags of the batch go to a small
+   ``export_flags`` table, and the (export, month) pairs to ``export_months``.
    Rewriting a batch's folders is idempotent, so a replayed batch lands
    exactly once;
 2. the quarantine list is re-derived from all export flags (flags only ever
    accumulate, so an export once quarantined stays so);
-3. the affected sale dates are those of the batch plus every date of an
+3. the affected sale months are those of the batch plus every month of an
    export quarantined by this batch. Copies share their raw date text and
    sequence numbers run within one date and customer, so the outputs of a
-   date depend only on that date's rows: the affected dates are rebuilt from
-   the landed rows of those dates (partition pruning keeps the read to
-   them) and replace just those date partitions of the output tables;
+   month depend only on that month's rows: the affected months are rebuilt from
+   the landed rows of those months (partition pruning keeps the read to
+   them) and replace just those partitions of the output tables. Mistyped years
+   spread sales over decades, so single dates would make very many tiny files;
 4. one manifest commit publishes the new partitions and the quarantine list
    together.
 
@@ -27,7 +28,7 @@ taken up once it is there, at the latest after the last batch of a run.
 Late rows, copies arriving in a resent export, rows that shift the sequence
 numbers of earlier sales and bad rows that quarantine an export already
 partly loaded are therefore all accounted for, and each batch costs work in
-proportion to the dates it touches, not to everything landed so far. The
+proportion to the months it touches, not to everything landed so far. The
 stream's checkpoint records which source files were processed; a run stopped
 at any point and started again from it ends with the same tables, without
 loss or double rows.
@@ -49,33 +50,47 @@ from salesmart.session import fresh_dir
 from salesmart.sources.store import TableStore, new_run_id
 from salesmart.sources.tables import SCHEMAS, read_table
 
-DATE_PART = "ds_part"
-# Partition values look like ``d20250701``: not a date or a number, so
+MONTH_PART = "month_part"
+# Partition values look like ``m202507``: not a date or a number, so
 # partition discovery keeps them as strings.
-DATE_PART_FORMAT = "'d'yyyyMMdd"
+MONTH_PART_FORMAT = "'m'yyyyMM"
 # Landing name of rows taken up after a run's last batch. A later run lands them again under it.
 AFTER_LAST = 10**12 - 1
-# Files that each sale date's rows are spread over in a batch, at most.
-FILES_PER_DATE = 4
+# Files that each sale month's rows are spread over in a batch, at most.
+FILES_PER_MONTH = 16
+# Size of the files that one batch of a backlog takes up.
+BACKLOG_BYTES = 1 << 30
 TYPED_COLUMNS = ["export_id", "row_num", "depot_code", "exported_at", *preset.FIELD_NAMES]
 
 
-def sheet_row_stream(spark: SparkSession, folder: str, pattern: str = "sheet_rows*.parquet", files_per_batch: int = 1) -> DataFrame:
-    """Sheet rows as a stream of what lands in ``folder`` under ``pattern``: Parquet files, or folders of them."""
+def sheet_row_stream(
+    spark: SparkSession, folder: str, pattern: str = "sheet_rows*.parquet", files_per_batch: int | None = 1
+) -> DataFrame:
+    """Sheet rows as a stream of what lands in ``folder`` under ``pattern``: Parquet files, or folders of them.
+
+    Without ``files_per_batch``, a batch takes files up to ``BACKLOG_BYTES``. A
+    backlog of many files then rebuilds each sale month a few times, not once a file.
+    """
+    limit = ("maxBytesPerTrigger", BACKLOG_BYTES) if files_per_batch is None else ("maxFilesPerTrigger", files_per_batch)
     return (
         spark.readStream.schema(SCHEMAS["sheet_rows"])
-        .option("maxFilesPerTrigger", files_per_batch)
+        .option(*limit)
         .parquet(f"{folder.rstrip('/')}/{pattern}")
     )
 
 
+def spread_months(rows: DataFrame) -> DataFrame:
+    """Deal ``rows`` so that writing them by month makes at most ``FILES_PER_MONTH`` files of each."""
+    return rows.repartition(MONTH_PART, F.pmod(F.xxhash64(*rows.columns), F.lit(FILES_PER_MONTH)))
+
+
 def fact_output(kept: DataFrame) -> DataFrame:
-    """Fact rows of the kept, accepted rows of some sale dates."""
+    """Fact rows of the kept, accepted rows of some sale months."""
     return S.build_fact_sales(S.occurrence_index(L.validated_rows(kept)), keep=("sale_date",))
 
 
 def daily_output(kept: DataFrame) -> DataFrame:
-    """Daily gallons and sales of the kept, accepted rows of some sale dates."""
+    """Daily gallons and sales of the kept, accepted rows of some sale months."""
     return L.validated_rows(kept).groupBy("sale_date").agg(F.sum("quantity").alias("y"), F.count(F.lit(1)).alias("sales"))
 
 
@@ -104,7 +119,7 @@ class LedgerStream:
         return known.join(taken.select("export_id"), "export_id", "left_anti").select(*SCHEMAS["sheet_rows"].names)
 
     def land(self, batch: DataFrame, batch_id: int) -> DataFrame:
-        """Write the batch's typed kept rows and per-export flags; return the affected dates."""
+        """Write the batch's typed kept rows and per-export flags; return the affected months."""
         late = self.waiting(batch_id)
         late.select("export_id").distinct().write.mode("overwrite").parquet(self._path("taken_up", batch_id))
         unknown = batch.join(self.conformed_exports.select("export_id"), "export_id", "left_anti")
@@ -118,14 +133,13 @@ class LedgerStream:
             F.min(F.when(F.col("_bad"), F.col("row_num"))).alias("first_bad_row"),
         )
         good = typed.filter(F.col("t_sale_date").isNotNull()).select(
-            *TYPED_COLUMNS, F.date_format("t_sale_date", DATE_PART_FORMAT).alias(DATE_PART)
+            *TYPED_COLUMNS, F.date_format("t_sale_date", MONTH_PART_FORMAT).alias(MONTH_PART)
         )
         self.typed_schema = good.schema
-        spread = good.repartition(DATE_PART, F.pmod(F.xxhash64("export_id", "row_num"), F.lit(FILES_PER_DATE)))
-        spread.write.mode("overwrite").partitionBy(DATE_PART).parquet(self._path("typed", batch_id))
+        spread_months(good).write.mode("overwrite").partitionBy(MONTH_PART).parquet(self._path("typed", batch_id))
         flags.write.mode("overwrite").parquet(self._path("export_flags", batch_id))
-        good.select("export_id", DATE_PART).distinct().write.mode("overwrite").parquet(self._path("export_dates", batch_id))
-        return self.spark.read.parquet(self._path("export_dates", batch_id)).select(DATE_PART).distinct()
+        good.select("export_id", MONTH_PART).distinct().write.mode("overwrite").parquet(self._path("export_months", batch_id))
+        return self.spark.read.parquet(self._path("export_months", batch_id)).select(MONTH_PART).distinct()
 
     def rejected(self) -> DataFrame:
         """Quarantined exports with reasons, from the flags of every landed batch."""
@@ -161,19 +175,19 @@ class LedgerStream:
                 rejected = self.store.write("quarantine", self.rejected(), run_id)
                 before = self.store.read("quarantine") if self.store.has("quarantine") else rejected.limit(0)
                 newly = rejected.select("export_id").join(before.select("export_id"), "export_id", "left_anti")
-                export_dates = self.spark.read.parquet(self._path("export_dates"))
+                export_months = self.spark.read.parquet(self._path("export_months"))
                 affected = touched.unionByName(
-                    export_dates.join(newly, "export_id", "left_semi").select(DATE_PART)
+                    export_months.join(newly, "export_id", "left_semi").select(MONTH_PART)
                 ).distinct()
-                dates = sorted(r[DATE_PART] for r in affected.collect())
-                typed = self.spark.read.schema(self.typed_schema).parquet(self._path("typed")).filter(F.col(DATE_PART).isin(dates))
+                months = sorted(r[MONTH_PART] for r in affected.collect())
+                typed = self.spark.read.schema(self.typed_schema).parquet(self._path("typed")).filter(F.col(MONTH_PART).isin(months))
                 kept = typed.join(rejected.select("export_id"), "export_id", "left_anti")
                 updates = {}
                 for name, build in outputs.items():
-                    out = build(kept).withColumn(DATE_PART, F.date_format("sale_date", DATE_PART_FORMAT))
-                    written = self.store.write_partitions(name, out, DATE_PART, run_id)
-                    schema = out.drop(DATE_PART).schema
-                    updates[name] = (DATE_PART, schema, written, [d for d in dates if d not in written])
+                    out = build(kept).withColumn(MONTH_PART, F.date_format("sale_date", MONTH_PART_FORMAT))
+                    written = self.store.write_partitions(name, spread_months(out), MONTH_PART, run_id)
+                    schema = out.drop(MONTH_PART).schema
+                    updates[name] = (MONTH_PART, schema, written, [d for d in months if d not in written])
                 self.store.commit(run_id, ["quarantine"], partitioned=updates)
             except Exception:
                 self.store.discard(run_id)
@@ -207,10 +221,10 @@ def stream_daily_totals(spark: SparkSession, exports: DataFrame, rows: DataFrame
 def stream_ledger_ingest(spark: SparkSession, root: str) -> DataFrame:
     """Streaming load of the sheet rows under ``root`` into the sales fact."""
     exports = read_table(spark, root, "sheet_exports")
-    return ingest_ledger(spark, exports, sheet_row_stream(spark, root), fresh_dir(spark, "ledger-stream"))
+    return ingest_ledger(spark, exports, sheet_row_stream(spark, root, files_per_batch=None), fresh_dir(spark, "ledger-stream"))
 
 
 def stream_daily_demand(spark: SparkSession, root: str) -> DataFrame:
     """Streaming daily gallon totals of the sheet rows under ``root``."""
     exports = read_table(spark, root, "sheet_exports")
-    return stream_daily_totals(spark, exports, sheet_row_stream(spark, root), fresh_dir(spark, "daily-stream"))
+    return stream_daily_totals(spark, exports, sheet_row_stream(spark, root, files_per_batch=None), fresh_dir(spark, "daily-stream"))
