@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from salesmart.functions.text import strip_edges
+from salesmart.functions.text import parse_matching
 
-DAY_MONTH_YEAR = r"^([0-9]{1,2})/([0-9]{1,2})/([0-9]{2})$"
+DAY_MONTH_YEAR = r"[0-9]{1,2}/[0-9]{1,2}/[0-9]{2}"
 # Two-digit years up to this value are read as 20xx, later ones as 19xx.
 LAST_21ST_CENTURY_YY = 68
 
@@ -16,23 +16,18 @@ def day_month_year_date(text: Column) -> Column:
     """Parse ``d/m/yy`` (leading zeros optional) into a date, else null.
 
     The text is stripped of edge white space first. Years 00-68 are 2000-2068
-    and 69-99 are 1969-1999. Impossible days such as 31/02 give null. Built
-    from arithmetic rather than a pattern parser, so it behaves the same under
-    any ANSI setting or parser policy.
+    and 69-99 are 1969-1999. Impossible days such as 31/02 give null. The parts
+    are put in ISO order and cast, so it behaves the same under any ANSI setting
+    or parser policy.
     """
-    s = strip_edges(text)
-    ok = s.rlike(DAY_MONTH_YEAR)
-    parts = F.split(s, "/")
-    day = F.try_element_at(parts, F.lit(1)).try_cast("int")
-    month = F.try_element_at(parts, F.lit(2)).try_cast("int")
-    yy = F.try_element_at(parts, F.lit(3)).try_cast("int")
-    year = F.when(yy <= LAST_21ST_CENTURY_YY, yy + 2000).otherwise(yy + 1900)
-    first = F.make_date(year, month, F.lit(1))
-    valid = ok & month.between(1, 12) & (day >= 1)
-    return F.when(
-        valid & (day <= F.dayofmonth(F.last_day(first))),
-        F.date_add(first, day - 1),
-    )
+
+    def parse(s: Column) -> Column:
+        yy = F.right(s, F.lit(2))
+        century = F.when(yy <= str(LAST_21ST_CENTURY_YY), "20").otherwise("19")
+        month = F.substring_index(F.substring_index(s, "/", 2), "/", -1)
+        return F.concat(century, yy, F.lit("-"), month, F.lit("-"), F.substring_index(s, "/", 1)).try_cast("date")
+
+    return parse_matching(text, DAY_MONTH_YEAR, parse)
 
 
 def date_key(d: Column) -> Column:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -28,6 +30,16 @@ def strip_edges(c: Column) -> Column:
     return F.trim(c, F.lit(WHITE_SPACE_CHARS))
 
 
+def parse_matching(c: Column, pattern: str, parse: Callable[[Column], Column]) -> Column:
+    """``parse`` of ``c`` without edge white space if that matches ``pattern``, else null.
+
+    Most typed cells match as they are, so only the others are stripped, which
+    takes longer than parsing them.
+    """
+    bare = strip_edges(c)
+    return F.when(c.rlike(rf"\A(?:{pattern})\z"), parse(c)).when(bare.rlike(rf"\A(?:{pattern})\z"), parse(bare))
+
+
 def normalize_text(c: Column) -> Column:
     """Strip edge white space and lower-case; a missing value becomes ``''``."""
     return F.lower(strip_edges(F.coalesce(c, F.lit(""))))

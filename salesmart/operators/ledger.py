@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from salesmart import preset
 from salesmart.functions.dates import day_month_year_date
-from salesmart.functions.money import decimal_number, rupiah, whole_number
+from salesmart.functions.money import bare_amount, bare_rupiah, decimal_number, whole_number
 from salesmart.functions.text import default_blank, normalize_text, strip_edges
 from salesmart.operators.skew import join_own_groups
 
@@ -124,21 +124,22 @@ def is_kept(df_date: Column, df_name: Column) -> Column:
     return (strip_edges(df_date) != "") & (strip_edges(df_name) != "")
 
 
-def typed_fields() -> dict[str, Column]:
-    """Typed values of the ten raw string fields (null where a parse fails)."""
+def add_typed_fields(rows: DataFrame) -> DataFrame:
+    """Add typed values of the ten raw string fields (null where a parse fails)."""
+    amounts = {f"_bare_{m}": bare_amount(F.col(m)) for m in preset.MONEY_FIELDS}
     typed = {
         "t_sale_date": day_month_year_date(F.col("sale_date")),
         "t_quantity": whole_number(F.col("quantity")),
         "t_liters_used": decimal_number(F.col("liters_used")),
     }
     for m in preset.MONEY_FIELDS:
-        typed[f"t_{m}"] = rupiah(F.col(m))
-    return typed
+        typed[f"t_{m}"] = bare_rupiah(F.col(f"_bare_{m}"))
+    return rows.withColumns(amounts).withColumns(typed).drop(*amounts)
 
 
 def type_rows(conformed: DataFrame) -> DataFrame:
     """Add typed values, parse flags and the kept flag to conformed rows."""
-    out = conformed.withColumns(typed_fields())
+    out = add_typed_fields(conformed)
     money_ok = F.lit(True)
     for m in preset.MONEY_FIELDS:
         money_ok = money_ok & F.col(f"t_{m}").isNotNull()
@@ -216,7 +217,7 @@ def validated_rows(kept: DataFrame, fields: tuple[str, ...] = preset.FIELD_NAMES
     firsts = kept.groupBy(*fields).agg(
         F.min(F.struct(*[F.col(c) for c in ORDER_STRUCT_FIELDS], F.col("depot_code"))).alias("_first")
     )
-    typed = firsts.withColumns(typed_fields())
+    typed = add_typed_fields(firsts)
     text = {f: normalize_text(F.col(f)) for f in preset.TEXT_FIELDS}
     text["customer_type"] = default_blank(text["customer_type"], preset.UNKNOWN_TYPE)
     return typed.select(

@@ -106,3 +106,10 @@ def test_keys(spark):
     assert row.c1 == row.c2 == "PLG_2adc7318"
     assert row.s == "LYN_889a4e59"
     assert row.t == "f5ba51077b6594c9c6c90951894fd372"
+
+
+def test_white_space_around_cells_does_not_change_their_values(spark):
+    df = spark.createDataFrame([("\u00a0{}\u2003",), ("{}",), ("{}\n",), ("\x85{}\x85",)], "edge string")
+    cell = lambda text: F.replace("edge", F.lit("{}"), F.lit(text))
+    out = df.select(rupiah(cell("Rp1.500")), whole_number(cell("-7")), decimal_number(cell("3.5")), day_month_year_date(cell("9/2/26")).cast("string"))
+    assert {tuple(r) for r in out.collect()} == {(1500, -7, 3.5, "2026-02-09")}
