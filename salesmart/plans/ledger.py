@@ -18,6 +18,7 @@ from salesmart.operators import deliveries as D
 from salesmart.operators import ledger as L
 from salesmart.operators import star as S
 from salesmart.operators.quality import null_profile
+from salesmart.operators.reports import depot_daily
 from salesmart.sources.tables import read_table
 
 
@@ -250,13 +251,6 @@ def ledger_daily_demand(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def depot_daily(validated: DataFrame) -> DataFrame:
-    """Gallons, sales and revenue of every depot and sale date."""
-    return validated.groupBy("depot_code", F.col("sale_date").alias("ds")).agg(
-        F.sum("quantity").alias("y"), F.count(F.lit(1)).alias("sales"), F.sum("revenue").alias("revenue")
-    )
-
-
 def depot_daily_demand(spark: SparkSession, root: str) -> DataFrame:
     """Gallons, sales and revenue per depot and sale date."""
     return depot_daily(LedgerPlan.from_root(spark, root).validated)
