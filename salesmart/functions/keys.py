@@ -26,7 +26,7 @@ def service_key(service: Column, digits: int = preset.KEY_HEX_DIGITS) -> Column:
 def transaction_key(sale_date: Column, name: Column, service: Column, seq: Column) -> Column:
     """Full MD5 of ``YYYY-MM-DD 00:00:00_name_service_seq``."""
     text = F.concat(
-        F.date_format(sale_date, "yyyy-MM-dd"),
+        sale_date.cast("date").cast("string"),
         F.lit(" 00:00:00_"),
         name,
         F.lit("_"),

@@ -40,6 +40,16 @@ def parse_matching(c: Column, pattern: str, parse: Callable[[Column], Column]) -
     return F.when(c.rlike(rf"\A(?:{pattern})\z"), parse(c)).when(bare.rlike(rf"\A(?:{pattern})\z"), parse(bare))
 
 
+def parse_known(c: Column, parse: Callable[[Column], Column]) -> Column:
+    """``parse`` of ``c``, stripped only if that fails: for texts already known to be well-formed."""
+    return F.coalesce(parse(c), parse(strip_edges(c)))
+
+
+def is_blank(c: Column) -> Column:
+    """Whether nothing but white space is in ``c``; reads it only up to the first other character."""
+    return F.ltrim(c, F.lit(WHITE_SPACE_CHARS)) == ""
+
+
 def normalize_text(c: Column) -> Column:
     """Strip edge white space and lower-case; a missing value becomes ``''``."""
     return F.lower(strip_edges(F.coalesce(c, F.lit(""))))

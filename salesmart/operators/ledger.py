@@ -26,11 +26,21 @@ from pyspark.sql import functions as F
 from salesmart import preset
 from salesmart.functions.dates import day_month_year_date
 from salesmart.functions.money import bare_amount, bare_rupiah, decimal_number, whole_number
-from salesmart.functions.text import default_blank, normalize_text, strip_edges
+from salesmart.functions.text import default_blank, is_blank, normalize_text, parse_known, strip_edges
 from salesmart.operators.skew import join_own_groups
 
 ORDER_STRUCT_FIELDS = preset.LEDGER_ORDER
 
+# How most cells are typed. Whatever matches is sure to parse: days that every
+# month has, and no more digits than fit the type.
+_PLAIN_AMOUNT = r"(?:(?:[Rr][Pp] *)?[0-9][0-9.,]{0,17})?"
+PLAIN_CELLS: dict[str, str] = {
+    "sale_date": r"(?:0?[1-9]|1[0-9]|2[0-8])/(?:0?[1-9]|1[0-2])/[0-9]{2}",
+    "quantity": r"[0-9]{1,18}",
+    "liters_used": r"[0-9]{1,15}(?:[.][0-9]{0,9})?",
+    **{m: _PLAIN_AMOUNT for m in preset.MONEY_FIELDS},
+}
+
 
 def _position_col(field: str) -> str:
     return f"pos_{field}"
@@ -121,7 +131,7 @@ def date_status(raw: Column, parsed: Column) -> Column:
 
 def is_kept(df_date: Column, df_name: Column) -> Column:
     """A row is kept when its trimmed date and name are both non-empty."""
-    return (strip_edges(df_date) != "") & (strip_edges(df_name) != "")
+    return ~is_blank(df_date) & ~is_blank(df_name)
 
 
 def add_typed_fields(rows: DataFrame) -> DataFrame:
@@ -137,6 +147,36 @@ def add_typed_fields(rows: DataFrame) -> DataFrame:
     return rows.withColumns(amounts).withColumns(typed).drop(*amounts)
 
 
+def add_known_fields(rows: DataFrame) -> DataFrame:
+    """What ``add_typed_fields`` adds, for rows whose ten fields are known to parse.
+
+    Their patterns need no second look, which is most of the work of parsing.
+    """
+    amounts = {f"_bare_{m}": bare_amount(F.col(m)) for m in preset.MONEY_FIELDS}
+    typed = {
+        "t_sale_date": day_month_year_date(F.col("sale_date")),
+        "t_quantity": parse_known(F.col("quantity"), lambda c: c.try_cast("bigint")),
+        "t_liters_used": parse_known(F.col("liters_used"), lambda c: c.try_cast("double")),
+    }
+    for m in preset.MONEY_FIELDS:
+        bare = F.col(f"_bare_{m}")
+        amount = parse_known(bare, lambda c: c.try_cast("bigint"))
+        typed[f"t_{m}"] = F.when(is_blank(bare), F.lit(0).cast("bigint")).otherwise(amount)
+    return rows.withColumns(amounts).withColumns(typed).drop(*amounts)
+
+
+def doubtful_rows(conformed: DataFrame) -> DataFrame:
+    """The conformed rows that may hold an unparseable cell.
+
+    One pattern over all typed cells of a row clears most rows at once, so that
+    only the rest need be parsed to find bad ones.
+    """
+    # Cells hold no more separators than the pattern allows, or the row does not match.
+    line = F.concat_ws("|", *PLAIN_CELLS)
+    pattern = "[|]".join(f" *{p} *" for p in PLAIN_CELLS.values())
+    return conformed.filter(~line.rlike(rf"\A{pattern}\z"))
+
+
 def type_rows(conformed: DataFrame) -> DataFrame:
     """Add typed values, parse flags and the kept flag to conformed rows."""
     out = add_typed_fields(conformed)
@@ -168,7 +208,8 @@ def rejected_exports(conformed_exports: DataFrame, typed: DataFrame) -> DataFram
     ``missing_header`` when a required header is absent; otherwise the first
     of ``bad_date``, ``bad_quantity``, ``bad_liters``, ``bad_money`` that any
     kept row shows. Per-export flags are aggregated map-side first, so only
-    one small row per export and task is shuffled.
+    one small row per export and task is shuffled. ``typed`` may leave out rows
+    without a bad cell (see ``doubtful_rows``).
     """
     any_bad = F.lit(False)
     for r in BAD_REASONS:
@@ -211,13 +252,15 @@ def validated_rows(kept: DataFrame, fields: tuple[str, ...] = preset.FIELD_NAMES
     Rows equal in all ten raw field texts are copies, across exports too; the
     first by ``exported_at``, ``export_id``, ``row_num`` is kept. The group-by
     aggregates partially before its shuffle, so even a hot group of copies
-    collapses map-side. Typed values are recomputed from the raw texts after
-    the shuffle, as they depend on nothing else.
+    collapses map-side. It sorts its rows; a hash of the texts as first key
+    decides nearly every comparison, where the texts often begin alike. Typed
+    values are computed from the raw texts after the shuffle, as they depend on
+    nothing else. Rows must be those of accepted exports, whose cells all parse.
     """
-    firsts = kept.groupBy(*fields).agg(
+    firsts = kept.groupBy(F.xxhash64(*fields).alias("_hash"), *fields).agg(
         F.min(F.struct(*[F.col(c) for c in ORDER_STRUCT_FIELDS], F.col("depot_code"))).alias("_first")
     )
-    typed = add_typed_fields(firsts)
+    typed = add_known_fields(firsts)
     text = {f: normalize_text(F.col(f)) for f in preset.TEXT_FIELDS}
     text["customer_type"] = default_blank(text["customer_type"], preset.UNKNOWN_TYPE)
     return typed.select(

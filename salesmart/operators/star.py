@@ -70,34 +70,46 @@ def sequence_within(
 
     Rows are ordered by ``coarse_order`` then by the integer ``fine_order``,
     which must be unique among rows equal in ``keys`` and ``coarse_order``.
+    A row without a value in one of these columns has no position and drops out.
 
     A plain ``row_number`` over ``keys`` puts a whole group into one task, and
-    one walk-in customer can hold a large share of all sales. Here each group
-    is cut into ordered blocks (``coarse_order`` plus ``fine_order`` divided
-    by ``block_rows``) of at most ``block_rows`` rows. Rows are numbered inside
-    their block; block sizes are summed into per-block offsets by a window over
-    the block table, which has one narrow row per block; the offset is then
-    joined back on the block columns, which the rows are already partitioned
-    by. No task ever holds more than one block of rows.
+    one walk-in customer can hold a large share of all sales. So only groups of
+    up to ``block_rows`` rows are numbered like that. Larger ones, of which
+    there are few, are cut into ordered blocks (``coarse_order`` plus
+    ``fine_order`` divided by ``block_rows``) of at most ``block_rows`` rows.
+    Their rows are numbered inside their block; block sizes are summed into
+    per-block offsets by a window over the block table, which has one narrow
+    row per block, and the offset is joined back on the block columns. No task
+    ever holds more than one block or small group of rows.
+
+    ``df`` is read several times, so it should be a stored table.
     """
+    df = df.dropna(subset=[*keys, *coarse_order, fine_order])
+    large = F.broadcast(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > block_rows).select(*keys))
+    whole = Window.partitionBy(*keys).orderBy(*coarse_order, fine_order)
+    small = df.join(large, keys, "left_anti").withColumn(out, (F.row_number().over(whole) - 1).cast("int"))
+
     block_cols = [*keys, *coarse_order, "_blk"]
-    d = df.withColumn("_blk", F.floor(F.col(fine_order) / F.lit(block_rows)))
-    d = d.withColumn("_lseq", F.row_number().over(Window.partitionBy(*block_cols).orderBy(fine_order)) - 1)
+    d = df.join(large, keys, "left_semi").withColumn("_blk", F.floor(F.col(fine_order) / F.lit(block_rows)))
     sizes = d.groupBy(*block_cols).agg(F.count(F.lit(1)).alias("_n"))
     before = Window.partitionBy(*keys).orderBy(*coarse_order, "_blk").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.withColumn("_off", F.coalesce(F.sum("_n").over(before), F.lit(0))).drop("_n")
-    return (
-        d.join(offsets, block_cols, "inner")
-        .withColumn(out, (F.col("_lseq") + F.col("_off")).cast("int"))
-        .drop("_blk", "_lseq", "_off")
-    )
+    d = d.withColumn("_lseq", F.row_number().over(Window.partitionBy(*block_cols).orderBy(fine_order)) - 1)
+    blocks = d.join(offsets, block_cols, "inner").withColumn(out, (F.col("_lseq") + F.col("_off")).cast("int"))
+    return small.unionByName(blocks.drop("_blk", "_lseq", "_off"))
+
+
+def placed_sales(validated: DataFrame) -> DataFrame:
+    """The sales that ``occurrence_index`` can number, as no part of their place in the ledger is missing."""
+    return validated.dropna(subset=["sale_date", "customer_name", *preset.LEDGER_ORDER])
 
 
 def occurrence_index(validated: DataFrame) -> DataFrame:
     """Number each sale within its sale date and customer name, in ledger order.
 
     Customer type and service are not part of the grouping, so one customer's
-    sales of different services share one numbering.
+    sales of different services share one numbering. ``validated`` is read
+    several times, so it should be a stored table.
     """
     return sequence_within(validated, ["sale_date", "customer_name"], ["exported_at", "export_id"], "row_num")
 

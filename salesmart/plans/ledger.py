@@ -17,8 +17,9 @@ from salesmart.operators import customers as C
 from salesmart.operators import deliveries as D
 from salesmart.operators import ledger as L
 from salesmart.operators import star as S
-from salesmart.operators.quality import null_profile
+from salesmart.operators.quality import null_profile, stage_counts
 from salesmart.operators.reports import depot_daily
+from salesmart.session import stored
 from salesmart.sources.tables import read_table
 
 
@@ -50,7 +51,7 @@ class LedgerPlan:
 
     @cached_property
     def rejected(self) -> DataFrame:
-        return L.rejected_exports(self.conformed_exports, self.typed)
+        return L.rejected_exports(self.conformed_exports, L.type_rows(L.doubtful_rows(self.conformed)))
 
     @cached_property
     def accepted_exports(self) -> DataFrame:
@@ -76,9 +77,14 @@ class LedgerPlan:
         """Validated rows, with ``exported_at`` kept for ordering."""
         return L.validated_rows(self.kept)
 
+    @cached_property
+    def stored_validated(self) -> DataFrame:
+        """The validated rows, written once for steps that read them several times."""
+        return stored(self.validated, "validated-ledger")
+
     @cached_property
     def sequenced(self) -> DataFrame:
-        return S.occurrence_index(self.validated)
+        return S.occurrence_index(self.stored_validated)
 
     @cached_property
     def fact(self) -> DataFrame:
@@ -96,6 +102,23 @@ class LedgerPlan:
     def dim_service(self) -> DataFrame:
         return S.build_dim_service(self.validated, self.key_digits)
 
+    def stage_counts(self, validated: DataFrame, tables: dict[str, DataFrame]) -> DataFrame:
+        """Rows at each stage; the conformed, accepted and kept counts come from one pass.
+
+        ``validated`` and the output ``tables`` are given as stored by the caller.
+        """
+        flagged_exports = self.conformed_exports.join(
+            self.accepted_exports.select("export_id", F.lit(True).alias("_loaded")), "export_id", "left"
+        )
+        flags = L.conform_rows(self.rows, flagged_exports, carry=("_loaded",))
+        accepted = F.col("_loaded").isNotNull()
+        kept = accepted & L.is_kept(F.col("sale_date"), F.col("customer_name"))
+        passes = flags.agg(
+            F.count(F.lit(1)).alias("conformed"), F.count_if(accepted).alias("accepted"), F.count_if(kept).alias("kept")
+        ).selectExpr("stack(3, 'conformed', conformed, 'accepted', accepted, 'kept', kept) AS (stage, rows)")
+        others = {"exports": self.exports, "rejected_exports": self.rejected, "raw": self.rows, "validated": validated}
+        return stage_counts(others | tables).unionByName(passes)
+
 
 VALIDATED_COLUMNS = (
     "export_id",

@@ -6,11 +6,11 @@ manifest commit then makes every table of the run current at once. A failed
 gate or write discards the run's versions and leaves the previous tables as
 they were; rerunning is safe.
 
-The sequenced ledger, which every output is derived from, is written once as
-a scratch table in the session's shared work folder (``spark.checkpoint.dir``),
-so the fact, three dimensions, gates and counts read it instead of recomputing
-the ledger, and a lost executor recomputes from it rather than from the raw
-sheets. The small quarantine list is cached for the run.
+The validated ledger, which every output is derived from, and the fact are
+written once as scratch tables in the session's shared work folder
+(``spark.checkpoint.dir``), so the dimensions, gates, merge and counts read them
+instead of recomputing the ledger, and a lost executor recomputes from them
+rather than from the raw sheets. The small quarantine list is cached for the run.
 """
 
 from __future__ import annotations
@@ -23,8 +23,6 @@ from pyspark.sql import functions as F
 from salesmart import preset
 from salesmart.operators import quality as Q
 from salesmart.operators import star as S
-from salesmart.operators import ledger as L
-from salesmart.operators.ledger import is_kept
 from salesmart.plans import forecast
 from salesmart.plans.ledger import LedgerPlan
 from salesmart.plans.mart import MartPlan
@@ -39,32 +37,41 @@ MART_TABLES = {"mart_sales": "fact_sales", "mart_customers": "dim_customer", "ma
 
 
 class BuiltStar:
-    """A ledger's star schema, derived from one stored copy of its sequenced rows.
+    """A ledger's star schema, derived from one stored copy of its validated rows.
 
-    The sequenced ledger is written once as a scratch Parquet table in the
-    session's shared work folder and read back: the fact, the three
-    dimensions, the gates and the counts then scan it instead of recomputing
-    the ledger, and a lost executor recomputes from it rather than from the
-    raw sheets. ``close`` removes the scratch table this object wrote.
+    The validated ledger and the fact are each written once as a scratch table
+    in the session's shared work folder and read back: the dimensions, the
+    gates, the merge and the counts then scan them instead of recomputing the
+    ledger, and a lost executor recomputes from them rather than from the raw
+    sheets. ``close`` removes the scratch tables this object wrote.
     """
 
     def __init__(self, plan: LedgerPlan):
-        spark = plan.rows.sparkSession
         self.plan = plan
-        self.scratch = fresh_dir(spark, "sequenced-ledger")
-        plan.sequenced.write.parquet(self.scratch)
-        self.sequenced = spark.read.parquet(self.scratch)
+        self.spark = plan.rows.sparkSession
+        self.scratch: list[str] = []
         digits = plan.key_digits
-        self.fact = S.build_fact_sales(self.sequenced, digits)
-        self.dim_date = S.build_dim_date(self.sequenced)
-        self.dim_customer = S.build_dim_customer(self.sequenced, digits)
-        self.dim_service = S.build_dim_service(self.sequenced, digits)
+        try:
+            self.validated = self._stored(S.placed_sales(plan.validated), "validated-ledger")
+            self.fact = self._stored(S.build_fact_sales(S.occurrence_index(self.validated), digits), "ledger-fact")
+        except Exception:
+            self.close()
+            raise
+        self.dim_date = S.build_dim_date(self.validated)
+        self.dim_customer = S.build_dim_customer(self.validated, digits)
+        self.dim_service = S.build_dim_service(self.validated, digits)
+
+    def _stored(self, df: DataFrame, purpose: str) -> DataFrame:
+        path = fresh_dir(self.spark, purpose)
+        self.scratch.append(path)
+        df.write.parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def close(self) -> None:
-        spark = self.plan.rows.sparkSession
-        jvm = spark.sparkContext._jvm
-        path = jvm.org.apache.hadoop.fs.Path(self.scratch)
-        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+        conf = self.spark.sparkContext._jsc.hadoopConfiguration()
+        for scratch in self.scratch:
+            path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(scratch)
+            path.getFileSystem(conf).delete(path, True)
 
     def tables(self) -> dict[str, DataFrame]:
         return {
@@ -75,34 +82,23 @@ class BuiltStar:
         }
 
     def stage_counts(self) -> DataFrame:
-        """Rows at each stage; the conformed, accepted and kept counts come from one pass."""
-        p = self.plan
-        flagged_exports = p.conformed_exports.join(
-            p.accepted_exports.select("export_id", F.lit(True).alias("_loaded")), "export_id", "left"
-        )
-        flags = L.conform_rows(p.rows, flagged_exports, carry=("_loaded",))
-        accepted = F.col("_loaded").isNotNull()
-        kept = accepted & is_kept(F.col("sale_date"), F.col("customer_name"))
-        passes = flags.agg(
-            F.count(F.lit(1)).alias("conformed"), F.count_if(accepted).alias("accepted"), F.count_if(kept).alias("kept")
-        ).selectExpr("stack(3, 'conformed', conformed, 'accepted', accepted, 'kept', kept) AS (stage, rows)")
-        others = Q.stage_counts(
-            {"exports": p.exports, "rejected_exports": p.rejected, "raw": p.rows, "validated": self.sequenced, **self.tables()}
-        )
-        return others.unionByName(passes)
-
-
-def gate_report(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, dim_service: DataFrame) -> DataFrame:
+        return self.plan.stage_counts(self.validated, self.tables())
+
+
+def gate_report(
+    fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, dim_service: DataFrame, unique_fact_keys: bool = True
+) -> DataFrame:
     """Violation counts of every refresh gate, as one small DataFrame (one job)."""
     nulls = Q.null_profile(fact, list(preset.FACT_COLUMNS)).agg(F.sum("nulls").alias("n"))
     parts = {
         "fact_rows": fact.agg(F.count(F.lit(1)).alias("n")),
         "fact_nulls": nulls,
-        "repeated_transaction_key": Q.duplicate_keys(fact, "transaction_key").agg(F.count(F.lit(1)).alias("n")),
         "repeated_date_key": Q.duplicate_keys(dim_date, "date_key").agg(F.count(F.lit(1)).alias("n")),
         "missing_customer_key": Q.missing_references(fact, dim_customer, "customer_key", []).agg(F.count(F.lit(1)).alias("n")),
         "missing_service_key": Q.missing_references(fact, dim_service, "service_key", []).agg(F.count(F.lit(1)).alias("n")),
     }
+    if unique_fact_keys:
+        parts["repeated_transaction_key"] = Q.duplicate_keys(fact, "transaction_key").agg(F.count(F.lit(1)).alias("n"))
     out = None
     for name, df in parts.items():
         row = df.select(F.lit(name).alias("gate"), F.coalesce(F.col("n").cast("bigint"), F.lit(0)).alias("violations"))
@@ -112,10 +108,8 @@ def gate_report(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, d
 
 def check_star(fact: DataFrame, dim_date: DataFrame, dim_customer: DataFrame, dim_service: DataFrame, unique_fact_keys: bool = True) -> None:
     """The refresh gates; raise ``GateError`` listing every violated gate."""
-    found = {r.gate: r.violations for r in gate_report(fact, dim_date, dim_customer, dim_service).collect()}
+    found = {r.gate: r.violations for r in gate_report(fact, dim_date, dim_customer, dim_service, unique_fact_keys).collect()}
     failed = {g: n for g, n in found.items() if g != "fact_rows" and n}
-    if not unique_fact_keys:
-        failed.pop("repeated_transaction_key", None)
     if not found.get("fact_rows"):
         failed["fact_rows"] = 0
     if failed:

@@ -46,7 +46,7 @@ from pyspark.sql import types as T
 from salesmart import preset
 from salesmart.operators import ledger as L
 from salesmart.operators import star as S
-from salesmart.session import fresh_dir
+from salesmart.session import fresh_dir, stored
 from salesmart.sources.store import TableStore, new_run_id
 from salesmart.sources.tables import SCHEMAS, read_table
 
@@ -86,7 +86,7 @@ def spread_months(rows: DataFrame) -> DataFrame:
 
 def fact_output(kept: DataFrame) -> DataFrame:
     """Fact rows of the kept, accepted rows of some sale months."""
-    return S.build_fact_sales(S.occurrence_index(L.validated_rows(kept)), keep=("sale_date",))
+    return S.build_fact_sales(S.occurrence_index(stored(L.validated_rows(kept), "validated-ledger")), keep=("sale_date",))
 
 
 def daily_output(kept: DataFrame) -> DataFrame:

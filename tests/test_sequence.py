@@ -22,3 +22,11 @@ def test_sequence_matches_row_number(spark, block_rows):
     w = Window.partitionBy("day", "name").orderBy("exported", "export_id", "row_num")
     want = df.withColumn("seq", (F.row_number().over(w) - 1).cast("int"))
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+def test_rows_without_a_place_get_no_number(spark):
+    rows = [(1, "a", 1, 1, 1), (1, "a", None, 1, 2), (1, "a", 1, 1, None), (1, "a", 2, 1, 3)]
+    df = spark.createDataFrame(rows, "day int, name string, exported int, export_id int, row_num int")
+    for block_rows in (1, 10):
+        got = sequence_within(df, ["day", "name"], ["exported", "export_id"], "row_num", block_rows=block_rows)
+        assert sorted((r.row_num, r.seq) for r in got.collect()) == [(1, 0), (3, 1)]
