@@ -325,7 +325,8 @@ def upsert_conflicts(spark: SparkSession, root: str) -> DataFrame:
     """Ledger sales whose transaction key is already in the stored fact."""
     from salesmart.operators.reports import upsert_conflicts as conflicts
 
-    return conflicts(LedgerPlan.from_root(spark, root).fact, read_table(spark, root, "mart_sales"))
+    fact = stored(LedgerPlan.from_root(spark, root).fact, "ledger-fact")
+    return conflicts(fact, read_table(spark, root, "mart_sales"))
 
 
 def depot_service_mix(spark: SparkSession, root: str) -> DataFrame:

@@ -48,3 +48,8 @@ def test_known_cells_get_the_same_values(spark):
     rows = typed_cells(spark)
     good = L.type_rows(rows).filter(~F.greatest(*L.BAD_REASONS)).select(*rows.columns)
     assert sorted(L.add_known_fields(good).collect()) == sorted(L.add_typed_fields(good).collect())
+
+
+def test_conflicts_are_looked_up_in_stored_facts(spark):
+    df = ledger.upsert_conflicts(spark, oracle.data_root("sf0.001"))
+    assert "Window" not in df._jdf.queryExecution().optimizedPlan().toString()
