@@ -19,7 +19,7 @@ from salesmart.operators import ledger as L
 from salesmart.operators import star as S
 from salesmart.operators.quality import null_profile, stage_counts
 from salesmart.operators.reports import depot_daily
-from salesmart.session import stored
+from salesmart.session import materialize, stored
 from salesmart.sources.tables import read_table
 
 
@@ -235,24 +235,16 @@ def fact_null_profile(spark: SparkSession, root: str) -> DataFrame:
 
 def stage_row_counts(spark: SparkSession, root: str) -> DataFrame:
     """Row counts of one refresh at each stage, from raw rows to output tables."""
-    from salesmart.operators.quality import stage_counts
-
     p = LedgerPlan.from_root(spark, root)
-    accepted = p.accepted
-    stages = {
-        "exports": p.exports,
-        "rejected_exports": p.rejected,
-        "raw": p.rows,
-        "conformed": p.conformed,
-        "accepted": accepted,
-        "kept": accepted.filter(L.is_kept(F.col("sale_date"), F.col("customer_name"))),
-        "validated": p.validated,
-        "dim_date": p.dim_date,
-        "dim_customer": p.dim_customer,
-        "dim_service": p.dim_service,
+    p.rejected = materialize(p.rejected)
+    validated = p.stored_validated
+    tables = {
+        "dim_date": S.build_dim_date(validated),
+        "dim_customer": S.build_dim_customer(validated, p.key_digits),
+        "dim_service": S.build_dim_service(validated, p.key_digits),
         "fact_sales": p.fact,
     }
-    return stage_counts(stages)
+    return p.stage_counts(validated, tables)
 
 
 def customer_name_variants(spark: SparkSession, root: str) -> DataFrame:

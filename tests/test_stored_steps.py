@@ -53,3 +53,7 @@ def test_known_cells_get_the_same_values(spark):
 def test_conflicts_are_looked_up_in_stored_facts(spark):
     df = ledger.upsert_conflicts(spark, oracle.data_root("sf0.001"))
     assert "Window" not in df._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_stage_counts_read_the_sheets_at_most_twice(spark):
+    assert scans_of_sheets(ledger.stage_row_counts(spark, oracle.data_root("sf0.001"))) <= 2
