@@ -100,14 +100,17 @@ def _changepoints(t: np.ndarray, s: ModelSettings) -> np.ndarray:
 def _lasso(G: np.ndarray, b: np.ndarray, l1: np.ndarray, l2: np.ndarray, theta: np.ndarray, sweeps: int = 50) -> np.ndarray:
     """Minimise 0.5 th'G th - b'th + 0.5 sum(l2 th^2) + sum(l1 |th|) by coordinate descent."""
     theta = theta.copy()
-    diag = np.diag(G) + l2
+    # Plain floats: one step is a single dot product, and numpy scalars would take longer than that.
+    now = theta.tolist()
+    steps = list(zip(range(len(now)), G, b.tolist(), np.diag(G).tolist(), (np.diag(G) + l2).tolist(), l1.tolist()))
     for _ in range(sweeps):
         change = 0.0
-        for j in range(len(theta)):
-            rho = b[j] - G[j] @ theta + G[j, j] * theta[j]
-            new = np.sign(rho) * max(abs(rho) - l1[j], 0.0) / diag[j] if diag[j] > 0 else 0.0
-            change = max(change, abs(new - theta[j]))
-            theta[j] = new
+        for j, row, target, own, scale, penalty in steps:
+            old = now[j]
+            rho = target - float(row.dot(theta)) + own * old
+            new = math.copysign(max(abs(rho) - penalty, 0.0), rho) / scale if scale > 0 else 0.0
+            change = max(change, abs(new - old))
+            theta[j] = now[j] = new
         if change < 1e-12:
             break
     return theta

@@ -177,3 +177,17 @@ def test_a_fit_stopped_early_says_so():
     args = days(df), df["y"].to_numpy(), regs(df)
     assert not M.fit_series(*args, M.ModelSettings(max_iter=1))["converged"]
     assert M.fit_series(*args, M.ModelSettings(tol=1e-3))["converged"]
+
+
+def test_lasso_takes_the_steps_of_coordinate_descent():
+    rng = np.random.default_rng(3)
+    design = rng.normal(size=(40, 6))
+    gram, target = design.T @ design, design.T @ rng.normal(size=40)
+    l1, l2 = np.array([0, 0, 3.0, 3, 30, 300]), np.array([0.1, 0.1, 0, 0, 0, 0])
+    want = np.zeros(6)
+    for _ in range(20):
+        for j in range(6):
+            rho = target[j] - gram[j] @ want + gram[j, j] * want[j]
+            want[j] = np.sign(rho) * max(abs(rho) - l1[j], 0.0) / (gram[j, j] + l2[j])
+    got = M._lasso(gram, target, l1, l2, np.zeros(6), 20)
+    assert np.allclose(got, want, rtol=1e-9, atol=1e-12) and got[5] == 0
