@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from salesmart.llm.containment import find_items
 from salesmart.llm.disclosure import find_private_spans, redact
+from salesmart.llm.files import written
 from salesmart.llm.importance import draw_documents, learn_ratios
 from salesmart.llm.jaccard_join import near_duplicates
 from salesmart.llm.jobs import vocabulary
@@ -65,7 +66,7 @@ def redact_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of each document, as little-endian 32-bit numbers."""
     encoded = encode_documents(docs, vocabulary("word_bpe_49k.json"))
-    return encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids")
+    return written(encoded.select("doc_id", (F.octet_length("ids") / 4).cast("long").alias("n_tokens"), "ids"), "token-ids")
 
 
 STAGES = [

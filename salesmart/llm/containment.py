@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import map_columns
+from salesmart.llm.files import written
 from salesmart.llm.shingles import hash_family, shingles
 
 
@@ -86,7 +87,8 @@ def find_items(
     An item is found if at least the share ``containment`` of its distinct
     ``size``-word shingles occur in the document. Items are read in blocks of
     ``block``, so that each worker's index has a fixed bound; every block is
-    searched for in all documents.
+    searched for in all documents. What was found is stored, so that texts reach
+    the workers in small batches and later steps read a small table.
 
     Items without words are found nowhere, and a null or empty document
     contains nothing. Items of fewer than ``size`` words have one shingle and
@@ -112,4 +114,4 @@ def find_items(
             found, rows = found.unionByName(search(spark.sparkContext.broadcast(ItemIndex(rows, size, containment, recall)))), []
     if rows:
         found = found.unionByName(search(spark.sparkContext.broadcast(ItemIndex(rows, size, containment, recall))))
-    return found
+    return written(found, "found-items")

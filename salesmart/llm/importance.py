@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from salesmart.llm.batches import map_columns
-from salesmart.llm.files import written
+from salesmart.llm.files import small_batches, written
 from salesmart.llm.jaccard_join import likely_copies
 from salesmart.llm.shingles import mix, word_hashes
 
@@ -75,7 +75,9 @@ def learn_ratios(docs: DataFrame, target_ids: DataFrame, count: int = BUCKETS, s
     texts = docs.select("doc_id", "text").where("text is not null").join(_shares(docs, target_ids), "doc_id")
     sums = map_columns(texts, ["text", "raw", "target"], run, "bucket int, raw long, target long").groupBy("bucket")
     raw, target = np.zeros((2, count))
-    for row in sums.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).collect():
+    with small_batches(docs.sparkSession):
+        rows = sums.agg(F.sum("raw").alias("raw"), F.sum("target").alias("target")).collect()
+    for row in rows:
         raw[row["bucket"]], target[row["bucket"]] = row["raw"] / PARTS, row["target"] / PARTS
     if not target.any():
         return np.zeros(count)

@@ -49,6 +49,12 @@ def test_private_data_goes_and_other_columns_stay(spark, folder):
     assert rows_of(corpus_pipeline.redact_private_data(spark, docs, folder)) == [(1, "write to [EMAIL] now"), (None, None)]
 
 
+def test_no_stage_leaves_texts_to_be_handed_to_python_in_batches_of_any_size(spark, folder, vocabulary_dir):
+    docs = frame(spark, [(1, prose(1)), (2, None)])
+    for stage in (corpus_pipeline.drop_benchmark_leaks, corpus_pipeline.encode):
+        assert "MapInArrow" not in stage(spark, docs, folder)._jdf.queryExecution().executedPlan().toString()
+
+
 def test_many_long_near_copies_are_compared_in_small_blocks(spark, monkeypatch):
     monkeypatch.setattr(jaccard_join, "BLOCK_SHINGLES", 20_000)
     long = prose(11, 5000)
