@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from salesmart import preset
-from salesmart.functions.dates import day_month_year_date
+from salesmart.functions.dates import day_month_year_date, known_date
 from salesmart.functions.money import bare_amount, bare_rupiah, decimal_number, whole_number
 from salesmart.functions.text import default_blank, is_blank, normalize_text, parse_known, strip_edges
 from salesmart.operators.skew import join_own_groups
@@ -154,7 +154,7 @@ def add_known_fields(rows: DataFrame) -> DataFrame:
     """
     amounts = {f"_bare_{m}": bare_amount(F.col(m)) for m in preset.MONEY_FIELDS}
     typed = {
-        "t_sale_date": day_month_year_date(F.col("sale_date")),
+        "t_sale_date": known_date(F.col("sale_date")),
         "t_quantity": parse_known(F.col("quantity"), lambda c: c.try_cast("bigint")),
         "t_liters_used": parse_known(F.col("liters_used"), lambda c: c.try_cast("double")),
     }

@@ -50,6 +50,11 @@ def test_known_cells_get_the_same_values(spark):
     assert sorted(L.add_known_fields(good).collect()) == sorted(L.add_typed_fields(good).collect())
 
 
+def test_known_cells_are_not_matched_with_patterns_again(spark):
+    rows = spark.createDataFrame([], "row_num int, " + ", ".join(f"{f} string" for f in preset.FIELD_NAMES))
+    assert "RLIKE" not in L.add_known_fields(rows)._jdf.queryExecution().analyzed().toString()
+
+
 def test_conflicts_are_looked_up_in_stored_facts(spark):
     df = ledger.upsert_conflicts(spark, oracle.data_root("sf0.001"))
     assert "Window" not in df._jdf.queryExecution().optimizedPlan().toString()
