@@ -6,9 +6,9 @@ manifest commit then makes every table of the run current at once. A failed
 gate or write discards the run's versions and leaves the previous tables as
 they were; rerunning is safe.
 
-The validated ledger, which every output is derived from, and the fact are
-written once as scratch tables in the session's shared work folder
-(``spark.checkpoint.dir``), so the dimensions, gates, merge and counts read them
+The validated ledger, which every output is derived from, the fact and the
+dimensions are written once as scratch tables in the session's shared work folder
+(``spark.checkpoint.dir``), so the gates, merge and counts read them
 instead of recomputing the ledger, and a lost executor recomputes from them
 rather than from the raw sheets. The small quarantine list is cached for the run.
 """
@@ -39,11 +39,11 @@ MART_TABLES = {"mart_sales": "fact_sales", "mart_customers": "dim_customer", "ma
 class BuiltStar:
     """A ledger's star schema, derived from one stored copy of its validated rows.
 
-    The validated ledger and the fact are each written once as a scratch table
-    in the session's shared work folder and read back: the dimensions, the
-    gates, the merge and the counts then scan them instead of recomputing the
-    ledger, and a lost executor recomputes from them rather than from the raw
-    sheets. ``close`` removes the scratch tables this object wrote.
+    The validated ledger, the fact and the dimensions are each written once as a
+    scratch table in the session's shared work folder and read back: the gates,
+    the merge and the counts then scan them instead of recomputing the ledger,
+    and a lost executor recomputes from them rather than from the raw sheets.
+    ``close`` removes the scratch tables this object wrote.
     """
 
     def __init__(self, plan: LedgerPlan):
@@ -54,12 +54,12 @@ class BuiltStar:
         try:
             self.validated = self._stored(S.placed_sales(plan.validated), "validated-ledger")
             self.fact = self._stored(S.build_fact_sales(S.occurrence_index(self.validated), digits), "ledger-fact")
+            self.dim_date = self._stored(S.build_dim_date(self.validated), "ledger-dates")
+            self.dim_customer = self._stored(S.build_dim_customer(self.validated, digits), "ledger-customers")
+            self.dim_service = self._stored(S.build_dim_service(self.validated, digits), "ledger-services")
         except Exception:
             self.close()
             raise
-        self.dim_date = S.build_dim_date(self.validated)
-        self.dim_customer = S.build_dim_customer(self.validated, digits)
-        self.dim_service = S.build_dim_service(self.validated, digits)
 
     def _stored(self, df: DataFrame, purpose: str) -> DataFrame:
         path = fresh_dir(self.spark, purpose)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 import oracle
 from salesmart import preset
 from salesmart.operators import ledger as L
-from salesmart.plans import ledger
+from salesmart.plans import ledger, refresh
 
 
 def scans_of_sheets(df) -> int:
@@ -62,3 +62,12 @@ def test_conflicts_are_looked_up_in_stored_facts(spark):
 
 def test_stage_counts_read_the_sheets_at_most_twice(spark):
     assert scans_of_sheets(ledger.stage_row_counts(spark, oracle.data_root("sf0.001"))) <= 2
+
+
+def test_dimensions_of_a_refresh_are_worked_out_once(spark):
+    star = refresh.BuiltStar(ledger.LedgerPlan.from_root(spark, oracle.data_root("sf0.001")))
+    try:
+        for dim in (star.dim_date, star.dim_customer, star.dim_service):
+            assert "Aggregate" not in dim._jdf.queryExecution().optimizedPlan().toString()
+    finally:
+        star.close()
