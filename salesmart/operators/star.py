@@ -12,6 +12,8 @@ from salesmart.functions.keys import customer_key, service_key, transaction_key
 # Rows of one export fall into ordered blocks of this many spreadsheet rows
 # when sequence numbers are computed.
 SEQUENCE_BLOCK_ROWS = 1 << 16
+# Groups are first counted together in this many slots, to find where large ones can be.
+GROUP_SLOTS = 1 << 16
 
 
 def build_dim_date(validated: DataFrame) -> DataFrame:
@@ -82,10 +84,17 @@ def sequence_within(
     row per block, and the offset is joined back on the block columns. No task
     ever holds more than one block or small group of rows.
 
+    To find the large groups, rows are first counted by a hash of their keys,
+    which takes a few numbers from each task. Only groups that share a slot with
+    more than ``block_rows`` rows are then counted one by one.
+
     ``df`` is read several times, so it should be a stored table.
     """
     df = df.dropna(subset=[*keys, *coarse_order, fine_order])
-    large = F.broadcast(df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > block_rows).select(*keys))
+    slot = F.pmod(F.xxhash64(*keys), F.lit(GROUP_SLOTS)).alias("_slot")
+    full = df.groupBy(slot).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > block_rows).select("_slot")
+    crowded = df.select(*keys, slot).join(F.broadcast(full), "_slot", "left_semi")
+    large = F.broadcast(crowded.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > block_rows).select(*keys))
     whole = Window.partitionBy(*keys).orderBy(*coarse_order, fine_order)
     small = df.join(large, keys, "left_anti").withColumn(out, (F.row_number().over(whole) - 1).cast("int"))
 

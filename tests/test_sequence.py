@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from salesmart.operators import star
 from salesmart.operators.star import sequence_within
 
 
@@ -24,6 +25,13 @@ def test_sequence_matches_row_number(spark, block_rows):
     assert sorted(got.collect()) == sorted(want.collect())
 
 
+def test_small_groups_that_are_counted_together_stay_small(spark, monkeypatch):
+    monkeypatch.setattr(star, "GROUP_SLOTS", 1)
+    df = spark.createDataFrame([(i % 4, 1, 1, i) for i in range(20)], "day int, exported int, export_id int, row_num int")
+    got = sequence_within(df, ["day"], ["exported", "export_id"], "row_num", block_rows=5)
+    assert sorted((r.row_num, r.seq) for r in got.collect()) == [(i, i // 4) for i in range(20)]
+
+
 def test_rows_without_a_place_get_no_number(spark):
     rows = [(1, "a", 1, 1, 1), (1, "a", None, 1, 2), (1, "a", 1, 1, None), (1, "a", 2, 1, 3)]
     df = spark.createDataFrame(rows, "day int, name string, exported int, export_id int, row_num int")
