@@ -25,13 +25,14 @@ from pyspark.sql import Window as W
 
 from salesmart.llm.batches import map_columns
 from salesmart.llm.files import create, open_random, unique_name, written
-from salesmart.llm.prefix_bpe import SPACE, read_vocabulary
+from salesmart.llm.prefix_bpe import SPACE, byte_characters, read_vocabulary
 from salesmart.session import fresh_dir
 
 MAGIC = b"DACTOK01"
 SPAN = 512  # bits for each entry of a rank directory
 FILE_TOKENS = 4 << 20
 KEPT_CHUNKS = 600_000
+LATIN = "A-Za-zÀ-ÖØ-öø-ɏ"  # letters in all versions of Unicode
 
 
 class CodeFile:
@@ -131,7 +132,9 @@ class ChunkEncoder:
     """Encodes texts with a byte-level tokenizer, each distinct run between white space once.
 
     The tokenizer splits texts at white space before it merges bytes, so the
-    ids of a text are those of its runs in order. A text that holds the string
+    ids of a text are those of its runs in order. Latin letters at the start of
+    a run are a word of their own, which the tokenizer's model merges directly:
+    that takes half the time of a full encoding. A text that holds the string
     of a special token goes to the tokenizer whole.
     """
 
@@ -145,8 +148,31 @@ class ChunkEncoder:
         special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
         self.special = re.compile("|".join(map(re.escape, special)) or "(?!)")
         self.chunk = re.compile(f" ?[^{SPACE}]+|[{SPACE}]+(?=[{SPACE}]|$(?!\\n))|[{SPACE}]+")
+        # What follows the word is cut the same without it, unless letters or marks of other scripts continue it.
+        self.word = re.compile(f"(?: ?[{LATIN}]++(?![^\\x00-\\x7f]))?")
+        self.byte_names = byte_characters()
+        self.merge = self.tokenizer.model.tokenize
         self.known: dict[str, bytes] = {}
 
+    def _merge_word(self, word: str) -> bytes:
+        ids = [token.id for token in self.merge(word.encode().decode("latin-1").translate(self.byte_names))]
+        return pack(f"<{len(ids)}I", *ids)
+
+    def _learn(self, chunks: set[str]) -> None:
+        """Add runs to the known ones."""
+        known = self.known
+        cuts = [(chunk, self.word.match(chunk).end()) for chunk in chunks]
+        rests = list({rest for chunk, at in cuts if (rest := chunk[at:]) and rest not in known})
+        for rest, found in zip(rests, self.tokenizer.encode_batch_fast(rests, add_special_tokens=False)):
+            ids = found.ids
+            known[rest] = pack(f"<{len(ids)}I", *ids)
+        for chunk, at in cuts:
+            if at == len(chunk):
+                known[chunk] = self._merge_word(chunk)
+            elif at:
+                word = chunk[:at]
+                known[chunk] = (known.get(word) or self._merge_word(word)) + known[chunk[at:]]
+
     def encode(self, text: str) -> bytes:
         """The ids as little-endian 32-bit numbers."""
         if self.special.search(text):
@@ -159,10 +185,7 @@ class ChunkEncoder:
                 for chunk in [*self.known][KEPT_CHUNKS // 2 :]:
                     del self.known[chunk]
                 codes = list(map(self.known.get, chunks))
-            new = list({c for c, code in zip(chunks, codes) if code is None})
-            for chunk, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-                ids = found.ids
-                self.known[chunk] = pack(f"<{len(ids)}I", *ids)
+            self._learn({c for c, code in zip(chunks, codes) if code is None})
             codes = [code or self.known[chunk] for chunk, code in zip(chunks, codes)]
         return b"".join(codes)
 

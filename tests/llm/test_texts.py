@@ -177,6 +177,30 @@ def test_token_files_round_trip(spark, workdir, vocabulary_dir):
     assert token_codes.token_file_index(documents(spark, []), path).count() == 0
 
 
+def test_chunks_have_the_ids_of_the_tokenizer(vocabulary_dir):
+    """Latin words are merged by the model alone, with the ids of a full encoding."""
+    encoder = token_codes.ChunkEncoder(prefix_bpe.read_vocabulary(f"{vocabulary_dir}/byte_bpe_50k.json"))
+    library, encoded = encoder.tokenizer, []
+
+    class Recorder:
+        encode = library.encode
+
+        def encode_batch_fast(self, texts, **options):
+            encoded.extend(texts)
+            return library.encode_batch_fast(texts, **options)
+
+    encoder.tokenizer = Recorder()
+    draw = random.Random(5)
+    parts = ["a", "Ze", "é", "ß", "ɏ", "ɐ", "×", "e\u0301", "ж", "東", "7", "²", "'", "'s", "'ll", "-", ".", ",", "_", " ", "  ", "\n", "\t", "\xa0", "\0", "😀"]
+    texts = ["".join(draw.choice(parts) for _ in range(30)) for _ in range(3000)]
+    texts += [f"a{chr(c)}b {chr(c)}b a{chr(c)}" for c in range(0x3000) if chr(c).isprintable()]
+    for text in texts:
+        assert np.frombuffer(encoder.encode(text), "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+    encoded.clear()
+    encoder.encode("Grünwald vexingly, quixotic Zephyrs' jumbled")
+    assert not [text for text in encoded if text.strip()[:1].isalpha()]
+
+
 def words(draw, kinds, n=40):
     return " ".join(draw.choice(kinds) for _ in range(n))
 
